@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from sectio.functions.text import edition_rank, token, token_lang, token_section
 from sectio.operators.common import global_rank, salted_self_pairs
+from sectio.session import materialise
 from sectio.settings import ALIGNMENT_SUPPORT, EDITIONS, edition_pairs
 
 ALIGN_COLUMNS = ["lang_a", "lang_b", "section_a", "section_b", "freq", "n_baskets"]
@@ -57,8 +58,14 @@ def ranked_rows(rows: DataFrame, key: str = "entity_id", editions: Sequence[str]
     )
 
 
-def _pair_totals_from_ranked(ranked: DataFrame, key: str, editions: Sequence[str]) -> DataFrame:
-    masks = ranked.groupBy(key).agg(F.bit_or(_bit(F.col("rank"))).alias("mask"))
+def _key_masks(ranked: DataFrame, key: str) -> DataFrame:
+    """Per key: bitmask of its editions and its number of rows (one pre-aggregated shuffle)."""
+    return ranked.groupBy(key).agg(F.bit_or(_bit(F.col("rank"))).alias("mask"), F.count(F.lit(1)).alias("_n"))
+
+
+def _pair_totals_from_ranked(ranked: DataFrame, key: str, editions: Sequence[str],
+                             masks: DataFrame | None = None) -> DataFrame:
+    masks = masks if masks is not None else _key_masks(ranked, key)
     hits = masks.select(
         F.explode(F.filter(_pairs_literal(editions), lambda p: _has_rank(F.col("mask"), p["rank_a"]) & _has_rank(F.col("mask"), p["rank_b"]))).alias("p")
     )
@@ -90,9 +97,13 @@ def align(
     key: str = "entity_id",
     ordered: bool = True,
 ) -> DataFrame:
-    """Aligned heading pairs of all edition pairs from long ``key, lang, section`` rows."""
-    ranked = ranked_rows(rows, key, editions)
-    totals = _pair_totals_from_ranked(ranked, key, editions).withColumn(
+    """Aligned heading pairs of all edition pairs from long ``key, lang, section`` rows.
+
+    The distinct ranked rows feed four branches, so they are materialised once.
+    """
+    ranked = materialise(ranked_rows(rows, key, editions))
+    masks = _key_masks(ranked, key)
+    totals = _pair_totals_from_ranked(ranked, key, editions, masks).withColumn(
         "min_count", F.ceil(F.lit(float(min_support)).cast("double") * F.col("n_baskets"))
     )
     # smallest threshold among the pairs of each edition (at most one row per edition)
@@ -106,7 +117,7 @@ def align(
     doc_freq = ranked.groupBy("lang", "section").agg(F.count(F.lit(1)).alias("df"))
     frequent = doc_freq.join(F.broadcast(per_lang), "lang").where(F.col("df") >= F.col("lang_min")).select("lang", "section")
     pruned = ranked.join(frequent, ["lang", "section"], "left_semi")
-    pairs = salted_self_pairs(pruned, key, ["lang", "section"], "rank")
+    pairs = salted_self_pairs(pruned, key, ["lang", "section"], "rank", key_sizes=masks.select(key, "_n"))
     counts = pairs.groupBy("lang_a", "lang_b", "rank_a", "rank_b", "section_a", "section_b").agg(
         F.count(F.lit(1)).alias("freq")
     )
@@ -162,6 +173,7 @@ def best_heading_match(aligned: DataFrame) -> DataFrame:
     Ties go to the smaller target heading.  The pick is a grouped ``min`` over
     ``(-freq, target_section)``, which Spark pre-aggregates before the shuffle.
     """
+    aligned = materialise(aligned)
     fwd = aligned.select(
         F.col("lang_a").alias("source_lang"), F.col("lang_b").alias("target_lang"),
         F.col("section_a").alias("source_section"), F.col("section_b").alias("target_section"), "freq",
@@ -184,7 +196,8 @@ def best_heading_match(aligned: DataFrame) -> DataFrame:
 
 def mutual_heading_matches(aligned: DataFrame, best: DataFrame | None = None) -> DataFrame:
     """Aligned pairs that are each other's best match in both directions."""
-    best = best if best is not None else best_heading_match(aligned)
+    aligned = materialise(aligned)
+    best = materialise(best if best is not None else best_heading_match(aligned))
     fwd = best.select(
         F.col("source_lang").alias("lang_a"), F.col("target_lang").alias("lang_b"),
         F.col("source_section").alias("section_a"), F.col("target_section").alias("section_b"),
@@ -236,7 +249,7 @@ def cross_language_section_gaps(entity_sections: DataFrame, matches: DataFrame)
         F.col("lang_b").alias("source_lang"), F.col("section_b").alias("source_section"),
         F.col("lang_a").alias("target_lang"), F.col("section_a").alias("target_section"), "freq",
     ))
-    present = entity_sections.select("entity_id", "lang", "section").distinct()
+    present = materialise(entity_sections.select("entity_id", "lang", "section").distinct())
     src = present.select("entity_id", F.col("lang").alias("source_lang"), F.col("section").alias("source_section"))
     cand = src.join(m, ["source_lang", "source_section"])
     has_target_article = present.select("entity_id", F.col("lang").alias("target_lang")).distinct()

@@ -28,6 +28,7 @@ def salted_self_pairs(
     payload: Sequence[str],
     order_col: str,
     salt_target: int = SALT_TARGET,
+    key_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """All pairs (a, b) of rows with the same ``key`` and ``a.order_col < b.order_col``.
 
@@ -37,9 +38,10 @@ def salted_self_pairs(
     ``salt_target`` rows are split: side a is scattered over ``ceil(n / salt_target)``
     salts by a hash of its payload and side b is replicated to every salt, so
     each task handles about ``salt_target`` rows of side a.  Other keys keep one
-    salt and cost nothing extra.
+    salt and cost nothing extra.  ``key_sizes`` (``key, _n``) may be passed when
+    the caller already aggregated rows per key.
     """
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    counts = key_sizes if key_sizes is not None else rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.where(F.col("_n") > salt_target).select(
         key, F.ceil(F.col("_n") / F.lit(salt_target)).cast("int").alias("_s")
     )

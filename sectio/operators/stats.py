@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sectio.functions.text import split_tab_items, token_lang
 from sectio.operators.common import global_rank
+from sectio.session import checkpoint_root
 from sectio.settings import RARE_TOKEN_THRESHOLD
 
 
@@ -76,6 +77,7 @@ def prune_to_fixpoint(
     loop stops after the first round that removes nothing.  ``rounds`` counts
     the rounds run, the final unchanged one included.
     """
+    checkpoint_root(baskets.sparkSession)
     occ = _occurrences(baskets, key).checkpoint()
     baskets_now = baskets.select(key).distinct().count()
     occ_now = occ.count()

@@ -20,7 +20,7 @@ from sectio.operators import mining as mn
 from sectio.operators import sections as sc
 from sectio.operators import stats as st
 from sectio.operators import titles as tt
-from sectio.session import run_folder
+from sectio.session import checkpoint_root, run_folder
 from sectio.settings import ALIGNMENT_SUPPORT, EDITIONS, RARE_TOKEN_THRESHOLD
 from sectio.sources import entities as ent
 from sectio.sources import pages as pg
@@ -86,6 +86,12 @@ def title_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return tt.build_title_baskets(read_table(spark, data_dir, "title_lists", ["page_id", "title", "sections"]))
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint directory and cut its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _written_parquet(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = wr.write_parquet(df, f"{run_folder(spark, name)}/table")
     return spark.read.parquet(path)
@@ -355,7 +361,7 @@ def multilingual_rules(spark: SparkSession, data_dir: str, min_support: float =
                        min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
     """Association rules of the saved baskets, written as JSON lines."""
     _, itemsets = _multilingual(spark, data_dir, min_support)
-    itemsets = itemsets.checkpoint()
+    itemsets = _cut(itemsets)
     rules = mn.association_rules(itemsets, min_confidence).select(*mn.RULE_COLUMNS)
     folder = run_folder(spark, "multilingual_rules")
     stored = spark.read.parquet(wr.write_parquet(rules, f"{folder}/table"))
@@ -367,7 +373,7 @@ def rules_with_lift(spark: SparkSession, data_dir: str, min_support: float = SMA
                     min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
     """Multilingual rules with support and lift."""
     baskets, itemsets = _multilingual(spark, data_dir, min_support)
-    itemsets = itemsets.checkpoint()
+    itemsets = _cut(itemsets)
     n = baskets.select(F.count(F.lit(1))).scalar()
     return mn.rules_with_lift(mn.association_rules(itemsets, min_confidence), itemsets, n)
 
@@ -376,7 +382,7 @@ def cross_language_rules(spark: SparkSession, data_dir: str, min_support: float
                          min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
     """Multilingual rules predicting a heading of an edition absent from the antecedent."""
     _, itemsets = _multilingual(spark, data_dir, min_support)
-    itemsets = itemsets.checkpoint()
+    itemsets = _cut(itemsets)
     return mn.cross_language_rules(mn.association_rules(itemsets, min_confidence))
 
 
@@ -391,7 +397,7 @@ def export_rules_json(spark: SparkSession, data_dir: str, min_support: float = S
                       min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
     """Association rules written as valid JSON lines; returns the lines written."""
     _, itemsets = _multilingual(spark, data_dir, min_support)
-    rules = mn.association_rules(itemsets.checkpoint(), min_confidence)
+    rules = mn.association_rules(_cut(itemsets), min_confidence)
     path = wr.write_rules(rules, f"{run_folder(spark, 'export_rules_json')}/json")
     return spark.read.text(path).select(F.col("value").alias("line"))
 
@@ -421,7 +427,7 @@ def single_language_itemsets(spark: SparkSession, data_dir: str,
 def single_language_rules(spark: SparkSession, data_dir: str, min_support: float = SMALL_SINGLE_LANGUAGE_SUPPORT,
                           min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
     """Association rules of the single-language baskets, written as JSON lines."""
-    itemsets = mn.frequent_itemsets(title_baskets(spark, data_dir), min_support).checkpoint()
+    itemsets = _cut(mn.frequent_itemsets(title_baskets(spark, data_dir), min_support))
     rules = mn.association_rules(itemsets, min_confidence).select(*mn.RULE_COLUMNS)
     folder = run_folder(spark, "single_language_rules")
     stored = spark.read.parquet(wr.write_parquet(rules, f"{folder}/table"))
@@ -438,5 +444,5 @@ def recommend_sections(spark: SparkSession, data_dir: str, min_support: float =
                        min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
     """Suggested headings for each single-language article from the mined rules."""
     baskets = title_baskets(spark, data_dir)
-    itemsets = mn.frequent_itemsets(baskets, min_support).checkpoint()
+    itemsets = _cut(mn.frequent_itemsets(baskets, min_support))
     return mn.recommend_sections(baskets, mn.association_rules(itemsets, min_confidence))

@@ -53,3 +53,10 @@ CASES = [
 def test_job_matches_sql(spark, sf001, name, sql):
     df = getattr(jobs, name)(spark, sf001)
     assert_same(df, sf001, sql)
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, name, sql):
+    """The copy with nulls, repeated rows and repeated keys."""
+    df = getattr(jobs, name)(spark, odd_dir)
+    assert_same(df, odd_dir, sql)
