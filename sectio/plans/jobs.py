@@ -446,3 +446,79 @@ def recommend_sections(spark: SparkSession, data_dir: str, min_support: float =
     baskets = title_baskets(spark, data_dir)
     itemsets = _cut(mn.frequent_itemsets(baskets, min_support))
     return mn.recommend_sections(baskets, mn.association_rules(itemsets, min_confidence))
+
+
+# ---------------------------------------------------------------- end to end
+
+def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write one stage as Parquet and continue from the written files."""
+    return spark.read.parquet(wr.write_parquet(df, path))
+
+
+def _dump_stages(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Articles and entity links imported from the dumps, each written once; bad entity lines set aside."""
+    articles = _stage(spark, articles_table(spark, data_dir), f"{folder}/articles")
+    lines = read_table(spark, data_dir, "entity_lines", ["line_no", "line"])
+    wr.write_parquet(ent.quarantine_entity_lines(lines), f"{folder}/entity_quarantine")
+    links = _stage(spark, ent.import_entity_links(lines), f"{folder}/links")
+    return articles, links
+
+
+def dumps_to_alignment(spark: SparkSession, data_dir: str, min_support: float = ALIGNMENT_SUPPORT) -> DataFrame:
+    """The whole alignment job: dumps to ranked text, one folder per edition pair.
+
+    Stages written under one run folder: ``articles``, ``links`` (and
+    ``entity_quarantine``), ``entity_sections``, ``lines`` (Parquet, the
+    returned rows) and ``text/pair=<lang_a><lang_b>`` with the lines of each
+    pair in rank order.
+    """
+    folder = run_folder(spark, "dumps_to_alignment")
+    articles, links = _dump_stages(spark, data_dir, folder)
+    linked = ln.link_articles(sc.build_section_table(articles), ln.unpivot_links(links))
+    es = _stage(spark, en.entity_sections(linked, stop_headings(spark, data_dir)), f"{folder}/entity_sections")
+    lines = _stage(spark, al.alignment_lines(al.align(es, min_support, ordered=False)), f"{folder}/lines")
+    wr.write_ranked_pairs(lines, f"{folder}/text")
+    return lines
+
+
+def dumps_to_multilingual_rules(spark: SparkSession, data_dir: str, min_support: float = SMALL_MULTILINGUAL_SUPPORT,
+                                min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
+    """The whole multilingual rule job: dumps to baskets, itemsets and rules.
+
+    Stages written under one run folder: ``articles``, ``links`` (and
+    ``entity_quarantine``), ``sections``, ``baskets`` (Parquet) and
+    ``baskets_text``, ``itemsets`` and ``itemsets_json``, ``rules`` and
+    ``rules_json``.  Returns the written rules.
+    """
+    folder = run_folder(spark, "dumps_to_multilingual_rules")
+    articles, links = _dump_stages(spark, data_dir, folder)
+    sections = _stage(spark, sc.build_section_table(articles), f"{folder}/sections")
+    linked = ln.link_articles(sections, ln.unpivot_links(links))
+    baskets = _stage(spark, en.build_entity_baskets(linked, base_stop_list(stop_headings(spark, data_dir))),
+                     f"{folder}/baskets")
+    wr.write_baskets(baskets, f"{folder}/baskets_text")
+    itemsets = _stage(spark, mn.frequent_itemsets(baskets, min_support), f"{folder}/itemsets")
+    wr.write_itemsets(itemsets, f"{folder}/itemsets_json")
+    rules = _stage(spark, mn.association_rules(itemsets, min_confidence).select(*mn.RULE_COLUMNS), f"{folder}/rules")
+    wr.write_rules(rules, f"{folder}/rules_json")
+    return rules
+
+
+def titles_to_rules(spark: SparkSession, data_dir: str, min_support: float = SMALL_SINGLE_LANGUAGE_SUPPORT,
+                    min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
+    """The whole single-language job: raw title lists to baskets, itemsets and rules.
+
+    Stages written under one run folder: ``null_sections`` (rows without a
+    title list, reported), ``baskets`` and ``baskets_text``, ``itemsets`` and
+    ``itemsets_json``, ``rules`` and ``rules_json``.  Returns the written rules.
+    """
+    raw = read_table(spark, data_dir, "title_lists", ["page_id", "title", "sections"])
+    folder = run_folder(spark, "titles_to_rules")
+    wr.write_parquet(tt.null_title_lists(raw), f"{folder}/null_sections")
+    baskets = _stage(spark, tt.build_title_baskets(raw), f"{folder}/baskets")
+    wr.write_baskets(baskets, f"{folder}/baskets_text")
+    itemsets = _stage(spark, mn.frequent_itemsets(baskets, min_support), f"{folder}/itemsets")
+    wr.write_itemsets(itemsets, f"{folder}/itemsets_json")
+    rules = _stage(spark, mn.association_rules(itemsets, min_confidence).select(*mn.RULE_COLUMNS), f"{folder}/rules")
+    wr.write_rules(rules, f"{folder}/rules_json")
+    return rules
