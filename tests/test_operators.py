@@ -319,3 +319,49 @@ def test_cross_language_pairs_orientation(spark):
     got = [tuple(r) for r in mn.cross_language_pairs(df).collect()]
     assert got == [("enwiki", "A", "eswiki", "B", 5), ("dewiki", "D", "jawiki", "C", 2),
                    ("dewiki", "E", "dewikivoyage", "E", 1)]
+
+
+def _xml_dump(n_pages: int) -> str:
+    # A made-up dump: header, n pages (every 7th a redirect, every 5th in namespace 1), footer.
+    parts = ['<mediawiki xmlns="http://example.org/export"><siteinfo><sitename>Test</sitename></siteinfo>\n']
+    for i in range(n_pages):
+        ns = 1 if i % 5 == 0 else 0
+        redirect = '<redirect title="Elsewhere" />' if i % 7 == 0 else ""
+        parts.append(
+            f"  <page>\n    <title>Page {i} &amp; co</title>\n    <ns>{ns}</ns>\n    <id>{i + 1}</id>\n    {redirect}\n"
+            f"    <revision><id>{1000 + i}</id><timestamp>2017-03-01T00:00:00Z</timestamp>"
+            f"<text>== Heading {i % 13} ==\nbody {i}</text></revision>\n  </page>\n"
+        )
+    parts.append("</mediawiki>\n")
+    return "".join(parts)
+
+
+def test_page_dump_splits_across_tasks(spark, tmp_path):
+    import bz2
+    n = 3000
+    path = tmp_path / "dump.xml.bz2"
+    path.write_bytes(bz2.compress(_xml_dump(n).encode("utf-8"), compresslevel=1))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        records = pg.read_page_dump(spark, str(path), "enwiki")
+        assert records.rdd.getNumPartitions() > 1
+        articles = pg.import_xml_articles(records).select("page_id", "title").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = {i + 1: f"Page {i} & co" for i in range(n) if i % 5 != 0 and i % 7 != 0}
+    assert {r.page_id: r.title for r in articles} == want and len(articles) == len(want)
+
+
+def test_entity_dump_file(spark, tmp_path):
+    import bz2
+    # Made-up entity lines in the dump's one-entity-per-line layout.
+    lines = ["["] + [
+        json.dumps({"id": f"Q{i}", "sitelinks": {"enwiki": {"title": f"T{i}"}, "dewiki": {"title": f"D{i}"}}}) + ","
+        for i in range(500)
+    ] + ["]"]
+    path = tmp_path / "entities.json.bz2"
+    path.write_bytes(bz2.compress("\n".join(lines).encode("utf-8")))
+    links = ent.import_entity_links(ent.read_entity_dump(spark, str(path)))
+    got = {r.entity_id: (r.enwiki, r.dewiki) for r in links.collect()}
+    assert got == {f"Q{i}": (f"T{i}", f"D{i}") for i in range(500)}
