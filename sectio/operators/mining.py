@@ -8,6 +8,7 @@ table with a join, so they can also be computed from itemsets saved earlier.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
@@ -22,14 +23,46 @@ ITEMSET_COLUMNS = ["items", "size", "freq"]
 RULE_COLUMNS = ["antecedent", "consequent", "confidence"]
 
 
+# Largest result the miner agrees to produce when the support is so low that a
+# count of one basket suffices; see ``check_output_size``.
+MAX_PROVABLE_ITEMSETS = 100_000_000
+
+
+class SupportTooLowError(ValueError):
+    """The requested support provably yields more itemsets than can be produced."""
+
+
+def check_output_size(data: DataFrame, min_support: float, limit: int = MAX_PROVABLE_ITEMSETS) -> None:
+    """Refuse a mining run whose exact result is provably larger than ``limit`` rows.
+
+    When ``ceil(min_support * N)`` is 1, every non-empty subset of every basket
+    is frequent, so a basket of ``k`` distinct items alone gives ``2**k - 1``
+    itemsets.  Nothing is dropped to make such a run fit; the caller must pass a
+    support suited to the corpus size instead.  For higher counts no cheap
+    lower bound exists and the run goes ahead.
+    """
+    stats = data.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("items")).alias("k")).first()
+    n, k = int(stats["n"]), int(stats["k"] or 0)
+    min_count = math.ceil(float(min_support) * n)
+    if min_count <= 1 and k > 0 and 2 ** k - 1 > limit:
+        raise SupportTooLowError(
+            f"min_support={min_support} over {n} baskets needs a count of {min_count}, so every subset of the "
+            f"largest basket ({k} distinct items, 2**{k} - 1 itemsets) is frequent; pass a larger support"
+        )
+
+
 def frequent_itemsets(
-    baskets: DataFrame, min_support: float, num_partitions: int | None = None, items: str = "items"
+    baskets: DataFrame, min_support: float, num_partitions: int | None = None, items: str = "items",
+    check_size: bool = True,
 ) -> DataFrame:
     """Every frequent itemset of ``baskets`` (each taken as a set): ``items`` (sorted), ``size``, ``freq``.
 
-    Null baskets are not counted; empty baskets count in ``N``.
+    Null baskets are not counted; empty baskets count in ``N``.  Runs whose
+    exact result is provably too large raise ``SupportTooLowError`` first.
     """
     data = baskets.where(F.col(items).isNotNull()).select(F.array_distinct(F.col(items)).alias("items"))
+    if check_size:
+        check_output_size(data, min_support)
     fp = FPGrowth(itemsCol="items", minSupport=float(min_support), minConfidence=1.0)
     if num_partitions:
         fp = fp.setNumPartitions(int(num_partitions))
