@@ -133,9 +133,13 @@ def align(
 
 
 def align_sections(entity_sections: DataFrame, min_support: float = ALIGNMENT_SUPPORT,
-                   editions: Sequence[str] = EDITIONS) -> DataFrame:
-    """Alignment over the entity section table, ranked by pair, frequency and headings."""
-    return align(entity_sections, min_support, editions, key="entity_id")
+                   editions: Sequence[str] = EDITIONS, ordered: bool = True) -> DataFrame:
+    """Alignment over the entity section table, ranked by pair, frequency and headings.
+
+    ``ordered=False`` skips the final global sort for callers that only join
+    or aggregate the rows.
+    """
+    return align(entity_sections, min_support, editions, key="entity_id", ordered=ordered)
 
 
 def basket_tokens(baskets: DataFrame, key: str = "line_no") -> DataFrame:

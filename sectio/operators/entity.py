@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sectio.functions.text import token
 from sectio.operators.common import bounded_broadcast
+from sectio.session import materialise
 
 
 def _stop_pairs(stop: DataFrame) -> DataFrame:
@@ -34,7 +35,9 @@ def _multilingual_entities(occ: DataFrame, min_editions: int) -> DataFrame:
 
 def entity_sections(linked: DataFrame, stop: DataFrame, min_editions: int = 2) -> DataFrame:
     """The central long table: occurrences after the full stop list, for entities in two or more editions."""
-    occ = entity_occurrences(linked, stop)
+    # The occurrences feed both the edition count and the result; materialising
+    # them keeps the text scan and heading extraction to one pass.
+    occ = materialise(entity_occurrences(linked, stop))
     keep = _multilingual_entities(occ, min_editions).select("entity_id")
     return occ.join(keep, "entity_id", "left_semi")
 

@@ -24,12 +24,18 @@ def link_articles(sections: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
+def has_sections(text: F.Column) -> F.Column:
+    """Whether a text has at least one heading in the default matching."""
+    return F.size(inline_headings(text)) > 0
+
+
 def unlinked_articles(articles: DataFrame, titles: DataFrame) -> DataFrame:
-    """Articles whose (lang, title) no link names; ``has_sections`` tells whether they have headings."""
+    """Articles whose (lang, title) no link names.
+
+    ``articles`` carries ``lang, page_id, title, has_sections`` (see ``has_sections``).
+    """
     keys = titles.select("lang", "title")
-    return articles.join(keys, ["lang", "title"], "left_anti").select(
-        "lang", "page_id", "title", (F.size(inline_headings(F.col("text"))) > 0).alias("has_sections")
-    )
+    return articles.join(keys, ["lang", "title"], "left_anti").select("lang", "page_id", "title", "has_sections")
 
 
 def _loose_title(c: F.Column) -> F.Column:

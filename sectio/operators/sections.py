@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sectio.functions.text import inline_headings, line_headings, normalise_heading, raw_inline_headings
 from sectio.operators.common import bounded_broadcast
+from sectio.sources.pages import latest_revisions
 
 SECTION_MODES = ("inline", "line")
 
@@ -32,9 +33,24 @@ def build_section_table(articles: DataFrame, mode: str = "inline") -> DataFrame:
     )
 
 
+def section_table_from_pages(pages: DataFrame, mode: str = "inline") -> DataFrame:
+    """The section table straight from revision rows: same rows as
+    ``build_section_table(import_articles(pages), mode)``.
+
+    Headings depend only on one revision's text, so they are extracted on every
+    revision row before the latest revision is picked; the shuffle that picks
+    it then carries heading arrays instead of whole article text.
+    """
+    latest = latest_revisions(pages, {"sections": extract_sections(F.col("revision_text"), mode)})
+    return latest.select("page_id", "lang", "title", "sections").where(F.size("sections") > 0)
+
+
 def heading_spelling_variants(articles: DataFrame) -> DataFrame:
-    """Headings written in two or more raw spellings that normalise to the same value."""
-    raw = articles.select("lang", F.explode(raw_inline_headings(F.col("text"))).alias("raw"))
+    """Headings written in two or more raw spellings that normalise to the same value.
+
+    ``articles`` carries ``lang`` and ``raw_headings`` (``raw_inline_headings`` of the text).
+    """
+    raw = articles.select("lang", F.explode("raw_headings").alias("raw"))
     norm = raw.withColumn("section", normalise_heading("raw")).where(F.col("section") != "")
     per_spelling = norm.groupBy("lang", "section", "raw").agg(F.count(F.lit(1)).alias("n"))
     return (

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectio.functions.text import raw_inline_headings
 from sectio.operators import align as al
 from sectio.operators import entity as en
 from sectio.operators import linking as ln
@@ -50,8 +51,17 @@ def articles_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return pg.import_articles(pages_table(spark, data_dir))
 
 
+def article_keys_table(spark: SparkSession, data_dir: str, **payload) -> DataFrame:
+    """Latest revision of every article without its text, plus ``payload`` columns computed from the text.
+
+    Jobs that need only titles or a function of the text use this, so the
+    latest-revision shuffle never carries article text.
+    """
+    return pg.latest_revisions(pages_table(spark, data_dir), payload)
+
+
 def sections_table(spark: SparkSession, data_dir: str, mode: str = "inline") -> DataFrame:
-    return sc.build_section_table(articles_table(spark, data_dir), mode)
+    return sc.section_table_from_pages(pages_table(spark, data_dir), mode)
 
 
 def links_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,13 +179,14 @@ def build_section_table_line_mode(spark: SparkSession, data_dir: str) -> DataFra
 
 def heading_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headings with several raw spellings."""
-    return sc.heading_spelling_variants(articles_table(spark, data_dir))
+    return sc.heading_spelling_variants(
+        article_keys_table(spark, data_dir, raw_headings=raw_inline_headings(F.col("revision_text"))))
 
 
 def edition_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per edition."""
-    articles = articles_table(spark, data_dir)
-    return sc.edition_overview(pages_table(spark, data_dir), articles, sc.build_section_table(articles))
+    articles = article_keys_table(spark, data_dir, sections=sc.extract_sections(F.col("revision_text")))
+    return sc.edition_overview(pages_table(spark, data_dir), articles, articles.where(F.size("sections") > 0))
 
 
 def top_headings_per_edition(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -190,7 +201,7 @@ def approx_distinct_headings_per_edition(spark: SparkSession, data_dir: str) ->
 
 def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles held by two or more pages of an edition."""
-    return sc.title_collisions(articles_table(spark, data_dir))
+    return sc.title_collisions(article_keys_table(spark, data_dir))
 
 
 def link_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,12 +211,13 @@ def link_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlinked_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles no entity links."""
-    return ln.unlinked_articles(articles_table(spark, data_dir), titles_table(spark, data_dir))
+    articles = article_keys_table(spark, data_dir, has_sections=ln.has_sections(F.col("revision_text")))
+    return ln.unlinked_articles(articles, titles_table(spark, data_dir))
 
 
 def dangling_sitelinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links whose title matches no article."""
-    return ln.dangling_sitelinks(titles_table(spark, data_dir), articles_table(spark, data_dir))
+    return ln.dangling_sitelinks(titles_table(spark, data_dir), article_keys_table(spark, data_dir))
 
 
 def edition_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,12 +298,12 @@ def pair_itemsets(spark: SparkSession, data_dir: str, lang_a: str = "enwiki", la
 
 def best_heading_match(spark: SparkSession, data_dir: str, min_support: float = ALIGNMENT_SUPPORT) -> DataFrame:
     """Best counterpart of each heading in every other edition."""
-    return al.best_heading_match(align_sections(spark, data_dir, min_support))
+    return al.best_heading_match(al.align_sections(entity_sections_table(spark, data_dir), min_support, ordered=False))
 
 
 def mutual_heading_matches(spark: SparkSession, data_dir: str, min_support: float = ALIGNMENT_SUPPORT) -> DataFrame:
     """Heading pairs that are each other's best match."""
-    return al.mutual_heading_matches(al.align_sections(entity_sections_table(spark, data_dir), min_support, EDITIONS))
+    return al.mutual_heading_matches(al.align_sections(entity_sections_table(spark, data_dir), min_support, ordered=False))
 
 
 def link_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,7 +314,7 @@ def link_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_language_section_gaps(spark: SparkSession, data_dir: str, min_support: float = ALIGNMENT_SUPPORT) -> DataFrame:
     """Sections to add: matched headings an entity's article lacks in another edition."""
     es = entity_sections_table(spark, data_dir)
-    return al.cross_language_section_gaps(es, al.mutual_heading_matches(al.align_sections(es, min_support)))
+    return al.cross_language_section_gaps(es, al.mutual_heading_matches(al.align_sections(es, min_support, ordered=False)))
 
 
 def align_saved_baskets(spark: SparkSession, data_dir: str, min_support: float = ALIGNMENT_SUPPORT) -> DataFrame:

@@ -24,21 +24,23 @@ PAGE_XML_SCHEMA = (
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 
 
-def import_articles(pages: DataFrame) -> DataFrame:
-    """Article table from revision rows: ns 0, no redirect, latest revision per (wiki, id).
+def latest_revisions(pages: DataFrame, payload: dict[str, F.Column] | None = None) -> DataFrame:
+    """Latest revision of every ns-0, non-redirect page: ``lang, page_id, title, revision_id, timestamp``
+    plus the ``payload`` columns, each computed from its own revision row.
 
     The latest revision is picked with ``max_by`` in a grouped aggregate, which
     Spark pre-aggregates on the map side: a page with millions of revisions is
     reduced to one row per input partition before the shuffle, so a heavily
     edited page never lands whole in one task.  Exact copies collapse for free.
     Later timestamp wins; on equal timestamps the greater revision id wins.
+    Only the payload travels through the shuffle, so callers that need a
+    function of the text pass that function, not the text.
     """
+    payload = payload if payload is not None else {"text": F.col("revision_text")}
     arts = pages.where((F.col("ns") == 0) & F.col("redirect_title").isNull())
+    carried = F.struct("title", "revision_id", "revision_timestamp", *[c.alias(n) for n, c in payload.items()])
     latest = arts.groupBy("wiki", "id").agg(
-        F.max_by(
-            F.struct("title", "revision_id", "revision_timestamp", "revision_text"),
-            F.struct("revision_timestamp", "revision_id"),
-        ).alias("r")
+        F.max_by(carried, F.struct("revision_timestamp", "revision_id")).alias("r")
     )
     return latest.select(
         F.col("wiki").alias("lang"),
@@ -46,10 +48,15 @@ def import_articles(pages: DataFrame) -> DataFrame:
         F.col("r.title").alias("title"),
         F.col("r.revision_id").alias("revision_id"),
         F.col("r.revision_timestamp").alias("timestamp"),
-        F.col("r.revision_text").alias("text"),
+        *[F.col(f"r.{n}").alias(n) for n in payload],
     )
 
 
+def import_articles(pages: DataFrame) -> DataFrame:
+    """Article table from revision rows: ns 0, no redirect, latest revision per (wiki, id), with its text."""
+    return latest_revisions(pages)
+
+
 def _page_element(xml: F.Column) -> F.Column:
     """Text from the first '<page>' to the last '</page>', both included; null if absent."""
     start = F.instr(xml, "<page>")
