@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectio.functions.text import edition_rank, token, token_lang, token_section
-from sectio.operators.common import global_rank, salted_self_pairs
+from sectio.operators.common import bounded_broadcast, global_rank, salted_self_pairs
 from sectio.session import materialise
 from sectio.settings import ALIGNMENT_SUPPORT, EDITIONS, edition_pairs
 
@@ -102,7 +102,8 @@ def align(
     The distinct ranked rows feed four branches, so they are materialised once.
     """
     ranked = materialise(ranked_rows(rows, key, editions))
-    masks = _key_masks(ranked, key)
+    # one row per key, read by the pair totals and by both sides of the self-join
+    masks = materialise(_key_masks(ranked, key))
     totals = _pair_totals_from_ranked(ranked, key, editions, masks).withColumn(
         "min_count", F.ceil(F.lit(float(min_support)).cast("double") * F.col("n_baskets"))
     )
@@ -116,7 +117,10 @@ def align(
     )
     doc_freq = ranked.groupBy("lang", "section").agg(F.count(F.lit(1)).alias("df"))
     frequent = doc_freq.join(F.broadcast(per_lang), "lang").where(F.col("df") >= F.col("lang_min")).select("lang", "section")
-    pruned = ranked.join(frequent, ["lang", "section"], "left_semi")
+    # At most (rows / smallest threshold) headings survive, so the set is usually
+    # small enough to broadcast and the pruning needs no shuffle of the rows;
+    # the size is checked and a shuffled semi-join takes over above the limit.
+    pruned = ranked.join(bounded_broadcast(materialise(frequent)), ["lang", "section"], "left_semi")
     pairs = salted_self_pairs(pruned, key, ["lang", "section"], "rank", key_sizes=masks.select(key, "_n"))
     counts = pairs.groupBy("lang_a", "lang_b", "rank_a", "rank_b", "section_a", "section_b").agg(
         F.count(F.lit(1)).alias("freq")

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectio.functions.text import edition_rank, token_lang, token_section
-from sectio.operators.common import salted_self_pairs
+from sectio.operators.common import bounded_broadcast, salted_self_pairs
+from sectio.session import materialise
 from sectio.settings import EDITIONS
 
 ITEMSET_COLUMNS = ["items", "size", "freq"]
@@ -131,8 +132,9 @@ def frequent_token_pairs(baskets: DataFrame, min_support: float, key: str = "lin
     min_count = F.ceil(F.lit(float(min_support)).cast("double") * n)
     occ = baskets.select(key, F.explode(F.array_distinct("items")).alias("item"))
     counts = occ.groupBy("item").agg(F.count(F.lit(1)).alias("c"))
-    frequent = counts.where(F.col("c") >= min_count).select("item")
-    pruned = occ.join(frequent, "item", "left_semi")
+    frequent = materialise(counts.where(F.col("c") >= min_count).select("item"))
+    # at most (occurrences / min_count) tokens: broadcast after a size check
+    pruned = occ.join(bounded_broadcast(frequent), "item", "left_semi")
     pairs = salted_self_pairs(pruned, key, ["item"], "item")
     out = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
     return out.select(
