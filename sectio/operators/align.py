@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectio.functions.text import edition_rank, token, token_lang, token_section
-from sectio.operators.common import bounded_broadcast, global_rank, salted_self_pairs
+from sectio.operators.common import broadcast_within, global_rank, salted_self_pairs
 from sectio.session import materialise
 from sectio.settings import ALIGNMENT_SUPPORT, EDITIONS, edition_pairs
 
@@ -117,10 +117,14 @@ def align(
     )
     doc_freq = ranked.groupBy("lang", "section").agg(F.count(F.lit(1)).alias("df"))
     frequent = doc_freq.join(F.broadcast(per_lang), "lang").where(F.col("df") >= F.col("lang_min")).select("lang", "section")
-    # At most (rows / smallest threshold) headings survive, so the set is usually
-    # small enough to broadcast and the pruning needs no shuffle of the rows;
-    # the size is checked and a shuffled semi-join takes over above the limit.
-    pruned = ranked.join(bounded_broadcast(materialise(frequent)), ["lang", "section"], "left_semi")
+    # Each surviving heading covers at least the smallest threshold of rows, so
+    # at most (rows / smallest threshold) survive.  Below the broadcast limit the
+    # pruning is a map-side semi-join and the rows are not shuffled for it.
+    stats = masks.agg(F.sum("_n").alias("rows")).join(
+        per_lang.agg(F.min("lang_min").alias("least")), how="cross"
+    ).first()
+    bound = (stats["rows"] or 0) / max(1, stats["least"] or 1)
+    pruned = ranked.join(broadcast_within(frequent, bound), ["lang", "section"], "left_semi")
     pairs = salted_self_pairs(pruned, key, ["lang", "section"], "rank", key_sizes=masks.select(key, "_n"))
     counts = pairs.groupBy("lang_a", "lang_b", "rank_a", "rank_b", "section_a", "section_b").agg(
         F.count(F.lit(1)).alias("freq")

@@ -22,6 +22,16 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return F.broadcast(df) if n <= limit else df
 
 
+def broadcast_within(df: DataFrame, max_rows: float, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` when ``max_rows``, a proven upper bound on its row count, is within ``limit``.
+
+    Callers derive the bound from counts they already have (for example: at
+    most ``occurrences / min_count`` items can reach ``min_count``), so no extra
+    job runs; above the limit the join is left to Spark.
+    """
+    return F.broadcast(df) if max_rows <= limit else df
+
+
 def salted_self_pairs(
     rows: DataFrame,
     key: str,

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectio.functions.text import edition_rank, token_lang, token_section
-from sectio.operators.common import bounded_broadcast, salted_self_pairs
-from sectio.session import materialise
+from sectio.operators.common import broadcast_within, salted_self_pairs
 from sectio.settings import EDITIONS
 
 ITEMSET_COLUMNS = ["items", "size", "freq"]
@@ -128,13 +127,17 @@ def frequent_token_pairs(baskets: DataFrame, min_support: float, key: str = "lin
     be in no frequent pair), then a salted self-join on the basket emits each
     pair of the remaining distinct tokens once.
     """
-    n = baskets.select(F.count(F.lit(1))).scalar()
-    min_count = F.ceil(F.lit(float(min_support)).cast("double") * n)
+    totals = baskets.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.size(F.array_distinct("items"))).alias("occ")
+    ).first()
+    n, n_occ = int(totals["n"]), int(totals["occ"] or 0)
+    min_count_value = math.ceil(float(min_support) * n)
+    min_count = F.lit(min_count_value)
     occ = baskets.select(key, F.explode(F.array_distinct("items")).alias("item"))
     counts = occ.groupBy("item").agg(F.count(F.lit(1)).alias("c"))
-    frequent = materialise(counts.where(F.col("c") >= min_count).select("item"))
-    # at most (occurrences / min_count) tokens: broadcast after a size check
-    pruned = occ.join(bounded_broadcast(frequent), "item", "left_semi")
+    frequent = counts.where(F.col("c") >= min_count).select("item")
+    # at most (occurrences / min_count) tokens can be frequent
+    pruned = occ.join(broadcast_within(frequent, n_occ / max(1, min_count_value)), "item", "left_semi")
     pairs = salted_self_pairs(pruned, key, ["item"], "item")
     out = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
     return out.select(
