@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectio.functions.text import inline_headings, trim_unicode
@@ -29,6 +30,27 @@ def has_sections(text: F.Column) -> F.Column:
     return F.size(inline_headings(text)) > 0
 
 
+# Articles of a saved section table joined to entity titles by exact edition
+# and title, in SQL over the table's path and a temporary view of the titles.
+LINK_SAVED_SECTIONS_SQL = """
+SELECT t.entity_id, s.lang, s.page_id, s.title, s.sections
+FROM parquet.`{path}` AS s
+JOIN {view} AS t ON s.lang = t.lang AND s.title = t.title
+"""
+
+
+def link_saved_sections(spark: SparkSession, sections_path: str, titles: DataFrame) -> DataFrame:
+    """``link_articles`` over a section table saved as Parquet, written as Spark SQL.
+
+    The titles become a temporary view with a name unique to this call, and the
+    saved table is read straight from its path, so the scan still prunes
+    columns and pushes the join keys down.
+    """
+    view = f"entity_titles_{uuid.uuid4().hex}"
+    titles.select("entity_id", "lang", "title").createOrReplaceTempView(view)
+    return spark.sql(LINK_SAVED_SECTIONS_SQL.format(path=sections_path.replace("`", "``"), view=view))
+
+
 def unlinked_articles(articles: DataFrame, titles: DataFrame) -> DataFrame:
     """Articles whose (lang, title) no link names.
 

@@ -504,8 +504,8 @@ def dumps_to_multilingual_rules(spark: SparkSession, data_dir: str, min_support:
     """
     folder = run_folder(spark, "dumps_to_multilingual_rules")
     articles, links = _dump_stages(spark, data_dir, folder)
-    sections = _stage(spark, sc.build_section_table(articles), f"{folder}/sections")
-    linked = ln.link_articles(sections, ln.unpivot_links(links))
+    wr.write_parquet(sc.build_section_table(articles), f"{folder}/sections")
+    linked = ln.link_saved_sections(spark, f"{folder}/sections", ln.unpivot_links(links))
     baskets = _stage(spark, en.build_entity_baskets(linked, base_stop_list(stop_headings(spark, data_dir))),
                      f"{folder}/baskets")
     wr.write_baskets(baskets, f"{folder}/baskets_text")

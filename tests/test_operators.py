@@ -365,3 +365,16 @@ def test_entity_dump_file(spark, tmp_path):
     links = ent.import_entity_links(ent.read_entity_dump(spark, str(path)))
     got = {r.entity_id: (r.enwiki, r.dewiki) for r in links.collect()}
     assert got == {f"Q{i}": (f"T{i}", f"D{i}") for i in range(500)}
+
+
+def test_link_saved_sections_equals_link_articles(spark, sf001):
+    from sectio.plans import jobs
+    from sectio.operators import linking as ln
+    saved = jobs.build_section_table(spark, sf001)
+    path = __import__("os").path.dirname(saved.inputFiles()[0].removeprefix("file:"))
+    titles = jobs.titles_table(spark, sf001)
+    got = ln.link_saved_sections(spark, path, titles)
+    want = ln.link_articles(saved, titles)
+    assert got.columns == want.columns
+    rows = sorted(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in got.collect())
+    assert rows and rows == sorted(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in want.collect())
