@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from sectio.functions.text import inline_headings, split_basket_line, split_tab_
 from sectio.operators import align as al
 from sectio.operators import entity as en
 from sectio.operators import linking as ln
+from sectio.operators.mining import frequent_itemsets
 from sectio.settings import ALIGNMENT_SUPPORT, EDITIONS
 from sectio.sources.entities import decode_entity_lines
 from sectio.sources.pages import ARTICLE_COLUMNS, import_articles
@@ -114,12 +114,7 @@ def stream_multilingual_itemsets(
          .withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
          .parquet(baskets_root))
-        received = spark.read.parquet(baskets_root).select(F.array_distinct("items").alias("items"))
-        model = FPGrowth(itemsCol="items", minSupport=float(min_support)).fit(received)
-        itemsets = model.freqItemsets.select(
-            F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),
-            F.col("freq").cast("bigint").alias("freq"),
-        )
+        itemsets = frequent_itemsets(spark.read.parquet(baskets_root), min_support)
         (itemsets.withColumn("version", F.lit(int(batch_id)).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version")
          .parquet(itemsets_root))

@@ -378,3 +378,24 @@ def test_link_saved_sections_equals_link_articles(spark, sf001):
     assert got.columns == want.columns
     rows = sorted(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in got.collect())
     assert rows and rows == sorted(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in want.collect())
+
+
+def test_support_too_low_is_refused_not_truncated(spark):
+    # Made-up baskets: one with 40 distinct items makes a count of 1 produce 2**40 - 1 itemsets.
+    big = [f"enwiki:H{i}" for i in range(40)]
+    df = spark.createDataFrame([(1, big), (2, ["enwiki:H0", "dewiki:X"])], "line_no long, items array<string>")
+    with pytest.raises(mn.SupportTooLowError):
+        mn.frequent_itemsets(df, 0.1)
+    small = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "b", "c"]), (3, [])], "line_no long, items array<string>")
+    got = {tuple(r.items): r.freq for r in mn.frequent_itemsets(small, 0.1).collect()}
+    assert got == {("a",): 2, ("b",): 2, ("c",): 1, ("a", "b"): 2, ("a", "c"): 1, ("b", "c"): 1, ("a", "b", "c"): 1}
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path):
+    from sectio import cli
+    assert "align_sections" in cli.job_names() and "heading_statistics" in cli.job_names()
+    out = str(tmp_path / "stats")
+    cli.main(["heading_statistics", sf0001, out])
+    from sectio.plans import jobs
+    want = sorted(tuple(r) for r in jobs.heading_statistics(spark, sf0001).collect())
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == want
