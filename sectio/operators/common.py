@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sectio.session import materialise
+
 # Rows per task that one key may contribute to a self-join before it is split.
 # A key with more rows than this is a hot key; there can be at most
 # (total rows / SALT_TARGET) of them, which bounds the broadcast hot-key table.
@@ -80,7 +82,12 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     inside the partition, read from ``monotonically_increasing_id``.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    # Range bounds come from a sample of rows whose order after a shuffle is not
+    # fixed, so the tagged rows are stored once: the partition sizes and the
+    # ranks then read the same partitioning, even if an executor is lost.
+    tagged = materialise(
+        ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    )
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))
