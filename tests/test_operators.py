@@ -399,3 +399,22 @@ def test_command_line_runs_a_job(spark, sf0001, tmp_path):
     from sectio.plans import jobs
     want = sorted(tuple(r) for r in jobs.heading_statistics(spark, sf0001).collect())
     assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == want
+
+
+def test_inline_headings_match_python_regex_on_random_text(spark):
+    import random
+    import re
+    # Random strings over an alphabet of heading markup, line breaks, Unicode
+    # spaces and case-mapping letters, made up for the test.
+    alphabet = ["=", "==", "===", "a", "B", " ", "\t", "\n", "\r", "\r\n", "ß", " ", " ", "\x1c", "x y"]
+    rnd = random.Random(7)
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 40))) for _ in range(600)]
+    pattern = re.compile(r"(^|[^=])==([^=\n\r]+)==([^=]|$)")
+
+    def by_hand(t: str) -> list[str]:
+        return [h for h in (m[1].strip().upper() for m in pattern.findall(t)) if h]
+
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    got = {r.i: list(r.h) for r in df.select("i", inline_headings("text").alias("h")).collect()}
+    bad = [(texts[i], got[i], by_hand(texts[i])) for i in range(len(texts)) if got[i] != by_hand(texts[i])]
+    assert not bad, bad[:3]

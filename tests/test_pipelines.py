@@ -7,6 +7,7 @@ import json
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from sectio.operators import align as al
@@ -33,9 +34,11 @@ def _text_lines(path: str) -> list[str]:
     return out
 
 
-def test_dumps_to_alignment(spark, sf001):
-    got = jobs.dumps_to_alignment(spark, sf001, 0.02)
-    aligned = jobs.align_sections(spark, sf001, 0.02).collect()
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_dumps_to_alignment(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    got = jobs.dumps_to_alignment(spark, data, 0.02)
+    aligned = jobs.align_sections(spark, data, 0.02).collect()
     want = {}
     for r in aligned:
         pair = r.lang_a + r.lang_b
