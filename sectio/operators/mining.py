@@ -175,21 +175,26 @@ def cross_language_pairs(itemsets: DataFrame, editions: Sequence[str] = EDITIONS
 
 
 def recommend_sections(baskets: DataFrame, rules: DataFrame, key: str = "page_id") -> DataFrame:
-    """Suggested headings per basket: consequents of rules whose antecedent the basket contains.
-
-    Rule antecedents are matched item by item with a join on the item, and a
-    rule applies when all of its antecedent items matched; no basket is ever
-    compared with every rule.
+    """Suggested headings per basket: consequents of rules whose antecedent the basket contains,
+    minus what the basket already has.
+
+    The distinct antecedents are matched item by item with a join on the item;
+    an antecedent applies to a basket when all of its items matched.  Applied
+    antecedents are then joined to their rules.  The antecedent array itself is
+    the key, so no basket is ever compared with every rule and no generated id
+    has to agree between two evaluations.
     """
-    rules_id = rules.select(
-        F.monotonically_increasing_id().alias("rule_id"), "antecedent", F.col("consequent")[0].alias("suggestion")
-    )
-    need = rules_id.select("rule_id", F.size("antecedent").alias("need"), "suggestion")
-    rule_items = rules_id.select("rule_id", F.explode("antecedent").alias("item"))
+    antecedents = rules.select("antecedent").distinct()
+    ante_items = antecedents.select("antecedent", F.explode("antecedent").alias("item"))
     have = baskets.select(key, F.explode(F.array_distinct("items")).alias("item"))
-    matched = have.join(rule_items, "item").groupBy(key, "rule_id").agg(F.count(F.lit(1)).alias("hits"))
-    fired = matched.join(need, "rule_id").where(F.col("hits") == F.col("need")).select(
-        key, F.col("suggestion").alias("item")
+    applied = (
+        have.join(ante_items, "item")
+        .groupBy(key, "antecedent")
+        .agg(F.count(F.lit(1)).alias("hits"))
+        .where(F.col("hits") == F.size("antecedent"))
+    )
+    fired = applied.join(rules.select("antecedent", F.col("consequent")[0].alias("item")), "antecedent").select(
+        key, "item"
     ).distinct()
     new = fired.join(have, [key, "item"], "left_anti")
     per_basket = new.groupBy(key).agg(F.array_sort(F.collect_list("item")).alias("suggestions"))

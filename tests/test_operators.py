@@ -418,3 +418,31 @@ def test_inline_headings_match_python_regex_on_random_text(spark):
     got = {r.i: list(r.h) for r in df.select("i", inline_headings("text").alias("h")).collect()}
     bad = [(texts[i], got[i], by_hand(texts[i])) for i in range(len(texts)) if got[i] != by_hand(texts[i])]
     assert not bad, bad[:3]
+
+
+def _recommend_by_hand(baskets: dict, rules: list[tuple[list[str], str]]) -> dict:
+    out = {}
+    for k, items in baskets.items():
+        have = set(items)
+        out[k] = sorted({y for ante, y in rules if set(ante) <= have} - have)
+    return out
+
+
+def test_recommend_sections_small(spark):
+    # Made-up baskets and rules, with a repeated item, an empty basket and a rule whose consequent is present.
+    baskets = {1: ["A", "B", "B"], 2: ["A"], 3: [], 4: ["B", "C"], 5: ["A", "B", "C"]}
+    rules = [(["A"], "B"), (["A", "B"], "C"), (["B"], "D"), (["C", "B"], "E"), (["Z"], "A")]
+    bdf = spark.createDataFrame(list(baskets.items()), "page_id long, items array<string>")
+    rdf = spark.createDataFrame([(a, [y], 0.5) for a, y in rules],
+                                "antecedent array<string>, consequent array<string>, confidence double")
+    got = {r.page_id: (list(r.suggestions), r.n_suggestions) for r in mn.recommend_sections(bdf, rdf).collect()}
+    want = _recommend_by_hand(baskets, rules)
+    assert got == {k: (v, len(v)) for k, v in want.items()}
+
+
+def test_recommend_sections_matches_brute_force(spark, sf001):
+    from sectio.plans import jobs
+    baskets = {r.page_id: list(r.items) for r in jobs.title_baskets(spark, sf001).collect()}
+    rules = [(list(r.antecedent), r.consequent[0]) for r in jobs.single_language_rules(spark, sf001).collect()]
+    got = {r.page_id: list(r.suggestions) for r in jobs.recommend_sections(spark, sf001).collect()}
+    assert rules and got == _recommend_by_hand(baskets, rules)
