@@ -322,6 +322,20 @@ def align_saved_baskets(spark: SparkSession, data_dir: str, min_support: float =
     return al.align_saved_baskets(saved_baskets(spark, data_dir), min_support)
 
 
+def align_pruned_baskets(spark: SparkSession, data_dir: str, threshold: int = RARE_TOKEN_THRESHOLD,
+                         min_support: float = ALIGNMENT_SUPPORT) -> DataFrame:
+    """Heading alignment over saved baskets after rare-token pruning to a fixpoint.
+
+    The reduced-dataset route: tokens seen ``threshold`` times or fewer and the
+    baskets left with one edition are removed until nothing changes, and the
+    alignment runs on what remains, with each pair's denominator counted on
+    the pruned baskets.  The pruned baskets are checkpointed between rounds,
+    so the alignment starts from stored rows.
+    """
+    pruned = st.prune_to_fixpoint(saved_baskets(spark, data_dir), threshold)
+    return al.align_saved_baskets(pruned.select("line_no", "items"), min_support)
+
+
 # ---------------------------------------------------------------- saved baskets and itemsets
 
 def heading_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

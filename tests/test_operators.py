@@ -446,3 +446,38 @@ def test_recommend_sections_matches_brute_force(spark, sf001):
     rules = [(list(r.antecedent), r.consequent[0]) for r in jobs.single_language_rules(spark, sf001).collect()]
     got = {r.page_id: list(r.suggestions) for r in jobs.recommend_sections(spark, sf001).collect()}
     assert rules and got == _recommend_by_hand(baskets, rules)
+
+
+def _align_by_hand(baskets: dict, min_support: float) -> set:
+    from sectio.settings import EDITIONS
+    rank = {e: i for i, e in enumerate(EDITIONS)}
+    per = {}
+    for k, items in baskets.items():
+        d = {}
+        for tok in items:
+            if ":" not in tok:
+                continue
+            lang, sec = tok.split(":", 1)
+            if lang in rank:
+                d.setdefault(lang, set()).add(sec)
+        per[k] = d
+    out = set()
+    for a in EDITIONS:
+        for b in EDITIONS:
+            if rank[a] >= rank[b]:
+                continue
+            both = [d for d in per.values() if a in d and b in d]
+            need = math.ceil(float(min_support) * len(both))
+            counts = Counter((x, y) for d in both for x in d[a] for y in d[b])
+            out |= {(a, b, x, y, c, len(both)) for (x, y), c in counts.items() if c >= need}
+    return out
+
+
+@pytest.mark.parametrize("threshold,support", [(2, 0.05), (5, 0.02)])
+def test_align_pruned_baskets_matches_brute_force(spark, sf001, threshold, support):
+    from sectio.plans import jobs
+    start = {r.line_no: list(r.items) for r in jobs.saved_baskets(spark, sf001).collect()}
+    pruned, _ = _prune_by_hand(start, threshold)
+    want = _align_by_hand(pruned, support)
+    got = {tuple(r) for r in jobs.align_pruned_baskets(spark, sf001, threshold, support).collect()}
+    assert want and got == want
