@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sectio.settings import EDITIONS
 
-# Level-2 heading as the original extractor finds it: anywhere in the text,
+# Level-2 heading as the default matcher finds it: anywhere in the text,
 # each match consuming one boundary character on either side, so a heading
 # that starts right after a match's closing boundary is skipped.
 INLINE_HEADING_PATTERN = r"(^|[^=])==([^=\r\n]+)==([^=]|$)"

@@ -13,7 +13,7 @@ SECTION_MODES = ("inline", "line")
 
 
 def extract_sections(text: F.Column, mode: str = "inline") -> F.Column:
-    """Heading list of a text in the chosen mode: 'inline' (the original matcher) or 'line'."""
+    """Heading list of a text in the chosen mode: 'inline' (the default matcher) or 'line'."""
     if mode == "inline":
         return inline_headings(text)
     if mode == "line":

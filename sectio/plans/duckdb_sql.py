@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, used by the tests to check the Spark jobs.
+"""SQL statements for DuckDB that state what several jobs return, used by the tests to check them.
 
 Each ``*_SQL`` constant states, in plain SQL over the tables registered as
 views under their own names, what the job of the same name returns.  DuckDB's

@@ -6,7 +6,7 @@ from __future__ import annotations
 # (lang_a always ranks before lang_b) and names the wide link columns.
 EDITIONS: tuple[str, ...] = ("enwiki", "itwiki", "dewiki", "fawiki", "nlwiki", "frwiki", "eswiki")
 
-# Mining presets as published with the original jobs: (min_support, min_confidence).
+# Mining presets for full-size corpora: (min_support, min_confidence).
 # They suit corpora with millions of baskets; on small inputs they make every
 # co-occurring set frequent, so callers pass larger supports there.
 SINGLE_LANGUAGE_PRESET = (0.00001, 0.001)

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB on the same tables."""
+"""Every job with a SQL statement returns the same rows as DuckDB on the same tables."""
 
 from __future__ import annotations
 
