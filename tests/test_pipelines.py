@@ -97,3 +97,65 @@ def test_alignment_lines_rank_within_pair(spark):
         ("enwikidewiki", 3, "enwiki:B\tdewiki:X\t3"),
         ("itwikieswiki", 1, "itwiki:S\teswiki:T\t2"),
     ]
+
+
+def test_cross_language_section_gaps_by_hand(spark, sf001):
+    es = jobs.entity_sections_table(spark, sf001)
+    matches = al.mutual_heading_matches(al.align_sections(es, 0.02, ordered=False))
+    got = _bag(al.cross_language_section_gaps(es, matches).collect())
+    present = {}
+    for r in es.select("entity_id", "lang", "section").distinct().collect():
+        present.setdefault(r.entity_id, {}).setdefault(r.lang, set()).add(r.section)
+    trans = []
+    for m in matches.collect():
+        trans.append((m.lang_a, m.section_a, m.lang_b, m.section_b, m.freq))
+        trans.append((m.lang_b, m.section_b, m.lang_a, m.section_a, m.freq))
+    want = Counter()
+    for ent, by_lang in present.items():
+        for sl, ss, tl, ts, freq in trans:
+            if ss in by_lang.get(sl, ()) and tl in by_lang and ts not in by_lang[tl]:
+                want[(ent, sl, ss, tl, ts, freq)] += 1
+    assert want and got == want
+
+
+def test_cross_language_rules_by_hand(spark, sf001):
+    rules = jobs.multilingual_rules(spark, sf001)
+    got = {(tuple(r.antecedent), r.consequent[0]): r.consequent_lang
+           for r in jobs.cross_language_rules(spark, sf001).collect()}
+    want = {}
+    for r in rules.collect():
+        lang = r.consequent[0].split(":", 1)[0]
+        if all(t.split(":", 1)[0] != lang for t in r.antecedent):
+            want[(tuple(r.antecedent), r.consequent[0])] = lang
+    assert want and got == want
+
+
+def test_json_exports_round_trip(spark, sf001):
+    itemsets = {(tuple(r.items), r.freq) for r in jobs.multilingual_itemsets(spark, sf001).collect()}
+    lines = [json.loads(r.line) for r in jobs.export_itemsets_json(spark, sf001).collect()]
+    assert all(set(x) == {"items", "freq"} for x in lines)
+    assert {(tuple(x["items"]), x["freq"]) for x in lines} == itemsets and len(lines) == len(itemsets)
+    rules = _bag((r.antecedent, r.consequent, round(r.confidence, 12)) for r in jobs.multilingual_rules(spark, sf001).collect())
+    rule_lines = [json.loads(r.line) for r in jobs.export_rules_json(spark, sf001).collect()]
+    assert all(set(x) == {"antecedent", "consequent", "confidence"} for x in rule_lines)
+    assert _bag((x["antecedent"], x["consequent"], round(x["confidence"], 12)) for x in rule_lines) == rules
+
+
+def test_approximate_counts_within_five_percent(spark, sf001):
+    es = jobs.entity_sections_table(spark, sf001)
+    exact = Counter()
+    for r in es.select("entity_id", "lang", "section").distinct().collect():
+        exact[(r.lang, r.section)] += 1
+    approx = {(r.lang, r.section): r.approx_entities for r in jobs.approx_heading_reach(spark, sf001).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())
+    sections = jobs.sections_table(spark, sf001).collect()
+    distinct, articles = {}, Counter()
+    for r in sections:
+        distinct.setdefault(r.lang, set()).update(r.sections)
+        articles[r.lang] += 1
+    per_edition = {r.lang: r for r in jobs.approx_distinct_headings_per_edition(spark, sf001).collect()}
+    assert set(per_edition) == set(articles)
+    for lang, r in per_edition.items():
+        assert abs(r.approx_distinct_sections - len(distinct[lang])) <= 0.05 * len(distinct[lang])
+        assert abs(r.approx_articles - articles[lang]) <= 0.05 * articles[lang]
