@@ -21,7 +21,7 @@ from sectio.operators import mining as mn
 from sectio.operators import sections as sc
 from sectio.operators import stats as st
 from sectio.operators import titles as tt
-from sectio.session import checkpoint_root, run_folder
+from sectio.session import checkpoint_root, materialise, run_folder
 from sectio.settings import ALIGNMENT_SUPPORT, EDITIONS, RARE_TOKEN_THRESHOLD
 from sectio.sources import entities as ent
 from sectio.sources import pages as pg
@@ -117,10 +117,9 @@ def import_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_xml_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles decoded from raw page records, written as Parquet; invalid records set aside."""
     records = read_table(spark, data_dir, "dump_xml", ["record_id", "wiki", "xml"])
-    folder = run_folder(spark, "import_xml_articles")
-    wr.write_parquet(pg.quarantine_page_records(records), f"{folder}/quarantine")
-    path = wr.write_parquet(pg.import_xml_articles(records), f"{folder}/articles")
-    return spark.read.parquet(path)
+    sorted_records = pg.sort_page_records(records)
+    path = wr.write_parquet(sorted_records, f"{run_folder(spark, 'import_xml_articles')}/records", ["kind"])
+    return pg.articles_of(spark.read.schema(sorted_records.schema).parquet(path))
 
 
 def quarantine_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +131,9 @@ def import_entity_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide entity link table, written as Parquet; undecodable lines set aside."""
     lines = read_table(spark, data_dir, "entity_lines", ["line_no", "line"])
     folder = run_folder(spark, "import_entity_links")
-    wr.write_parquet(ent.quarantine_entity_lines(lines), f"{folder}/quarantine")
-    path = wr.write_parquet(ent.import_entity_links(lines), f"{folder}/links")
+    decoded = materialise(ent.decoded_entity_rows(lines))
+    wr.write_parquet(ent.quarantine_from_decoded(decoded), f"{folder}/quarantine")
+    path = wr.write_parquet(ent.links_from_decoded(decoded), f"{folder}/links")
     return spark.read.parquet(path)
 
 
@@ -485,8 +485,9 @@ def _dump_stages(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataF
     """Articles and entity links imported from the dumps, each written once; bad entity lines set aside."""
     articles = _stage(spark, articles_table(spark, data_dir), f"{folder}/articles")
     lines = read_table(spark, data_dir, "entity_lines", ["line_no", "line"])
-    wr.write_parquet(ent.quarantine_entity_lines(lines), f"{folder}/entity_quarantine")
-    links = _stage(spark, ent.import_entity_links(lines), f"{folder}/links")
+    decoded = materialise(ent.decoded_entity_rows(lines))
+    wr.write_parquet(ent.quarantine_from_decoded(decoded), f"{folder}/entity_quarantine")
+    links = _stage(spark, ent.links_from_decoded(decoded), f"{folder}/links")
     return articles, links
 
 

@@ -67,15 +67,34 @@ def decode_entity_lines(lines: DataFrame, editions: Sequence[str] = EDITIONS) ->
     return dec.select(*cols)
 
 
+def decoded_entity_rows(lines: DataFrame, editions: Sequence[str] = EDITIONS) -> DataFrame:
+    """The small part of ``decode_entity_lines`` that the link table and the quarantine need.
+
+    ``line_no, entity_id, n_listed, reason`` and one title per edition: a few
+    short strings per line instead of the whole entity JSON, so a job that
+    writes both outputs can store these rows once and parse every line once.
+    """
+    return decode_entity_lines(lines, editions).select("line_no", "entity_id", "n_listed", *editions, "reason")
+
+
+def links_from_decoded(decoded: DataFrame, editions: Sequence[str] = EDITIONS, min_editions: int = 2) -> DataFrame:
+    """Wide link table from decoded rows: one row per distinct entity linked to ``min_editions`` or more editions."""
+    return decoded.where(F.col("n_listed") >= min_editions).select("entity_id", *editions).distinct()
+
+
+def quarantine_from_decoded(decoded: DataFrame) -> DataFrame:
+    """Decoded rows that yield no entity: ``line_no, reason``."""
+    return decoded.where(F.col("reason").isNotNull()).select("line_no", "reason")
+
+
 def import_entity_links(lines: DataFrame, editions: Sequence[str] = EDITIONS, min_editions: int = 2) -> DataFrame:
     """Wide link table: one row per distinct decoded entity linked to at least ``min_editions`` editions."""
-    dec = decode_entity_lines(lines, editions)
-    return dec.where(F.col("n_listed") >= min_editions).select("entity_id", *editions).distinct()
+    return links_from_decoded(decoded_entity_rows(lines, editions), editions, min_editions)
 
 
 def quarantine_entity_lines(lines: DataFrame) -> DataFrame:
     """Lines that yield no entity, with the reason: blank, bracket, no_id or invalid_json."""
-    return decode_entity_lines(lines).where(F.col("reason").isNotNull()).select("line_no", "reason")
+    return quarantine_from_decoded(decoded_entity_rows(lines))
 
 
 def duplicate_entity_ids(lines: DataFrame) -> DataFrame:

@@ -89,27 +89,55 @@ def decode_page_records(records: DataFrame) -> DataFrame:
     return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
-def import_xml_articles(records: DataFrame) -> DataFrame:
-    """Article rows from raw page records: valid, namespace 0 and no redirect element."""
+XML_ARTICLE_COLUMNS = ["record_id", "lang", "page_id", "title", "revision_id", "timestamp", "text"]
+
+
+def sort_page_records(records: DataFrame) -> DataFrame:
+    """One decoding pass over raw page records, tagged by ``kind``.
+
+    ``kind = 'article'``: a valid page in namespace 0 without a redirect, with
+    the article columns.  ``kind = 'invalid'``: a record that does not decode as
+    a page element, with ``n_chars`` (its length in code points).  Other valid
+    pages give no row.  A job writing both outputs writes this once,
+    partitioned by ``kind``, so every record is parsed once.
+    """
     dec = decode_page_records(records)
+    valid = F.col("valid")
     text = F.col("page.revision.text._VALUE")
-    return dec.where(F.col("valid") & (F.col("page.ns") == 0) & F.col("page.redirect").isNull()).select(
+    is_article = valid & (F.col("page.ns") == 0) & F.col("page.redirect").isNull()
+    return dec.where(is_article | ~valid).select(
+        F.when(valid, F.lit("article")).otherwise(F.lit("invalid")).alias("kind"),
         "record_id",
         F.col("wiki").alias("lang"),
-        F.col("page.id").alias("page_id"),
-        F.col("page.title").alias("title"),
-        F.col("page.revision.id").alias("revision_id"),
-        F.col("page.revision.timestamp").alias("timestamp"),
-        F.when(text != "", text).alias("text"),
+        F.when(valid, F.col("page.id")).alias("page_id"),
+        F.when(valid, F.col("page.title")).alias("title"),
+        F.when(valid, F.col("page.revision.id")).alias("revision_id"),
+        F.when(valid, F.col("page.revision.timestamp")).alias("timestamp"),
+        F.when(valid & (text != ""), text).alias("text"),
+        F.when(~valid, F.char_length("xml")).cast("bigint").alias("n_chars"),
     )
 
 
+def articles_of(sorted_records: DataFrame) -> DataFrame:
+    """The article rows of ``sort_page_records`` output."""
+    return sorted_records.where(F.col("kind") == "article").select(*XML_ARTICLE_COLUMNS)
+
+
+def invalid_of(sorted_records: DataFrame) -> DataFrame:
+    """The undecodable records of ``sort_page_records`` output: record_id, wiki, n_chars."""
+    return sorted_records.where(F.col("kind") == "invalid").select(
+        "record_id", F.col("lang").alias("wiki"), "n_chars"
+    )
+
+
+def import_xml_articles(records: DataFrame) -> DataFrame:
+    """Article rows from raw page records: valid, namespace 0 and no redirect element."""
+    return articles_of(sort_page_records(records))
+
+
 def quarantine_page_records(records: DataFrame) -> DataFrame:
     """Records that do not decode as a page element: record_id, wiki and length in code points."""
-    dec = decode_page_records(records)
-    return dec.where(~F.col("valid")).select(
-        "record_id", "wiki", F.char_length("xml").cast("bigint").alias("n_chars")
-    )
+    return invalid_of(sort_page_records(records))
 
 
 def read_page_dump(spark: SparkSession, path: str, wiki: str) -> DataFrame:
