@@ -202,3 +202,24 @@ def recommend_sections(baskets: DataFrame, rules: DataFrame, key: str = "page_id
         key,
         F.coalesce(F.col("suggestions"), F.array().cast("array<string>")).alias("suggestions"),
     ).withColumn("n_suggestions", F.size("suggestions").cast("int"))
+
+
+def recommend_entity_sections(baskets: DataFrame, rules: DataFrame, key: str = "entity_id") -> DataFrame:
+    """Suggested headings per entity and edition from multilingual rules.
+
+    ``baskets`` hold ``lang:SECTION`` tokens per entity.  A rule applies when
+    the entity's basket contains its antecedent (in any editions); its
+    consequent is suggested for the consequent's edition when the entity
+    already has headings there, so there is an article to add it to, and
+    lacks that heading.  One row per entity and edition with at least one
+    suggestion: ``key, lang, suggestions`` (headings sorted), ``n_suggestions``.
+    """
+    per_entity = recommend_sections(baskets, rules, key)
+    suggested = per_entity.select(key, F.explode("suggestions").alias("tok")).select(
+        key, token_lang("tok").alias("lang"), token_section("tok").alias("section")
+    )
+    editions = baskets.select(key, F.explode("items").alias("tok")).select(key, token_lang("tok").alias("lang")).distinct()
+    kept = suggested.join(editions, [key, "lang"], "left_semi")
+    return kept.groupBy(key, "lang").agg(F.array_sort(F.collect_list("section")).alias("suggestions")).withColumn(
+        "n_suggestions", F.size("suggestions").cast("int")
+    )

@@ -428,6 +428,14 @@ def export_rules_json(spark: SparkSession, data_dir: str, min_support: float = S
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
+def recommend_entity_sections(spark: SparkSession, data_dir: str, min_support: float = SMALL_MULTILINGUAL_SUPPORT,
+                              min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
+    """Headings to add to each entity's articles, from rules mined on the multilingual entity baskets."""
+    baskets = materialise(entity_baskets_table(spark, data_dir))
+    rules = mn.association_rules(_cut(mn.frequent_itemsets(baskets, min_support)), min_confidence)
+    return mn.recommend_entity_sections(baskets, rules)
+
+
 # ---------------------------------------------------------------- single language
 
 def build_title_baskets(spark: SparkSession, data_dir: str) -> DataFrame:

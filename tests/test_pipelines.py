@@ -159,3 +159,23 @@ def test_approximate_counts_within_five_percent(spark, sf001):
     for lang, r in per_edition.items():
         assert abs(r.approx_distinct_sections - len(distinct[lang])) <= 0.05 * len(distinct[lang])
         assert abs(r.approx_articles - articles[lang]) <= 0.05 * articles[lang]
+
+
+def test_recommend_entity_sections_by_hand(spark, sf001):
+    support, confidence = 0.03, 0.3
+    baskets = {r.entity_id: list(r.items) for r in jobs.entity_baskets_table(spark, sf001).collect()}
+    rules = [(list(r.antecedent), r.consequent[0]) for r in
+             mn.association_rules(mn.frequent_itemsets(jobs.entity_baskets_table(spark, sf001), support),
+                                  confidence).collect()]
+    want = {}
+    for ent, items in baskets.items():
+        have = set(items)
+        langs = {t.split(":", 1)[0] for t in items}
+        for tok in {y for ante, y in rules if set(ante) <= have} - have:
+            lang, sec = tok.split(":", 1)
+            if lang in langs:
+                want.setdefault((ent, lang), []).append(sec)
+    want = {k: sorted(v) for k, v in want.items()}
+    got = {(r.entity_id, r.lang): list(r.suggestions)
+           for r in jobs.recommend_entity_sections(spark, sf001, support, confidence).collect()}
+    assert rules and want and got == want
