@@ -179,22 +179,24 @@ def pair_baskets(entity_sections: DataFrame, lang_a: str = "enwiki", lang_b: str
     )
 
 
+def _both_directions(pairs: DataFrame) -> DataFrame:
+    """Each aligned pair in both directions, ``source_* / target_*``, from one read of ``pairs``."""
+    def side(src: str, tgt: str) -> Column:
+        return F.struct(
+            F.col(f"lang_{src}").alias("source_lang"), F.col(f"lang_{tgt}").alias("target_lang"),
+            F.col(f"section_{src}").alias("source_section"), F.col(f"section_{tgt}").alias("target_section"),
+            F.col("freq").alias("freq"),
+        )
+    return pairs.select(F.explode(F.array(side("a", "b"), side("b", "a"))).alias("d")).select("d.*")
+
+
 def best_heading_match(aligned: DataFrame) -> DataFrame:
     """For each heading and target edition, the aligned heading with the greatest freq.
 
     Ties go to the smaller target heading.  The pick is a grouped ``min`` over
     ``(-freq, target_section)``, which Spark pre-aggregates before the shuffle.
     """
-    aligned = materialise(aligned)
-    fwd = aligned.select(
-        F.col("lang_a").alias("source_lang"), F.col("lang_b").alias("target_lang"),
-        F.col("section_a").alias("source_section"), F.col("section_b").alias("target_section"), "freq",
-    )
-    bwd = aligned.select(
-        F.col("lang_b").alias("source_lang"), F.col("lang_a").alias("target_lang"),
-        F.col("section_b").alias("source_section"), F.col("section_a").alias("target_section"), "freq",
-    )
-    both = fwd.unionByName(bwd)
+    both = _both_directions(aligned)
     best = both.groupBy("source_lang", "target_lang", "source_section").agg(
         F.min(F.struct((-F.col("freq")).alias("nf"), F.col("target_section").alias("ts"))).alias("b"),
         F.count(F.lit(1)).alias("n_candidates"),
@@ -254,13 +256,7 @@ def cross_language_section_gaps(entity_sections: DataFrame, matches: DataFrame)
     matches) with ``lang_a, lang_b, section_a, section_b, freq``; both directions
     are used.  One row per (entity, source heading, target edition) gap.
     """
-    m = matches.select(
-        F.col("lang_a").alias("source_lang"), F.col("section_a").alias("source_section"),
-        F.col("lang_b").alias("target_lang"), F.col("section_b").alias("target_section"), "freq",
-    ).unionByName(matches.select(
-        F.col("lang_b").alias("source_lang"), F.col("section_b").alias("source_section"),
-        F.col("lang_a").alias("target_lang"), F.col("section_a").alias("target_section"), "freq",
-    ))
+    m = _both_directions(matches)
     present = materialise(entity_sections.select("entity_id", "lang", "section").distinct())
     src = present.select("entity_id", F.col("lang").alias("source_lang"), F.col("section").alias("source_section"))
     cand = src.join(m, ["source_lang", "source_section"])
