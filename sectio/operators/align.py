@@ -209,19 +209,27 @@ def best_heading_match(aligned: DataFrame) -> DataFrame:
 
 
 def mutual_heading_matches(aligned: DataFrame, best: DataFrame | None = None) -> DataFrame:
-    """Aligned pairs that are each other's best match in both directions."""
+    """Aligned pairs that are each other's best match in both directions.
+
+    Every best-match row is read once and emitted as the pair key seen from its
+    source (tag ``f``) and from its target (tag ``b``); a pair is mutual when
+    its key carries both tags.  One aggregate and one semi-join decide it.
+    """
     aligned = materialise(aligned)
-    best = materialise(best if best is not None else best_heading_match(aligned))
-    fwd = best.select(
-        F.col("source_lang").alias("lang_a"), F.col("target_lang").alias("lang_b"),
-        F.col("source_section").alias("section_a"), F.col("target_section").alias("section_b"),
-    )
-    bwd = best.select(
-        F.col("target_lang").alias("lang_a"), F.col("source_lang").alias("lang_b"),
-        F.col("target_section").alias("section_a"), F.col("source_section").alias("section_b"),
-    )
+    best = best if best is not None else best_heading_match(aligned)
+
+    def key(tag: str, a: str, b: str) -> Column:
+        return F.struct(
+            F.col(f"{a}_lang").alias("lang_a"), F.col(f"{b}_lang").alias("lang_b"),
+            F.col(f"{a}_section").alias("section_a"), F.col(f"{b}_section").alias("section_b"),
+            F.lit(tag).alias("tag"),
+        )
     keys = ["lang_a", "lang_b", "section_a", "section_b"]
-    return aligned.join(fwd, keys, "left_semi").join(bwd, keys, "left_semi").select(*ALIGN_COLUMNS)
+    tagged = best.select(F.explode(F.array(key("f", "source", "target"), key("b", "target", "source"))).alias("k"))
+    mutual = tagged.select("k.*").groupBy(*keys).agg(F.count_distinct("tag").alias("n_tags")).where(
+        F.col("n_tags") == 2
+    ).select(*keys)
+    return aligned.join(mutual, keys, "left_semi").select(*ALIGN_COLUMNS)
 
 
 def link_pair_overlap(links: DataFrame, totals: DataFrame, editions: Sequence[str] = EDITIONS) -> DataFrame:
