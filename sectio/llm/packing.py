@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from sectio.session import materialise
 CAPACITY = 2048
 END_ID = 0
 # Words whose ids a worker remembers before it starts afresh; a matter of speed only.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 RANK_SPLITS = 64
 
 
@@ -42,36 +43,51 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, text: str) -> bytes:
+        special = {token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.mark, self.mark_id = next(iter(special.items()), (None, None))
+        self.known: dict[bytes, bytes] = {}
+
+    def _encode(self, words: list[bytes]) -> list[bytes]:
+        """Ids of every word, from one call for all, with a special token between them."""
+        texts = [w.decode() for w in words]
+        if self.mark:
+            ids = np.array(self.tokenizer.encode(self.mark.join(texts), add_special_tokens=False).ids, "<u4")
+            ends = [*np.flatnonzero(ids == self.mark_id).tolist(), len(ids)]
+            if len(ends) == len(words):
+                data = ids.tobytes()
+                return [data[4 * a : 4 * b] for a, b in zip([0, *(e + 1 for e in ends[:-1])], ends)]
+        # Some word holds the special token itself.
+        codes = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(code.ids, "<u4").tobytes() for code in codes]
+
+    def ids(self, text: bytes) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        # Only these six characters separate: all of them are white space to the tokenizer too.
-        parts = text.translate(_TO_SPACE).split(" ")
-        known = self.known
-        new = [w for w in set(parts) if w not in known]
+        words, known = text.split(), self.known
+        new = list(set(words).difference(known))
         if new:
             if len(known) + len(new) > REMEMBERED_WORDS:
                 known.clear()
-                new = list(set(parts))
-            for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(code.ids, "<u4").tobytes()
-        return b"".join([known[w] for w in parts])
+                new = list(set(words))
+            known.update(zip(new, self._encode(new)))
+        return b"".join([known[w] for w in words])
 
 
-_TO_SPACE = {c: " " for c in range(0x09, 0x0E)}
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """The tokenizer of this worker, kept from one task to the next."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordTokens(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Cut the tokens of every document, closed by the end id, into pieces of at most ``capacity``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokens, end = WordTokens(tokenizer), np.array([END_ID], "<u4").tobytes()
+        tokens, end = word_tokens(tokenizer), np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = tokens.ids(text or "") + end
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
+                ids = tokens.ids(text or b"") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
