@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from sectio.llm import text as tx
 from sectio.llm.suffixes import Extender, WindowOrder
 
-BLOCK_SYMBOLS = 1_500_000
+BLOCK_SYMBOLS = 400_000
 # Windows of a run that stay together when one anchor alone would exceed a block.
 CELL_WINDOWS = 16
 
@@ -159,7 +159,7 @@ def repeated_windows(
     low = order.stream(index(order), starts, lengths)
     groups = np.flatnonzero(order.starts_window)
     per_symbol = lambda values, other: _spread(values, inside, lengths, len(text), other)[order.order]
-    group = np.searchsorted(groups, low, "right") - 1
+    group = (np.cumsum(order.starts_window) - 1)[low]
     if across:
         first = np.minimum.reduceat(per_symbol([p.doc_id for p in pieces], np.iinfo(np.int64).max), groups)
         own = _spread([p.doc_id for p in pieces], inside, lengths, len(text), np.iinfo(np.int64).min)

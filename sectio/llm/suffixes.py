@@ -1,10 +1,11 @@
 """Order of a text's positions by the window of symbols that starts there, and backward search in it.
 
-All positions are sorted by their next ``window`` symbols.  A backward search
-extends a match to the left by one symbol; once a match is a whole window long,
-its last symbol is dropped first, by widening the interval to all positions that
-agree in one symbol less.  Streaming a text through the search so gives, for each
-of its windows, the interval of all places that hold the same window.
+All positions are sorted by their next ``window`` symbols, so equal windows form
+an interval.  A backward search goes from a window's interval to that of the
+window one symbol further left: it drops the last symbol, by widening the interval
+to all positions that agree in one symbol less, and then adds the new first one.
+Streaming a text through the search gives, for each of its windows, the interval
+of all places that hold the same window.
 """
 
 from __future__ import annotations
@@ -57,9 +58,9 @@ class WindowOrder:
         shorter = np.roll(rank, depth - window + 1)
         starts = self.starts_window.copy()
         starts[1:] &= (np.diff(rank[self.order]) != 0) | (np.diff(shorter[self.order]) != 0)
-        # Intervals of positions that agree in one symbol less than a window.
+        # Where the intervals of positions begin that agree in one symbol less than a window.
         first = np.flatnonzero(starts)
-        self.short = np.append(first, len(symbols)).astype(np.int32)
+        self.short = first
         self.short_of = (np.cumsum(starts) - 1).astype(np.int32)
         self.before = np.bincount(symbols, minlength=kinds + 1).cumsum() - np.bincount(symbols, minlength=kinds + 1)
 
@@ -70,22 +71,21 @@ class WindowOrder:
     def stream(self, index: Extender, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each position of the given texts, all of them part of the sequence, where its window's interval begins.
 
-        Positions whose window passes the text's end get -1.
+        Positions whose window passes the text's end get -1.  The search starts
+        from each text's last window, whose place in the order is looked up.
         """
         found = np.full(len(self.symbols), -1, np.int64)
         order = np.argsort(-lengths, kind="stable")
-        ends, lengths = (starts + lengths)[order], lengths[order]
-        low, high = np.zeros(len(ends), np.int64), np.full(len(ends), len(self.symbols))
-        active = np.searchsorted(-lengths, -np.arange(1, lengths.max(initial=0) + 1), "right")
+        last, windows = (starts + lengths)[order] - self.window, lengths[order] - self.window + 1
+        place = np.empty(len(self.order), np.int32)
+        place[self.order] = np.arange(len(place), dtype=np.int32)
+        groups = np.flatnonzero(self.starts_window)
+        low = groups[np.searchsorted(groups, place[last], "right") - 1]
+        found[last] = low
+        active = np.searchsorted(-windows, -np.arange(2, windows.max(initial=0) + 1), "right")
         for back, m in enumerate(active, 1):
-            at = ends[:m] - back
-            low, high = low[:m], high[:m]
-            if back > self.window:
-                group = self.short_of[low]
-                low, high = self.short[group], self.short[group + 1]
+            at = last[:m] - back
             symbol = self.symbols[at]
-            base = self.before[symbol]
-            low, high = base + index.ranks(symbol, low), base + index.ranks(symbol, high)
-            if back >= self.window:
-                found[at] = low
+            low = self.before[symbol] + index.ranks(symbol, self.short[self.short_of[low[:m]]])
+            found[at] = low
         return found
