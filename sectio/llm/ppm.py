@@ -37,8 +37,9 @@ from sectio.session import materialise
 
 MOST_CONTEXT = 4
 LEAST_SHARE = 1 / 1_000_000
-# The commonest words are scored where the text is read, the others by a join.
-COMMON_WORDS = 200_000
+# Words that make up at least a millionth of all tokens, a million of them at most, are scored where the text is
+# read, the others by a join.
+COMMON_SHARE = 1 / 1_000_000
 COMMON_WORD_BYTES = 64
 END = b""
 KINDS = 256
@@ -221,7 +222,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     table, total, of_kind = scored_tokens(materialise(token_counts(split.select("text", "held_out"))))
     tokens = materialise(table)
     short = tokens.where(F.octet_length("token") <= COMMON_WORD_BYTES)
-    common = short.orderBy(F.desc("uses"), "kind", "token").limit(COMMON_WORDS).toPandas()
+    common = short.where((F.col("uses") > 0) & (F.col("uses") >= COMMON_SHARE * total)).toPandas()
     places: list[dict[bytes, int]] = [{} for _ in range(KINDS)]
     for i, (kind, word) in enumerate(zip(common["kind"], common["token"])):
         places[kind][word.encode()] = i
