@@ -111,7 +111,8 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     )
     bucket = Window.partitionBy("key").orderBy("fingerprint", "id")
     keyed = prints.select("id", "fingerprint", F.explode(bands).alias("key"))
-    near = keyed.select("id", F.explode(F.array(F.first("id").over(bucket), F.lag("id").over(bucket))).alias("other"))
+    others = F.array(F.first("id").over(bucket), F.lag("id").over(bucket)).alias("others")
+    near = keyed.select("id", others).select("id", F.explode("others").alias("other"))
     pairs = near.where("other <> id").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
     shingled = with_shingles(single.select("id", "text"))
     left = shingled.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
