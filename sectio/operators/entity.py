@@ -121,8 +121,8 @@ def largest_entity_baskets(baskets: DataFrame, k: int = 100) -> DataFrame:
                       "n_distinct_items", "n_editions")
 
 
-def approx_heading_reach(sections_long: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct entities per (lang, section)."""
+def approx_heading_reach(sections_long: DataFrame) -> DataFrame:
+    """Estimate of distinct entities per (lang, section), by sketches that stay small for rare headings."""
     return sections_long.groupBy("lang", "section").agg(
-        F.approx_count_distinct("entity_id", rsd).cast("double").alias("approx_entities")
+        F.hll_sketch_estimate(F.hll_sketch_agg("entity_id", 12)).cast("double").alias("approx_entities")
     )

@@ -17,52 +17,25 @@ from pyspark.sql import functions as F
 
 from sectio.functions.text import edition_rank, token_lang, token_section
 from sectio.operators.common import broadcast_within, salted_self_pairs
+from sectio.session import materialise
 from sectio.settings import EDITIONS
 
 ITEMSET_COLUMNS = ["items", "size", "freq"]
 RULE_COLUMNS = ["antecedent", "consequent", "confidence"]
 
 
-# Largest result the miner agrees to produce when the support is so low that a
-# count of one basket suffices; see ``check_output_size``.
-MAX_PROVABLE_ITEMSETS = 100_000_000
-
-
-class SupportTooLowError(ValueError):
-    """The requested support provably yields more itemsets than can be produced."""
-
-
-def check_output_size(data: DataFrame, min_support: float, limit: int = MAX_PROVABLE_ITEMSETS) -> None:
-    """Refuse a mining run whose exact result is provably larger than ``limit`` rows.
-
-    When ``ceil(min_support * N)`` is 1, every non-empty subset of every basket
-    is frequent, so a basket of ``k`` distinct items alone gives ``2**k - 1``
-    itemsets.  Nothing is dropped to make such a run fit; the caller must pass a
-    support suited to the corpus size instead.  For higher counts no cheap
-    lower bound exists and the run goes ahead.
-    """
-    stats = data.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("items")).alias("k")).first()
-    n, k = int(stats["n"]), int(stats["k"] or 0)
-    min_count = math.ceil(float(min_support) * n)
-    if min_count <= 1 and k > 0 and 2 ** k - 1 > limit:
-        raise SupportTooLowError(
-            f"min_support={min_support} over {n} baskets needs a count of {min_count}, so every subset of the "
-            f"largest basket ({k} distinct items, 2**{k} - 1 itemsets) is frequent; pass a larger support"
-        )
-
 
 def frequent_itemsets(
-    baskets: DataFrame, min_support: float, num_partitions: int | None = None, items: str = "items",
-    check_size: bool = True,
+    baskets: DataFrame, min_support: float, num_partitions: int | None = None, items: str = "items"
 ) -> DataFrame:
     """Every frequent itemset of ``baskets`` (each taken as a set): ``items`` (sorted), ``size``, ``freq``.
 
-    Null baskets are not counted; empty baskets count in ``N``.  Runs whose
-    exact result is provably too large raise ``SupportTooLowError`` first.
+    Null baskets are not counted; empty baskets count in ``N``.  The miner reads
+    the baskets several times, so they are stored first.  A support that asks for
+    a count of 1 makes every subset of every basket frequent: a basket of k items
+    alone gives 2**k - 1 rows, so such a run is only feasible over small baskets.
     """
-    data = baskets.where(F.col(items).isNotNull()).select(F.array_distinct(F.col(items)).alias("items"))
-    if check_size:
-        check_output_size(data, min_support)
+    data = materialise(baskets.where(F.col(items).isNotNull()).select(F.array_distinct(F.col(items)).alias("items")))
     fp = FPGrowth(itemsCol="items", minSupport=float(min_support), minConfidence=1.0)
     if num_partitions:
         fp = fp.setNumPartitions(int(num_partitions))
@@ -178,21 +151,16 @@ def recommend_sections(baskets: DataFrame, rules: DataFrame, key: str = "page_id
     """Suggested headings per basket: consequents of rules whose antecedent the basket contains,
     minus what the basket already has.
 
-    The distinct antecedents are matched item by item with a join on the item;
-    an antecedent applies to a basket when all of its items matched.  Applied
-    antecedents are then joined to their rules.  The antecedent array itself is
-    the key, so no basket is ever compared with every rule and no generated id
-    has to agree between two evaluations.
+    Each distinct antecedent is looked up once, under the one of its items that
+    the fewest baskets have, and then compared with the whole basket.  Applied
+    antecedents are joined to their rules by the antecedent array itself.
     """
-    antecedents = rules.select("antecedent").distinct()
-    ante_items = antecedents.select("antecedent", F.explode("antecedent").alias("item"))
-    have = baskets.select(key, F.explode(F.array_distinct("items")).alias("item"))
-    applied = (
-        have.join(ante_items, "item")
-        .groupBy(key, "antecedent")
-        .agg(F.count(F.lit(1)).alias("hits"))
-        .where(F.col("hits") == F.size("antecedent"))
-    )
+    have = baskets.select(key, F.array_distinct("items").alias("own")).withColumn("item", F.explode("own"))
+    counts = have.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    antecedents = rules.select("antecedent").distinct().withColumn("item", F.explode("antecedent"))
+    rarest = antecedents.join(counts, "item").groupBy("antecedent").agg(F.min_by("item", F.struct("n", "item")).alias("item"))
+    applied = have.join(rarest, "item").where(F.size(F.array_except("antecedent", "own")) == 0).select(key, "antecedent")
+    have = have.select(key, "item")
     fired = applied.join(rules.select("antecedent", F.col("consequent")[0].alias("item")), "antecedent").select(
         key, "item"
     ).distinct()

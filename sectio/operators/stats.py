@@ -68,7 +68,7 @@ def prune_rare(baskets: DataFrame, threshold: int = RARE_TOKEN_THRESHOLD, key: s
 
 
 def prune_to_fixpoint(
-    baskets: DataFrame, threshold: int = RARE_TOKEN_THRESHOLD, key: str = "line_no", max_rounds: int = 1000
+    baskets: DataFrame, threshold: int = RARE_TOKEN_THRESHOLD, key: str = "line_no"
 ) -> DataFrame:
     """Repeat rare-token pruning and the two-edition rule until nothing changes.
 
@@ -82,7 +82,7 @@ def prune_to_fixpoint(
     baskets_now = baskets.select(key).distinct().count()
     occ_now = occ.count()
     rounds = 0
-    while rounds < max_rounds:
+    while True:
         rounds += 1
         kept = occ.groupBy("item").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > threshold).select("item")
         survivors = occ.join(kept, "item", "left_semi")

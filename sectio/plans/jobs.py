@@ -29,11 +29,11 @@ from sectio.sources import saved as sv
 from sectio.sources import writers as wr
 from sectio.sources.tables import base_stop_list, read_table, stop_headings
 
-# Supports used when a job runs on a small corpus.  The full-corpus presets
-# (0.0002 multilingual, 0.00001 single-language) need a count of 1 below
-# 5,000 and 100,000 baskets, which makes every subset of every basket
-# frequent; these keep the itemset count proportional to the data.
-SMALL_MULTILINGUAL_SUPPORT = 0.02
+# Supports used when a job runs on a small corpus, down to a few dozen baskets.
+# Runs over full corpora pass the presets in ``settings`` (0.0002 multilingual,
+# 0.00001 single-language), which need a count of 1 below 5,000 and 100,000
+# baskets and so make every subset of every basket frequent there.
+SMALL_MULTILINGUAL_SUPPORT = 0.1
 SMALL_SINGLE_LANGUAGE_SUPPORT = 0.01
 SMALL_MIN_CONFIDENCE = 0.1
 TOKEN_PAIR_SUPPORT = 0.002

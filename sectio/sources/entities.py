@@ -3,8 +3,8 @@
 Lines are decoded with Spark's JSON expression and a narrow declared schema,
 so the large label, description and claim members are skipped by the parser
 instead of being materialised.  The id is read as a VARIANT to check that it
-is a JSON string, and the line must close its object, so trailing garbage,
-brackets, blank and truncated lines yield no entity.
+is a JSON string, and the line must hold one object and nothing else, so trailing
+text, brackets, blank and truncated lines yield no entity.
 """
 
 from __future__ import annotations
@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 
 from sectio.settings import EDITIONS
 
-_ENTITY_SCHEMA = "id variant, sitelinks map<string, struct<title: variant>>"
+# Read as the only element of an array: text after the object then breaks the array or adds to it.
+_ENTITY_SCHEMA = "array<struct<id: variant, sitelinks: variant>>"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
-# Characters JSON treats as insignificant white space around a value.
-_JSON_SPACE = "[ \\t\\n\\r]"
-
 
 def _without_trailing_comma(line: F.Column) -> F.Column:
     return F.when(F.endswith(line, F.lit(",")), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
@@ -37,9 +35,10 @@ def decode_entity_lines(lines: DataFrame, editions: Sequence[str] = EDITIONS) ->
     that yield no entity: blank, bracket, no_id or invalid_json.
     """
     body = _without_trailing_comma(F.col("line"))
-    dec = lines.withColumn("body", body).withColumn("j", F.from_json("body", _ENTITY_SCHEMA, _JSON_OPTIONS))
-    stripped = F.regexp_replace("body", f"^{_JSON_SPACE}+|{_JSON_SPACE}+\\z", "")
-    is_object = F.col("j").isNotNull() & F.startswith(stripped, F.lit("{")) & F.endswith(stripped, F.lit("}"))
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), _ENTITY_SCHEMA, _JSON_OPTIONS)
+    dec = lines.withColumn("body", body).withColumn("_parsed", parsed)
+    dec = dec.withColumn("j", F.when(F.size("_parsed") == 1, F.col("_parsed")[0]))
+    is_object = F.col("j").isNotNull()
     id_is_string = F.expr("schema_of_variant(j.id)") == F.lit("STRING")
     entity_id = F.when(is_object & id_is_string, F.expr("variant_get(j.id, '$', 'string')"))
     blank = F.regexp_replace("line", r"(?U)\s", "") == ""
@@ -51,7 +50,7 @@ def decode_entity_lines(lines: DataFrame, editions: Sequence[str] = EDITIONS) ->
         .when(is_object, "no_id")
         .otherwise("invalid_json")
     )
-    links = F.col("j.sitelinks")
+    links = F.try_variant_get(F.col("j.sitelinks"), "$", "map<string,variant>")
     listed = F.array(*[F.lit(e) for e in editions])
     n_listed = F.coalesce(F.size(F.array_intersect(F.map_keys(links), listed)), F.lit(0))
     cols = [F.col(c) for c in lines.columns] + [
@@ -60,7 +59,7 @@ def decode_entity_lines(lines: DataFrame, editions: Sequence[str] = EDITIONS) ->
         F.when(entity_id.isNotNull(), n_listed).alias("n_listed"),
     ]
     for e in editions:
-        title = F.try_element_at(links, F.lit(e)).getField("title")
+        title = F.try_variant_get(F.try_element_at(links, F.lit(e)), "$.title", "variant")
         is_text = F.schema_of_variant(title) == F.lit("STRING")
         cols.append(F.when(is_text, F.variant_get(title, "$", "string")).alias(e))
     cols.append(reason.alias("reason"))

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 ARTICLE_COLUMNS = ["lang", "page_id", "title", "revision_id", "timestamp", "text"]
 
-# Declared schema of one <page> element; the text element carries attributes,
-# so its content lands in _VALUE.
+# Declared schema of the <page> elements of a record; as a plain string, the
+# text element keeps its spaces and what stands around comments.
 PAGE_XML_SCHEMA = (
-    "title string, ns long, id long, redirect struct<_title: string>, "
-    "revision struct<id: long, timestamp: timestamp, "
-    "text: struct<_VALUE: string, `_xml:space`: string, _bytes: long>>"
+    "page array<struct<title: string, ns: long, id: long, redirect: struct<_title: string>, "
+    "revision: struct<id: long, timestamp: timestamp, text: string>>>"
 )
 
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
@@ -75,7 +74,9 @@ def decode_page_records(records: DataFrame) -> DataFrame:
     around the element are ignored.
     """
     element = _page_element(F.col("xml"))
-    parsed = records.withColumn("page", F.from_xml(element, PAGE_XML_SCHEMA, _XML_OPTIONS))
+    wrapped = F.concat(F.lit("<r>"), element, F.lit("</r>"))
+    parsed = records.withColumn("_pages", F.from_xml(wrapped, PAGE_XML_SCHEMA, _XML_OPTIONS)["page"])
+    parsed = parsed.withColumn("page", F.when(F.size("_pages") == 1, F.col("_pages")[0]))
     valid = (
         element.isNotNull()
         & F.col("page").isNotNull()
@@ -103,7 +104,7 @@ def sort_page_records(records: DataFrame) -> DataFrame:
     """
     dec = decode_page_records(records)
     valid = F.col("valid")
-    text = F.col("page.revision.text._VALUE")
+    text = F.col("page.revision.text")
     is_article = valid & (F.col("page.ns") == 0) & F.col("page.redirect").isNull()
     return dec.where(is_article | ~valid).select(
         F.when(valid, F.lit("article")).otherwise(F.lit("invalid")).alias("kind"),

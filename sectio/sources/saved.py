@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sectio.functions.text import split_basket_line
 
-_ITEMSET_SCHEMA = "items variant, freq variant"
+# Read as the only element of an array: text after the object then breaks the array or adds to it.
+_ITEMSET_SCHEMA = "array<struct<items: variant, freq: variant>>"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -23,15 +24,12 @@ def read_basket_lines(lines: DataFrame) -> DataFrame:
 
 
 def _decode_itemset_lines(lines: DataFrame) -> DataFrame:
-    j = F.from_json("line", _ITEMSET_SCHEMA, _JSON_OPTIONS)
-    stripped = F.regexp_replace("line", r"^[ \t\n\r]+|[ \t\n\r]+\z", "")
-    dec = lines.withColumn("j", j)
+    parsed = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), _ITEMSET_SCHEMA, _JSON_OPTIONS)
+    dec = lines.withColumn("_parsed", parsed).withColumn("j", F.when(F.size("_parsed") == 1, F.col("_parsed")[0]))
     elements = F.try_variant_get(F.col("j.items"), "$", "array<variant>")
     all_strings = F.forall(elements, lambda x: F.schema_of_variant(x) == F.lit("STRING"))
     valid = (
         F.col("j").isNotNull()
-        & F.startswith(stripped, F.lit("{"))
-        & F.endswith(stripped, F.lit("}"))
         & elements.isNotNull()
         & all_strings
         & F.schema_of_variant(F.col("j.freq")).isin(*_INTEGER_TYPES)

@@ -22,7 +22,7 @@ from sectio.operators.mining import frequent_itemsets
 from sectio.settings import ALIGNMENT_SUPPORT, EDITIONS
 from sectio.sources.entities import decode_entity_lines
 from sectio.sources.pages import ARTICLE_COLUMNS, import_articles
-from sectio.streaming.snapshots import latest_version, read_latest, upsert, write_version
+from sectio.streaming.snapshots import latest_version, read_latest, upsert, write_version, written
 
 ENTITY_LINES_SCHEMA = "line_no bigint, line string"
 BASKET_LINES_SCHEMA = "line_no bigint, line string"
@@ -97,10 +97,14 @@ def stream_heading_counts(
 
 def stream_multilingual_itemsets(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, min_support: float,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Re-mine frequent itemsets over all basket lines received so far, after each micro-batch.
 
+    By default all files present form one batch, as every batch mines the whole
+    history.  The first one should hold more than ``1 / min_support`` lines: below
+    that, every subset of every basket is frequent.
+
     Each batch's baskets are stored under its batch id (rewritten if the batch
     is replayed), then FP-growth runs over every stored basket and the itemsets
     are written as the batch's version.
@@ -197,15 +201,12 @@ def merge_article_batch(spark: SparkSession, root: str, pages_batch: DataFrame,
     pick is a grouped ``max_by`` over stored and incoming rows, so merging a
     batch twice leaves the table unchanged.
     """
-    incoming = import_articles(pages_batch)
-    try:
+    both = import_articles(pages_batch).select(*ARTICLE_COLUMNS)
+    if written(spark, f"{root}/version=*"):
         versions = spark.read.parquet(root)
         below = versions.where(F.col("version") < int(version))
         prev = below.select(F.max("version")).scalar()
-        current = below.where(F.col("version") == prev).select(*ARTICLE_COLUMNS)
-        both = current.unionByName(incoming.select(*ARTICLE_COLUMNS))
-    except Exception:
-        both = incoming.select(*ARTICLE_COLUMNS)
+        both = below.where(F.col("version") == prev).select(*ARTICLE_COLUMNS).unionByName(both)
     merged = both.groupBy("lang", "page_id").agg(
         F.max_by(F.struct("title", "revision_id", "timestamp", "text"), F.struct("timestamp", "revision_id")).alias("r")
     ).select("lang", "page_id", "r.title", "r.revision_id", "r.timestamp", "r.text")
@@ -220,10 +221,9 @@ def upsert_articles(spark: SparkSession, root: str, batches) -> DataFrame:
     """
     log = f"{root}/_merged"
     table = f"{root}/table"
-    try:
+    done = set()
+    if written(spark, f"{log}/part-*"):
         done = {r.name for r in spark.read.parquet(log).select("name").distinct().collect()}
-    except Exception:
-        done = set()
     for name, batch in batches:
         if name in done:
             continue

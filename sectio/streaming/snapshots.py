@@ -12,28 +12,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest version of the table at ``root`` (without the version column), or None if none exists."""
-    try:
-        versions = spark.read.parquet(root)
-    except AnalysisException:
+    if not written(spark, f"{root}/version=*"):
         return None
+    versions = spark.read.parquet(root)
     latest = versions.select(F.max("version")).scalar()
     return versions.where(F.col("version") == latest).drop("version")
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
     """Number of the newest version, or None."""
-    try:
-        row = spark.read.parquet(root).select(F.max("version").alias("v")).first()
-    except AnalysisException:
+    if not written(spark, f"{root}/version=*"):
         return None
+    row = spark.read.parquet(root).select(F.max("version").alias("v")).first()
     return None if row is None or row.v is None else int(row.v)
 
 
+def written(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches ``pattern``.
+
+    A table counts as new only if nothing was written yet.  Any other trouble in
+    reading it is an error, so a storage failure never passes for an empty table.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0
+
+
 def write_version(df: DataFrame, root: str, version: int, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as version ``version`` of the table, replacing that version if it exists."""
     (
@@ -60,13 +68,11 @@ def upsert(
     version recomputes the same result.
     """
     base = None
-    try:
+    if written(spark, f"{root}/version=*"):
         versions = spark.read.parquet(root)
         below = versions.where(F.col("version") < int(version))
         prev = below.select(F.max("version")).scalar()
         base = below.where(F.col("version") == prev).drop("version")
-    except AnalysisException:
-        base = None
     kept = changes if keep is None else changes.where(keep)
     cols = changes.columns
     if base is None:

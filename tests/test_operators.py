@@ -23,6 +23,7 @@ from sectio.sources import entities as ent
 from sectio.sources import pages as pg
 from sectio.sources import saved as sv
 from sectio.sources import writers as wr
+from sectio.streaming import snapshots
 
 HEADING_CASES = [
     ("==A==\n\n==B==", ["A", "B"], ["A", "B"]),
@@ -380,17 +381,52 @@ def test_link_saved_sections_equals_link_articles(spark, sf001):
     assert rows and rows == sorted(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in want.collect())
 
 
-def test_support_too_low_is_refused_not_truncated(spark):
-    # Made-up baskets: one with 40 distinct items makes a count of 1 produce 2**40 - 1 itemsets.
-    big = [f"enwiki:H{i}" for i in range(40)]
-    df = spark.createDataFrame([(1, big), (2, ["enwiki:H0", "dewiki:X"])], "line_no long, items array<string>")
-    with pytest.raises(mn.SupportTooLowError):
-        mn.frequent_itemsets(df, 0.1)
+def test_a_count_of_one_makes_every_subset_frequent(spark):
     small = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "b", "c"]), (3, [])], "line_no long, items array<string>")
     got = {tuple(r.items): r.freq for r in mn.frequent_itemsets(small, 0.1).collect()}
     assert got == {("a",): 2, ("b",): 2, ("c",): 1, ("a", "b"): 2, ("a", "c"): 1, ("b", "c"): 1, ("a", "b", "c"): 1}
 
 
+def test_entity_lines_hold_one_object_and_nothing_else(spark):
+    # Made-up dump lines, broken on purpose.
+    lines = {
+        '{"id":"Q1","sitelinks":{"enwiki":"X","dewiki":{"title":"B"},"frwiki":{"title":"C"}}}': ("Q1", 3, None, "B", None),
+        '{"id":"Q2"} {"x":1}': (None, None, None, None, "invalid_json"),
+        '{"id":"Q3"}}': (None, None, None, None, "invalid_json"),
+        '{"id":"Q1" "x":1}': (None, None, None, None, "invalid_json"),
+        '{"x":1},': (None, None, None, None, "no_id"),
+        '{"id":"Q5","sitelinks":[]},': ("Q5", 0, None, None, None),
+    }
+    df = spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")
+    got = ent.decoded_entity_rows(df).select("line_no", "entity_id", "n_listed", "enwiki", "dewiki", "reason").collect()
+    assert [tuple(r)[1:] for r in sorted(got)] == list(lines.values())
+
+
+def test_page_records_hold_one_page_and_keep_its_text(spark):
+    def page(text):
+        revision = f"<revision><id>5</id><timestamp>2020-01-01T00:00:00Z</timestamp>{text}</revision>"
+        return f"<page><title>T</title><ns>0</ns><id>1</id>{revision}</page>"
+
+    # Made-up page records, some broken on purpose.
+    records = [page('<text xml:space="preserve">  </text>'), page("<text>a<!-- c -->b</text>"), page("<text />"),
+               page("<text>x</text>") + " junk " + page("<text>y</text>"), page("<text>x</text>")[:-20]]
+    df = spark.createDataFrame([(i, "enwiki", r) for i, r in enumerate(records)], "record_id long, wiki string, xml string")
+    got = {r.record_id: (r.kind, r.text) for r in pg.sort_page_records(df).collect()}
+    assert got == {0: ("article", "  "), 1: ("article", "ab"), 2: ("article", None), 3: ("invalid", None), 4: ("invalid", None)}
+
+
+def test_a_failed_read_leaves_the_stored_table_alone(spark, tmp_path):
+    root = str(tmp_path / "table")
+    changes = spark.createDataFrame([(1, "a")], "k long, v string")
+    snapshots.upsert(spark, root, changes, ["k"], 1)
+    assert [tuple(r) for r in snapshots.read_latest(spark, root).collect()] == [(1, "a")]
+    for part in (tmp_path / "table" / "version=1").glob("part-*"):
+        part.write_bytes(b"not a table")
+    with pytest.raises(Exception):
+        snapshots.upsert(spark, root, changes, ["k"], 2)
+    assert not (tmp_path / "table" / "version=2").exists()
+
+
 def test_command_line_runs_a_job(spark, sf0001, tmp_path):
     from sectio import cli
     assert "align_sections" in cli.job_names() and "heading_statistics" in cli.job_names()
