@@ -98,7 +98,7 @@ def _grams(data: np.ndarray, size: int) -> np.ndarray:
     """The last ``size`` bytes up to each position as one number; too few at the very start count as zeros."""
     value = np.zeros(len(data), np.int64)
     for back in range(size):
-        value[back:] |= data[: len(data) - back].astype(np.int64) << (8 * back)
+        value[back:] |= data[: max(0, len(data) - back)].astype(np.int64) << (8 * back)
     return value
 
 
