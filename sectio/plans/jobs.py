@@ -22,7 +22,7 @@ from sectio.operators import sections as sc
 from sectio.operators import stats as st
 from sectio.operators import titles as tt
 from sectio.session import checkpoint_root, materialise, run_folder
-from sectio.settings import ALIGNMENT_SUPPORT, EDITIONS, RARE_TOKEN_THRESHOLD
+from sectio.settings import ALIGNMENT_SUPPORT, EDITIONS, MULTILINGUAL_PRESET, RARE_TOKEN_THRESHOLD
 from sectio.sources import entities as ent
 from sectio.sources import pages as pg
 from sectio.sources import saved as sv
@@ -33,7 +33,8 @@ from sectio.sources.tables import base_stop_list, read_table, stop_headings
 # Runs over full corpora pass the presets in ``settings`` (0.0002 multilingual,
 # 0.00001 single-language), which need a count of 1 below 5,000 and 100,000
 # baskets and so make every subset of every basket frequent there.
-SMALL_MULTILINGUAL_SUPPORT = 0.1
+SMALL_MULTILINGUAL_SUPPORT = 0.04
+SMALL_ENTITY_SUPPORT = 0.1
 SMALL_SINGLE_LANGUAGE_SUPPORT = 0.01
 SMALL_MIN_CONFIDENCE = 0.1
 TOKEN_PAIR_SUPPORT = 0.002
@@ -395,6 +396,23 @@ def multilingual_rules(spark: SparkSession, data_dir: str, min_support: float =
     return stored
 
 
+def rules_from_saved_itemsets(spark: SparkSession, data_dir: str,
+                              min_confidence: float = MULTILINGUAL_PRESET[1]) -> DataFrame:
+    """Association rules from the saved itemsets of an earlier run, without mining again; written as JSON lines.
+
+    The order and repeats of a line's items don't matter; of lines with the same
+    itemset the greatest frequency counts.
+    """
+    saved = sv.read_itemset_lines(read_table(spark, data_dir, "itemset_dump", ["line_no", "line"]))
+    sets = saved.select(F.array_sort(F.array_distinct("items")).alias("items"), "freq")
+    itemsets = sets.where("size(items) > 0 and freq >= 1").groupBy("items").agg(F.max("freq").alias("freq"))
+    rules = mn.association_rules(itemsets.withColumn("size", F.size("items")), min_confidence)
+    folder = run_folder(spark, "rules_from_saved_itemsets")
+    stored = spark.read.parquet(wr.write_parquet(rules.select(*mn.RULE_COLUMNS), f"{folder}/table"))
+    wr.write_rules(stored, f"{folder}/json")
+    return stored
+
+
 def rules_with_lift(spark: SparkSession, data_dir: str, min_support: float = SMALL_MULTILINGUAL_SUPPORT,
                     min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
     """Multilingual rules with support and lift."""
@@ -428,7 +446,7 @@ def export_rules_json(spark: SparkSession, data_dir: str, min_support: float = S
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-def recommend_entity_sections(spark: SparkSession, data_dir: str, min_support: float = SMALL_MULTILINGUAL_SUPPORT,
+def recommend_entity_sections(spark: SparkSession, data_dir: str, min_support: float = SMALL_ENTITY_SUPPORT,
                               min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
     """Headings to add to each entity's articles, from rules mined on the multilingual entity baskets."""
     baskets = materialise(entity_baskets_table(spark, data_dir))
@@ -516,7 +534,7 @@ def dumps_to_alignment(spark: SparkSession, data_dir: str, min_support: float =
     return lines
 
 
-def dumps_to_multilingual_rules(spark: SparkSession, data_dir: str, min_support: float = SMALL_MULTILINGUAL_SUPPORT,
+def dumps_to_multilingual_rules(spark: SparkSession, data_dir: str, min_support: float = SMALL_ENTITY_SUPPORT,
                                 min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
     """The whole multilingual rule job: dumps to baskets, itemsets and rules.
 
