@@ -34,7 +34,7 @@ from sectio.sources.tables import base_stop_list, read_table, stop_headings
 # 0.00001 single-language), which need a count of 1 below 5,000 and 100,000
 # baskets and so make every subset of every basket frequent there.
 SMALL_MULTILINGUAL_SUPPORT = 0.04
-SMALL_ENTITY_SUPPORT = 0.1
+SMALL_ENTITY_SUPPORT = 0.07
 SMALL_SINGLE_LANGUAGE_SUPPORT = 0.01
 SMALL_MIN_CONFIDENCE = 0.1
 TOKEN_PAIR_SUPPORT = 0.002
