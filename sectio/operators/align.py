@@ -24,11 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectio.functions.text import edition_rank, token, token_lang, token_section
-from sectio.operators.common import broadcast_within, global_rank, salted_self_pairs
+from sectio.operators.common import bounded_broadcast, broadcast_within, global_rank, salted_self_pairs
+from sectio.operators.components import component_labels
 from sectio.session import materialise
 from sectio.settings import ALIGNMENT_SUPPORT, EDITIONS, edition_pairs
 
-ALIGN_COLUMNS = ["lang_a", "lang_b", "section_a", "section_b", "freq", "n_baskets"]
+PAIR_COLUMNS = ["lang_a", "lang_b", "section_a", "section_b"]
+ALIGN_COLUMNS = [*PAIR_COLUMNS, "freq", "n_baskets"]
 
 
 def _pairs_literal(editions: Sequence[str]) -> Column:
@@ -132,11 +134,16 @@ def align(
     out = counts.join(F.broadcast(totals), ["lang_a", "lang_b", "rank_a", "rank_b"]).where(
         F.col("freq") >= F.col("min_count")
     )
-    if ordered:
-        out = out.orderBy("rank_a", "rank_b", F.desc("freq"), "section_a", "section_b")
-    return out.select(
-        "lang_a", "lang_b", "section_a", "section_b",
-        F.col("freq").cast("bigint").alias("freq"), F.col("n_baskets").cast("bigint").alias("n_baskets"),
+    out = out.select(
+        *PAIR_COLUMNS, F.col("freq").cast("bigint").alias("freq"), F.col("n_baskets").cast("bigint").alias("n_baskets")
+    )
+    return in_ranking_order(out, editions) if ordered else out
+
+
+def in_ranking_order(aligned: DataFrame, editions: Sequence[str] = EDITIONS) -> DataFrame:
+    """Aligned pairs by edition pair, then by frequency and headings."""
+    return aligned.orderBy(
+        edition_rank("lang_a", editions), edition_rank("lang_b", editions), F.desc("freq"), "section_a", "section_b"
     )
 
 
@@ -232,6 +239,55 @@ def mutual_heading_matches(aligned: DataFrame, best: DataFrame | None = None) ->
     return aligned.join(mutual, keys, "left_semi").select(*ALIGN_COLUMNS)
 
 
+def heading_concepts(matches: DataFrame) -> DataFrame:
+    """Groups of headings that matches connect, directly or through other headings.
+
+    One row per matched heading: ``lang, section``, ``concept`` (the smallest
+    ``lang:SECTION`` of its group), ``n_sections`` and ``n_editions`` of the group.
+    """
+    labels = component_labels(
+        matches.select(token("lang_a", "section_a").alias("a"), token("lang_b", "section_b").alias("b"))
+    ).select(token_lang("node").alias("lang"), token_section("node").alias("section"), F.col("component").alias("concept"))
+    sizes = labels.groupBy("concept").agg(
+        F.count(F.lit(1)).alias("n_sections"), F.count_distinct("lang").cast("int").alias("n_editions")
+    )
+    return labels.join(sizes, "concept").select("lang", "section", "concept", "n_sections", "n_editions")
+
+
+def pair_frequencies(rows: DataFrame, pairs: DataFrame, key: str = "entity_id",
+                     editions: Sequence[str] = EDITIONS) -> DataFrame:
+    """How many keys have both headings, for those of the heading ``pairs`` that any key has."""
+    side = [F.struct(F.col(f"lang_{s}").alias("lang"), F.col(f"section_{s}").alias("section")) for s in "ab"]
+    headings = pairs.select(F.explode(F.array(*side)).alias("h")).select("h.*").distinct()
+    listed = materialise(ranked_rows(rows, key, editions).join(headings, ["lang", "section"], "left_semi"))
+    found = salted_self_pairs(listed, key, ["lang", "section"], "rank").join(pairs, PAIR_COLUMNS, "left_semi")
+    return found.groupBy(*PAIR_COLUMNS).agg(F.count(F.lit(1)).alias("freq"))
+
+
+def alignment_changes(before: DataFrame, after: DataFrame, min_support: float = ALIGNMENT_SUPPORT,
+                      editions: Sequence[str] = EDITIONS) -> DataFrame:
+    """Heading pairs aligned in one or both of two entity section tables, with their counts in each.
+
+    ``status`` is 'kept', 'lost' or 'new'.  Below the threshold the pairs are
+    counted too, but only those that the other table aligns.
+    """
+    tables = {"before": before, "after": after}
+    aligned = {name: materialise(align(rows, min_support, editions, ordered=False)) for name, rows in tables.items()}
+    flags = [rows.select(*PAIR_COLUMNS, F.lit(name).alias("at")) for name, rows in aligned.items()]
+    status = F.when(F.count(F.lit(1)) == 2, "kept").when(F.min("at") == "before", "lost").otherwise("new")
+    out = flags[0].union(flags[1]).groupBy(*PAIR_COLUMNS).agg(status.alias("status"))
+    for name, other in (("before", "after"), ("after", "before")):
+        own = aligned[name].select(*PAIR_COLUMNS, "freq")
+        below = pair_frequencies(tables[name], aligned[other].join(own, PAIR_COLUMNS, "left_anti"), editions=editions)
+        totals = language_pair_totals(tables[name], editions).withColumnRenamed("n_baskets", f"n_baskets_{name}")
+        out = out.join(own.union(below).withColumnRenamed("freq", f"freq_{name}"), PAIR_COLUMNS, "left")
+        out = out.join(F.broadcast(totals), ["lang_a", "lang_b"])
+    return out.select(
+        *PAIR_COLUMNS, "status", *[F.coalesce(f"freq_{n}", F.lit(0).cast("bigint")).alias(f"freq_{n}") for n in tables],
+        *[f"n_baskets_{n}" for n in tables],
+    )
+
+
 def link_pair_overlap(links: DataFrame, totals: DataFrame, editions: Sequence[str] = EDITIONS) -> DataFrame:
     """Per edition pair: entities linked in both editions and entities with headings in both."""
     mask = sum(
@@ -264,7 +320,8 @@ def cross_language_section_gaps(entity_sections: DataFrame, matches: DataFrame)
     matches) with ``lang_a, lang_b, section_a, section_b, freq``; both directions
     are used.  One row per (entity, source heading, target edition) gap.
     """
-    m = _both_directions(matches)
+    # Six matches a heading at most, so the table is small unless the vocabulary is huge.
+    m = bounded_broadcast(materialise(_both_directions(matches)))
     present = materialise(entity_sections.select("entity_id", "lang", "section").distinct())
     src = present.select("entity_id", F.col("lang").alias("source_lang"), F.col("section").alias("source_section"))
     cand = src.join(m, ["source_lang", "source_section"])

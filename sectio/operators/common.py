@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from sectio.session import materialise
 
-# Rows per task that one key may contribute to a self-join before it is split.
-# A key with more rows than this is a hot key; there can be at most
-# (total rows / SALT_TARGET) of them, which bounds the broadcast hot-key table.
-SALT_TARGET = 50_000
+# Rows that one key may bring to each side of a self-join task; a key with more is
+# split into blocks, so no task emits more than the square of this for one key.
+SALT_TARGET = 2_000
 
 # Small-table broadcast limit, checked with a count before broadcasting.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -46,31 +45,24 @@ def salted_self_pairs(
 
     Returns ``key`` and every payload and order column with suffixes ``_a`` and ``_b``.
     Pairs inside one key are quadratic, so a key holding a large share of the
-    rows would make one task do all of its work.  Keys with more than
-    ``salt_target`` rows are split: side a is scattered over ``ceil(n / salt_target)``
-    salts by a hash of its payload and side b is replicated to every salt, so
-    each task handles about ``salt_target`` rows of side a.  Other keys keep one
-    salt and cost nothing extra.  ``key_sizes`` (``key, _n``) may be passed when
-    the caller already aggregated rows per key.
+    rows would make one task do all of its work.  The rows of a key with more than
+    ``salt_target`` of them are dealt into blocks by a hash, and every pair of
+    blocks meets in a place of its own.  Other keys are one block and cost nothing
+    extra.  ``key_sizes`` (``key, _n``) may be passed when the caller already
+    aggregated rows per key.
     """
     counts = key_sizes if key_sizes is not None else rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.where(F.col("_n") > salt_target).select(
         key, F.ceil(F.col("_n") / F.lit(salt_target)).cast("int").alias("_s")
     )
-    salted = rows.join(F.broadcast(hot), key, "left").withColumn("_s", F.coalesce(F.col("_s"), F.lit(1)))
+    salted = rows.join(bounded_broadcast(hot), key, "left").withColumn("_s", F.coalesce(F.col("_s"), F.lit(1)))
     cols = list(dict.fromkeys([*payload, order_col]))
-    a = salted.select(
-        F.col(key),
-        F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("_s")).cast("int").alias("_salt"),
-        *[F.col(c).alias(f"{c}_a") for c in cols],
-    )
-    b = salted.select(
-        F.col(key),
-        F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_salt"),
-        *[F.col(c).alias(f"{c}_b") for c in cols],
-    )
-    joined = a.join(b, [key, "_salt"], "inner").where(F.col(f"{order_col}_a") < F.col(f"{order_col}_b"))
-    return joined.drop("_salt")
+    block = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("_s")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
+    a = salted.select(key, block.alias("_block_a"), every.alias("_block_b"), *[F.col(c).alias(f"{c}_a") for c in cols])
+    b = salted.select(key, every.alias("_block_a"), block.alias("_block_b"), *[F.col(c).alias(f"{c}_b") for c in cols])
+    joined = a.join(b, [key, "_block_a", "_block_b"]).where(F.col(f"{order_col}_a") < F.col(f"{order_col}_b"))
+    return joined.drop("_block_a", "_block_b")
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
@@ -94,8 +86,3 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     within = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     out = tagged.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_off") + within + 1).cast("int"))
     return out.drop("_pid", "_mid", "_off")
-
-
-def scalar(df: DataFrame) -> Column:
-    """A one-row, one-column DataFrame as a scalar subquery column."""
-    return df.scalar()

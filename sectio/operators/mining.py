@@ -147,20 +147,26 @@ def cross_language_pairs(itemsets: DataFrame, editions: Sequence[str] = EDITIONS
     )
 
 
-def recommend_sections(baskets: DataFrame, rules: DataFrame, key: str = "page_id") -> DataFrame:
-    """Suggested headings per basket: consequents of rules whose antecedent the basket contains,
-    minus what the basket already has.
+def applicable_antecedents(baskets: DataFrame, rules: DataFrame, key: str = "page_id") -> DataFrame:
+    """``key, own, antecedent`` for every distinct antecedent of ``rules`` that a basket (``own``) contains.
 
-    Each distinct antecedent is looked up once, under the one of its items that
-    the fewest baskets have, and then compared with the whole basket.  Applied
-    antecedents are joined to their rules by the antecedent array itself.
+    Each antecedent is looked up once, under the one of its items that the
+    fewest baskets have, and then compared with the whole basket.
     """
     have = baskets.select(key, F.array_distinct("items").alias("own")).withColumn("item", F.explode("own"))
     counts = have.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
     antecedents = rules.select("antecedent").distinct().withColumn("item", F.explode("antecedent"))
     rarest = antecedents.join(counts, "item").groupBy("antecedent").agg(F.min_by("item", F.struct("n", "item")).alias("item"))
-    applied = have.join(rarest, "item").where(F.size(F.array_except("antecedent", "own")) == 0).select(key, "antecedent")
-    have = have.select(key, "item")
+    matched = have.join(rarest, "item").where(F.size(F.array_except("antecedent", "own")) == 0)
+    return matched.select(key, "own", "antecedent")
+
+
+def recommend_sections(baskets: DataFrame, rules: DataFrame, key: str = "page_id") -> DataFrame:
+    """Suggested headings per basket: consequents of rules whose antecedent the basket contains,
+    minus what the basket already has.
+    """
+    applied = applicable_antecedents(baskets, rules, key).select(key, "antecedent")
+    have = baskets.select(key, F.explode(F.array_distinct("items")).alias("item"))
     fired = applied.join(rules.select("antecedent", F.col("consequent")[0].alias("item")), "antecedent").select(
         key, "item"
     ).distinct()
@@ -172,6 +178,44 @@ def recommend_sections(baskets: DataFrame, rules: DataFrame, key: str = "page_id
     ).withColumn("n_suggestions", F.size("suggestions").cast("int"))
 
 
+def evaluate_recommendations(baskets: DataFrame, min_support: float, min_confidence: float, key: str = "page_id",
+                             folds: int = 5, ks: Sequence[int] = (1, 3, 5, 10)) -> DataFrame:
+    """How often rules bring back a heading hidden from its basket among the first k suggestions.
+
+    Baskets form folds by the remainder of their key; each fold is tested with
+    rules mined from the others.  Suggestions are ranked by their best rule's
+    confidence, then by heading.  Returns ``k, n_cases, n_hits, hit_rate``.
+    """
+    fold = F.pmod(F.col(key), F.lit(folds)).alias("fold")
+    baskets = materialise(baskets.select(key, F.array_distinct("items").alias("items"), fold))
+    rules = None
+    for tested in range(folds):
+        itemsets = materialise(frequent_itemsets(baskets.where(F.col("fold") != tested), min_support))
+        mined = association_rules(itemsets, min_confidence).select(
+            F.lit(tested).alias("fold"), "antecedent", F.col("y").alias("item"), "confidence"
+        )
+        rules = mined if rules is None else rules.union(mined)
+    rules = materialise(rules)
+    applied = applicable_antecedents(baskets, rules, key).select("*", fold)
+    fired = materialise(applied.join(rules, ["fold", "antecedent"]).select(
+        key, "antecedent", "item", "confidence", F.array_contains("own", F.col("item")).alias("present")
+    ))
+    # A heading can be found again by the rules that the rest of its basket triggers ...
+    hidden = fired.where("present").groupBy(key, F.col("item").alias("hidden")).agg(F.max("confidence").alias("reached"))
+    # ... and stands behind the absent headings that rules without it suggest more strongly.
+    ahead = (F.col("confidence") > F.col("reached")) | (
+        (F.col("confidence") == F.col("reached")) & (F.col("item") < F.col("hidden"))
+    )
+    rivals = hidden.join(fired.where("not present"), key).where(ahead & ~F.array_contains("antecedent", F.col("hidden")))
+    rivals = rivals.groupBy(key, "hidden").agg(F.count_distinct("item").alias("n_ahead"))
+    places = hidden.join(rivals, [key, "hidden"], "left").select(F.coalesce("n_ahead", F.lit(0)).alias("n_ahead"))
+    hits = F.array(*[F.struct(F.lit(k).alias("k"), F.count_if(F.col("n_ahead") < k).alias("n_hits")) for k in ks])
+    n_cases = baskets.select(F.coalesce(F.sum(F.size("items")), F.lit(0)).cast("bigint")).scalar()
+    return places.agg(hits.alias("hits")).select(F.inline("hits")).select(
+        "k", n_cases.alias("n_cases"), "n_hits"
+    ).withColumn("hit_rate", F.try_divide(F.col("n_hits").cast("double"), F.col("n_cases").cast("double")))
+
+
 def recommend_entity_sections(baskets: DataFrame, rules: DataFrame, key: str = "entity_id") -> DataFrame:
     """Suggested headings per entity and edition from multilingual rules.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sectio.functions.text import inline_headings, line_headings, normalise_heading, raw_inline_headings
 from sectio.operators.common import bounded_broadcast
+from sectio.session import materialise
 from sectio.sources.pages import latest_revisions
 
 SECTION_MODES = ("inline", "line")
@@ -45,6 +46,35 @@ def section_table_from_pages(pages: DataFrame, mode: str = "inline") -> DataFram
     return latest.select("page_id", "lang", "title", "sections").where(F.size("sections") > 0)
 
 
+def heading_renames(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Headings that articles lost between two section tables, and what most often took their place.
+
+    Both tables hold ``lang, page_id, sections``, articles without headings
+    included; only articles in both count.  ``replacement`` is the heading that
+    most of the articles that lost ``section`` gained, the smaller one in a tie.
+    """
+    keys = ["lang", "page_id"]
+    old, new = (t.select(*keys, F.array_distinct("sections").alias(n)) for t, n in ((before, "old"), (after, "new")))
+    change = materialise(old.join(new, keys).select(
+        "lang", F.array_except("old", "new").alias("lost"), F.array_except("new", "old").alias("gained"),
+        F.array_intersect("old", "new").alias("kept"),
+    ))
+    lost, kept = (change.select("lang", F.explode(c).alias("section"), F.lit(c).alias("what")) for c in ("lost", "kept"))
+    counts = lost.union(kept).groupBy("lang", "section").agg(
+        F.count_if(F.col("what") == "lost").alias("n_lost"), F.count_if(F.col("what") == "kept").alias("n_kept")
+    ).where("n_lost > 0")
+    swaps = change.select("lang", F.explode("lost").alias("section"), "gained").select(
+        "lang", "section", F.explode("gained").alias("replacement")
+    )
+    best = swaps.groupBy("lang", "section", "replacement").agg(F.count(F.lit(1)).alias("n")).groupBy("lang", "section").agg(
+        F.min(F.struct((-F.col("n")).alias("less"), "replacement")).alias("best")
+    )
+    return counts.join(best, ["lang", "section"], "left").select(
+        "lang", "section", "n_lost", "n_kept", F.col("best.replacement").alias("replacement"),
+        F.coalesce(-F.col("best.less"), F.lit(0)).cast("bigint").alias("n_replaced"),
+    )
+
+
 def heading_spelling_variants(articles: DataFrame) -> DataFrame:
     """Headings written in two or more raw spellings that normalise to the same value.
 

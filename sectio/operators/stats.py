@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectio.functions.text import split_tab_items, token_lang
-from sectio.operators.common import global_rank
+from sectio.operators.common import broadcast_within, global_rank
 from sectio.session import checkpoint_root
 from sectio.settings import RARE_TOKEN_THRESHOLD
 
@@ -22,12 +22,6 @@ def heading_statistics(lines: DataFrame) -> DataFrame:
     return global_rank(counts, [F.desc("count"), F.asc("item")]).select("item", "count", "rank")
 
 
-def token_counts(lines: DataFrame) -> DataFrame:
-    """Occurrences of each item over all lines (split on tab, untrimmed), no rank."""
-    items = lines.select(F.explode(split_tab_items(F.col("line"))).alias("item"))
-    return items.groupBy("item").agg(F.count(F.lit(1)).alias("count"))
-
-
 def heading_document_frequency(baskets: DataFrame, key: str = "line_no") -> DataFrame:
     """Per token: baskets containing it, occurrences, and share of all baskets (empty ones included)."""
     n = baskets.select(F.count(F.lit(1))).scalar()
@@ -55,15 +49,20 @@ def _regroup(occ: DataFrame, key: str) -> DataFrame:
     ).withColumn("n_items", F.size("items").cast("int"))
 
 
+def _without_rare(occ: DataFrame, n_occurrences: int, threshold: int) -> DataFrame:
+    """Occurrences of the items seen more than ``threshold`` times, of which there are at most n / (threshold + 1)."""
+    frequent = occ.groupBy("item").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > threshold).select("item")
+    return occ.join(broadcast_within(frequent, n_occurrences / (threshold + 1)), "item", "left_semi")
+
+
 def prune_rare(baskets: DataFrame, threshold: int = RARE_TOKEN_THRESHOLD, key: str = "line_no") -> DataFrame:
     """Drop tokens seen ``threshold`` times or fewer, then baskets left with fewer than two editions.
 
-    Kept occurrences are found with a semi-join against the frequent tokens, so
-    a very common token is never gathered in one place.
+    Kept occurrences are found with a semi-join against the frequent tokens,
+    which are broadcast as long as their proven number allows it.
     """
     occ = _occurrences(baskets, key)
-    kept = occ.groupBy("item").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > threshold).select("item")
-    out = _regroup(occ.join(kept, "item", "left_semi"), key).where(F.col("n_editions") >= 2)
+    out = _regroup(_without_rare(occ, occ.count(), threshold), key).where(F.col("n_editions") >= 2)
     return out.select(key, "items", "n_items", "n_editions")
 
 
@@ -84,8 +83,7 @@ def prune_to_fixpoint(
     rounds = 0
     while True:
         rounds += 1
-        kept = occ.groupBy("item").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > threshold).select("item")
-        survivors = occ.join(kept, "item", "left_semi")
+        survivors = _without_rare(occ, occ_now, threshold)
         multi = survivors.groupBy(key).agg(F.count_distinct(token_lang("item")).alias("e")).where(
             F.col("e") >= 2
         ).select(key)

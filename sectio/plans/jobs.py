@@ -1,7 +1,7 @@
 """Named jobs over a folder of tables.
 
 Each function takes a session and the folder that holds the Parquet tables
-(``wiki_pages``, ``entity_lines``, ``dump_xml``, ``title_lists``,
+(``wiki_pages``, ``entity_lines``, ``dump_xml``, ``dated_dump_xml``, ``title_lists``,
 ``basket_lines``, ``itemset_lines``, ``stop_headings``) and returns the job's
 result as a DataFrame.  Jobs that must leave files behind (tables, text or JSON
 lines) write them to a fresh folder under the session's checkpoint directory
@@ -10,6 +10,8 @@ and return the written result read back, which also cuts the lineage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -307,6 +309,11 @@ def mutual_heading_matches(spark: SparkSession, data_dir: str, min_support: floa
     return al.mutual_heading_matches(al.align_sections(entity_sections_table(spark, data_dir), min_support, ordered=False))
 
 
+def heading_concepts(spark: SparkSession, data_dir: str, min_support: float = ALIGNMENT_SUPPORT) -> DataFrame:
+    """Headings grouped across editions by their mutual best matches."""
+    return al.heading_concepts(mutual_heading_matches(spark, data_dir, min_support))
+
+
 def link_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per edition pair: linked entities and entities with headings in both."""
     return al.link_pair_overlap(links_table(spark, data_dir), language_pair_totals(spark, data_dir))
@@ -500,21 +507,47 @@ def recommend_sections(spark: SparkSession, data_dir: str, min_support: float =
     return mn.recommend_sections(baskets, mn.association_rules(itemsets, min_confidence))
 
 
+def evaluate_section_recommendations(spark: SparkSession, data_dir: str,
+                                     min_support: float = SMALL_SINGLE_LANGUAGE_SUPPORT,
+                                     min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
+    """How often the mined rules bring back a heading hidden from its article."""
+    return mn.evaluate_recommendations(title_baskets(spark, data_dir), min_support, min_confidence)
+
+
 # ---------------------------------------------------------------- end to end
 
-def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write one stage as Parquet and continue from the written files."""
-    return spark.read.parquet(wr.write_parquet(df, path))
+def _link_stage(lines: DataFrame, folder: str) -> DataFrame:
+    """Entity links of a dump, written once; lines that yield no entity are set aside."""
+    decoded = materialise(ent.decoded_entity_rows(lines))
+    wr.write_parquet(ent.quarantine_from_decoded(decoded), f"{folder}/entity_quarantine")
+    return wr.store(ent.links_from_decoded(decoded), f"{folder}/links")
 
 
 def _dump_stages(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
     """Articles and entity links imported from the dumps, each written once; bad entity lines set aside."""
-    articles = _stage(spark, articles_table(spark, data_dir), f"{folder}/articles")
-    lines = read_table(spark, data_dir, "entity_lines", ["line_no", "line"])
-    decoded = materialise(ent.decoded_entity_rows(lines))
-    wr.write_parquet(ent.quarantine_from_decoded(decoded), f"{folder}/entity_quarantine")
-    links = _stage(spark, ent.links_from_decoded(decoded), f"{folder}/links")
-    return articles, links
+    articles = wr.store(articles_table(spark, data_dir), f"{folder}/articles")
+    return articles, _link_stage(read_table(spark, data_dir, "entity_lines", ["line_no", "line"]), folder)
+
+
+def _alignment_stages(articles: DataFrame, links: DataFrame, stop: DataFrame, folder: str,
+                      min_support: float) -> tuple[DataFrame, DataFrame]:
+    """Aligned pairs and their ranked lines, each written once, the lines also as text for each edition pair."""
+    linked = ln.link_articles(sc.build_section_table(articles), ln.unpivot_links(links))
+    es = wr.store(en.entity_sections(linked, stop), f"{folder}/entity_sections")
+    aligned = wr.store(al.align(es, min_support, ordered=False), f"{folder}/aligned")
+    lines = wr.store(al.alignment_lines(aligned), f"{folder}/lines")
+    wr.write_ranked_pairs(lines, f"{folder}/text")
+    return aligned, lines
+
+
+def _rule_stages(baskets: DataFrame, folder: str, min_support: float, min_confidence: float,
+                 num_partitions: int | None = None) -> DataFrame:
+    """Itemsets and rules mined from baskets, each written as a table and as JSON lines; returns the rules."""
+    itemsets = wr.store(mn.frequent_itemsets(baskets, min_support, num_partitions), f"{folder}/itemsets")
+    wr.write_itemsets(itemsets, f"{folder}/itemsets_json")
+    rules = wr.store(mn.association_rules(itemsets, min_confidence).select(*mn.RULE_COLUMNS), f"{folder}/rules")
+    wr.write_rules(rules, f"{folder}/rules_json")
+    return rules
 
 
 def dumps_to_alignment(spark: SparkSession, data_dir: str, min_support: float = ALIGNMENT_SUPPORT) -> DataFrame:
@@ -527,11 +560,26 @@ def dumps_to_alignment(spark: SparkSession, data_dir: str, min_support: float =
     """
     folder = run_folder(spark, "dumps_to_alignment")
     articles, links = _dump_stages(spark, data_dir, folder)
-    linked = ln.link_articles(sc.build_section_table(articles), ln.unpivot_links(links))
-    es = _stage(spark, en.entity_sections(linked, stop_headings(spark, data_dir)), f"{folder}/entity_sections")
-    lines = _stage(spark, al.alignment_lines(al.align(es, min_support, ordered=False)), f"{folder}/lines")
-    wr.write_ranked_pairs(lines, f"{folder}/text")
-    return lines
+    return _alignment_stages(articles, links, stop_headings(spark, data_dir), folder, min_support)[1]
+
+
+def dump_files_to_alignment(spark: SparkSession, data_dir: str, page_dumps: dict[str, str], entity_dump: str,
+                            min_support: float = ALIGNMENT_SUPPORT) -> DataFrame:
+    """The whole alignment job from dump files: one XML file or folder per edition, and the entity dump.
+
+    ``page_dumps`` maps editions to paths; bz2 files are read as they are.
+    ``data_dir`` holds the stop list.  Writes the stages of ``dumps_to_alignment``
+    and ``records``, which has the undecodable page records under ``kind=invalid``.
+    """
+    folder = run_folder(spark, "dump_files_to_alignment")
+    dumps = [pg.read_page_dump(spark, path, wiki) for wiki, path in page_dumps.items()]
+    records = pg.sort_page_records(reduce(DataFrame.unionByName, dumps))
+    path = wr.write_parquet(records, f"{folder}/records", ["kind"])
+    decoded = pg.articles_of(spark.read.schema(records.schema).parquet(path))
+    articles = wr.store(pg.latest_articles(decoded), f"{folder}/articles")
+    links = _link_stage(ent.read_entity_dump(spark, entity_dump), folder)
+    aligned, _ = _alignment_stages(articles, links, stop_headings(spark, data_dir), folder, min_support)
+    return al.in_ranking_order(aligned)
 
 
 def dumps_to_multilingual_rules(spark: SparkSession, data_dir: str, min_support: float = SMALL_ENTITY_SUPPORT,
@@ -547,14 +595,10 @@ def dumps_to_multilingual_rules(spark: SparkSession, data_dir: str, min_support:
     articles, links = _dump_stages(spark, data_dir, folder)
     wr.write_parquet(sc.build_section_table(articles), f"{folder}/sections")
     linked = ln.link_saved_sections(spark, f"{folder}/sections", ln.unpivot_links(links))
-    baskets = _stage(spark, en.build_entity_baskets(linked, base_stop_list(stop_headings(spark, data_dir))),
+    baskets = wr.store(en.build_entity_baskets(linked, base_stop_list(stop_headings(spark, data_dir))),
                      f"{folder}/baskets")
     wr.write_baskets(baskets, f"{folder}/baskets_text")
-    itemsets = _stage(spark, mn.frequent_itemsets(baskets, min_support), f"{folder}/itemsets")
-    wr.write_itemsets(itemsets, f"{folder}/itemsets_json")
-    rules = _stage(spark, mn.association_rules(itemsets, min_confidence).select(*mn.RULE_COLUMNS), f"{folder}/rules")
-    wr.write_rules(rules, f"{folder}/rules_json")
-    return rules
+    return _rule_stages(baskets, folder, min_support, min_confidence)
 
 
 def titles_to_rules(spark: SparkSession, data_dir: str, min_support: float = SMALL_SINGLE_LANGUAGE_SUPPORT,
@@ -568,10 +612,44 @@ def titles_to_rules(spark: SparkSession, data_dir: str, min_support: float = SMA
     raw = read_table(spark, data_dir, "title_lists", ["page_id", "title", "sections"])
     folder = run_folder(spark, "titles_to_rules")
     wr.write_parquet(tt.null_title_lists(raw), f"{folder}/null_sections")
-    baskets = _stage(spark, tt.build_title_baskets(raw), f"{folder}/baskets")
+    baskets = wr.store(tt.build_title_baskets(raw), f"{folder}/baskets")
     wr.write_baskets(baskets, f"{folder}/baskets_text")
-    itemsets = _stage(spark, mn.frequent_itemsets(baskets, min_support), f"{folder}/itemsets")
-    wr.write_itemsets(itemsets, f"{folder}/itemsets_json")
-    rules = _stage(spark, mn.association_rules(itemsets, min_confidence).select(*mn.RULE_COLUMNS), f"{folder}/rules")
-    wr.write_rules(rules, f"{folder}/rules_json")
-    return rules
+    return _rule_stages(baskets, folder, min_support, min_confidence)
+
+
+def mine_basket_files(spark: SparkSession, path: str, min_support: float = SMALL_MULTILINGUAL_SUPPORT,
+                      min_confidence: float = SMALL_MIN_CONFIDENCE, num_partitions: int | None = None) -> DataFrame:
+    """Itemsets and rules from saved basket text at ``path``, each line a basket; returns the written rules."""
+    baskets = sv.read_basket_lines(sv.read_text_lines(spark, path))
+    return _rule_stages(baskets, run_folder(spark, "mine_basket_files"), min_support, min_confidence, num_partitions)
+
+
+# ---------------------------------------------------------------- two dump dates
+
+def _dated_sections(spark: SparkSession, data_dir: str, dates: tuple | None) -> list[DataFrame]:
+    """Every article's headings at two dump dates, by default the earliest and the latest."""
+    records = read_table(spark, data_dir, "dated_dump_xml", ["dump_date", "record_id", "wiki", "xml"])
+    dates = dates or records.agg(F.min("dump_date"), F.max("dump_date")).first()
+    out = []
+    for date in dates:
+        articles = pg.import_xml_articles(records.where(F.col("dump_date") == F.lit(date).cast("date")))
+        headings = F.coalesce(sc.extract_sections(F.col("text")), F.array().cast("array<string>"))
+        out.append(pg.latest_articles(articles.withColumn("sections", headings), "sections"))
+    return out
+
+
+def heading_alignment_stability(spark: SparkSession, data_dir: str, min_support: float = ALIGNMENT_SUPPORT,
+                                dates: tuple | None = None) -> DataFrame:
+    """Heading pairs aligned at one or both of two dump dates, with their counts at each."""
+    titles = materialise(titles_table(spark, data_dir))
+    stop = stop_headings(spark, data_dir)
+    tables = [
+        materialise(en.entity_sections(ln.link_articles(sections, titles), stop))
+        for sections in _dated_sections(spark, data_dir, dates)
+    ]
+    return al.alignment_changes(*tables, min_support)
+
+
+def heading_renames(spark: SparkSession, data_dir: str, dates: tuple | None = None) -> DataFrame:
+    """Headings that articles lost between two dump dates, and what took their place."""
+    return sc.heading_renames(*_dated_sections(spark, data_dir, dates))

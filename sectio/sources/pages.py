@@ -76,10 +76,11 @@ def decode_page_records(records: DataFrame) -> DataFrame:
     element = _page_element(F.col("xml"))
     wrapped = F.concat(F.lit("<r>"), element, F.lit("</r>"))
     parsed = records.withColumn("_pages", F.from_xml(wrapped, PAGE_XML_SCHEMA, _XML_OPTIONS)["page"])
-    parsed = parsed.withColumn("page", F.when(F.size("_pages") == 1, F.col("_pages")[0]))
+    # A record without exactly one page keeps its row, with a null page.  Filters stay
+    # behind the explode, so they do not parse the record again.
+    parsed = parsed.select("*", F.explode_outer(F.when(F.size("_pages") == 1, F.col("_pages"))).alias("page"))
     valid = (
-        element.isNotNull()
-        & F.col("page").isNotNull()
+        F.col("page").isNotNull()
         & F.col("page.title").isNotNull()
         & F.col("page.ns").isNotNull()
         & F.col("page.id").isNotNull()
@@ -141,17 +142,35 @@ def quarantine_page_records(records: DataFrame) -> DataFrame:
     return invalid_of(sort_page_records(records))
 
 
+def latest_articles(articles: DataFrame, payload: str = "text") -> DataFrame:
+    """The latest of the decoded articles of each page, with its ``payload`` column.
+
+    The later timestamp wins, then the greater revision id, then the greater record id.
+    """
+    carried = F.struct("title", "revision_id", "timestamp", payload)
+    latest = articles.groupBy("lang", "page_id").agg(
+        F.max_by(carried, F.struct("timestamp", "revision_id", "record_id")).alias("r")
+    )
+    return latest.select("lang", "page_id", "r.*")
+
+
 def read_page_dump(spark: SparkSession, path: str, wiki: str) -> DataFrame:
-    """Read a (possibly bz2) XML dump file as page records, split across tasks.
+    """Read a (possibly bz2) XML dump as page records, split across tasks.
 
-    The file is read as text with '</page>' as the record separator, so one
-    large dump splits into many tasks; each record is re-closed and tagged with
-    its edition.  The result feeds ``import_xml_articles``.
+    Every '<page>' begins a record, so one large dump splits into many tasks and
+    a truncated page costs no other one.  ``record_id`` is the record's place:
+    file, split and row, so later records have greater ids.  The result feeds
+    ``import_xml_articles``.
     """
-    raw = spark.read.option("lineSep", "</page>").text(path)
-    rec = raw.where(F.instr("value", "<page>") > 0).select(
-        F.monotonically_increasing_id().alias("record_id"),
-        F.lit(wiki).alias("wiki"),
-        F.concat(F.col("value"), F.lit("</page>")).alias("xml"),
+    raw = spark.read.option("lineSep", "<page>").text(path)
+    place = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
     )
-    return rec
+    records = raw.select(place.alias("record_id"), F.lit(wiki).alias("wiki"), "value")
+    # What stands before the first page is no record.
+    pages = records.where(~F.ltrim("value").rlike(r"^\s*(\z|<\?xml|<mediawiki)"))
+    end = F.when(F.contains("value", F.lit("</page>")), "</page>").otherwise("")
+    page = F.concat(F.lit("<page>"), F.substring_index("value", "</page>", 1), end)
+    return pages.select("record_id", "wiki", page.alias("xml"))

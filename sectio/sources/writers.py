@@ -20,6 +20,11 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet and continue from the written files."""
+    return df.sparkSession.read.parquet(write_parquet(df, path))
+
+
 def write_lines(df: DataFrame, path: str, column: str = "line") -> str:
     """Write one string column as text files, one row per line."""
     df.select(column).write.mode("errorifexists").text(path)
@@ -62,11 +67,11 @@ def write_rules(rules: DataFrame, path: str) -> str:
 def write_ranked_pairs(lines: DataFrame, path: str) -> str:
     """Ranked alignment sink: one folder per edition pair (``pair=<lang_a><lang_b>``), lines in rank order.
 
-    Rows are clustered by pair and sorted by rank inside each task, so every
-    pair folder holds its lines in rank order without a global sort.
+    Rows are dealt out by ranges of pair and rank, so a large pair is written by
+    several tasks; its files in name order hold its lines in rank order.
     """
     (
-        lines.repartition("pair")
+        lines.repartitionByRange("pair", "rank")
         .sortWithinPartitions("pair", "rank")
         .select("pair", "line")
         .write.mode("errorifexists")
