@@ -12,9 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sectio.llm import chat, components, fm_index, hamming_search, minhash, mixing, packing, ppm, run_length_index
+from sectio.llm import chat, fm_index, hamming_search, minhash, mixing, packing, ppm, run_length_index
 from sectio.llm import simhash, toxicity
 from sectio.llm.jobs import tokenizer_path
+from sectio.operators import components
 
 DOCS = "doc_id long, text string, source string, extra string"
 
