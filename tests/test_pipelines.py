@@ -76,7 +76,7 @@ def test_titles_to_rules(spark, sf001):
 def test_dumps_to_multilingual_rules(spark, sf001):
     got = jobs.dumps_to_multilingual_rules(spark, sf001)
     baskets = jobs.entity_baskets_table(spark, sf001)
-    itemsets = mn.frequent_itemsets(baskets, jobs.SMALL_MULTILINGUAL_SUPPORT)
+    itemsets = mn.frequent_itemsets(baskets, jobs.SMALL_ENTITY_SUPPORT)
     want = mn.association_rules(itemsets, jobs.SMALL_MIN_CONFIDENCE).select(*mn.RULE_COLUMNS)
     assert _bag(got.collect()) == _bag(want.collect())
     assert all(list(r.antecedent) == sorted(r.antecedent) for r in got.collect())
