@@ -1,20 +1,18 @@
 """Language-model scores by prediction by partial matching (PPM).
 
-The model predicts a text word by word, lower-cased, up to an end mark.  The
-longest context is the text's kind: its commonest word of at most three bytes,
-which tells languages and registers apart.  A word is first looked up among the
-words of that kind, then among all words, then spelled by a byte model.  Each
-escape takes half a count for every different word and blends the shorter
-context into the counts of rare words.
-
-The byte model is a trie of contexts of up to four bytes, learned from the
-different words of the corpus.  A byte unseen in the longest context costs an
-escape (the number of different bytes seen there against all counts), and the
-next shorter context leaves out the bytes already ruled out.
-
-Counts cover the whole corpus.  The trie keeps a context's continuation if it
-makes up at least a millionth of all positions, so it has at most a million rows
-for each context length and can be sent to every task.
+The model reads a text byte by byte, ASCII letters in lower case, up to an end
+mark, and predicts each byte from up to five bytes before it, across word
+boundaries.  A byte unseen after the longest context costs an escape (the number
+of different bytes seen there against all counts), and the next shorter context
+leaves out the bytes already ruled out.  A context that training never met costs
+nothing.  ``score`` is log10 of the text's probability.
+
+A gram is a byte with its context, as one number.  Every gram of the corpus is
+counted and keeps its row in a distributed table, whatever its count.  The
+commonest grams are sent to all tasks, so that most bytes are scored where the
+text is read; the others are joined to the table.
+
+For comparison, ``base_score`` takes each word by itself, from smoothed counts.
 
 Defined cases: a null text is empty and scores its end mark; a document without
 an id is learned from; without training documents every token is unseen;
@@ -23,26 +21,26 @@ repeated rows are scored alike; an empty table stays empty.
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectio.llm import text as tx
 from sectio.session import materialise
 
-MOST_CONTEXT = 4
-LEAST_SHARE = 1 / 1_000_000
-# Words that make up at least a millionth of all tokens, a million of them at most, are scored where the text is
-# read, the others by a join.
+MOST_CONTEXT = 5
+# Bytes that UTF-8 never has stand before a text and after it.
+START, END = b"\xfe", b"\xff"
+BLOCK = 1 << 22
+# Grams and words sent to all tasks; the others are found by joins.
+COMMON_GRAMS = 2_000_000
 COMMON_SHARE = 1 / 1_000_000
 COMMON_WORD_BYTES = 64
-END = b""
-KINDS = 256
+GRAMS_PER_TASK = 500_000
+_SLOT_BITS = 22
 
 
 def held_out() -> F.Column:
@@ -50,167 +48,178 @@ def held_out() -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
 
 
-def text_tokens(text: str | None) -> tuple[int, list[bytes]]:
-    """The text's kind, a checksum of its commonest short word, and its tokens."""
-    words = (text or "").encode().lower().split()
-    short = Counter([w for w in words if len(w) <= 3])
-    kind = zlib.crc32(min(short, key=lambda w: (-short[w], w))) % KINDS if short else 0
-    words.append(END)
-    return kind, words
+def text_tokens(text: bytes) -> list[bytes]:
+    """The words of a text and an end mark."""
+    return [*text.split(), b""]
 
 
-def token_counts(docs: DataFrame) -> DataFrame:
-    """``kind``, ``token``, its training occurrences ``own`` in texts of that kind and ``count`` in all."""
+def _lowered(texts: pa.Array) -> list[bytes]:
+    return [(t or "").encode().lower() for t in texts.to_pylist()]
 
-    def rows(counts: dict[tuple[int, bool], Counter]) -> Iterator[pa.RecordBatch]:
-        for (kind, apart), words in counts.items():
-            n = np.zeros(len(words), np.int64) if apart else np.fromiter(words.values(), np.int64, len(words))
-            columns = [pa.array(np.full(len(words), kind, np.int32)), pa.array(list(words), pa.string()), pa.array(n)]
-            yield pa.RecordBatch.from_arrays(columns, ["kind", "token", "own"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple[int, bool], Counter] = defaultdict(Counter)
-        for batch in batches:
-            for text, apart in zip(batch["text"].to_pylist(), batch["held_out"].to_pylist()):
-                kind, words = text_tokens(text)
-                counts[kind, apart].update(words)
-            if sum(map(len, counts.values())) > 500_000:
-                yield from rows(counts)
-                counts.clear()
-        yield from rows(counts)
+def _low_bytes(grams: np.ndarray, size: int) -> np.ndarray:
+    return grams & ((1 << 8 * size) - 1)
 
-    each = docs.mapInArrow(count, "kind int, token string, own long").groupBy("kind", "token").agg(F.sum("own").alias("own"))
-    return each.withColumn("count", F.sum("own").over(Window.partitionBy("token")))
 
+def gram_blocks(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
+    """The gram at every position of the texts, in blocks with the position of their first.
 
-def _spelled(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All words between blanks in one byte array, and for each byte how far into its word it is."""
-    data, offsets = tx.utf8(tokens)
-    length = np.diff(offsets) + 2
-    start = np.cumsum(length) - length
-    place = np.arange(length.sum()) - np.repeat(start, length)
-    out = np.full(len(place), 0x20, np.uint8)
-    out[(place > 0) & (place < np.repeat(length, length) - 1)] = data
-    return out, place
+    Each text has eight start marks before it, whose grams count for nothing, and an end mark.
+    """
+    data = START * 8 + b"".join(START * 8 + t + END for t in texts)
+    # The eight bytes up to each position, read as one number.
+    windows = np.ndarray(len(data) - 8, ">u8", data, 1, (1,))
+    for a in range(0, len(windows), BLOCK):
+        yield a, _low_bytes(windows[a : a + BLOCK].astype(np.int64), MOST_CONTEXT + 1)
 
 
-def _grams(data: np.ndarray, size: int) -> np.ndarray:
-    """The last ``size`` bytes up to each position as one number; too few at the very start count as zeros."""
-    value = np.zeros(len(data), np.int64)
-    for back in range(size):
-        value[back:] |= data[: max(0, len(data) - back)].astype(np.int64) << (8 * back)
-    return value
+def _summed(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(grams)
+    grams = grams[order]
+    first = np.flatnonzero(np.diff(grams, prepend=-1))
+    return grams[first], np.add.reduceat(n[order], first) if len(first) else n
 
 
-def context_counts(tokens: DataFrame) -> DataFrame:
-    """Counts of ``gram``, a byte with ``size`` - 1 bytes before it, over the different words in ``tokens``."""
+def gram_counts(docs: DataFrame) -> DataFrame:
+    """``gram`` and its training occurrences ``n``, 0 for those that only texts held out have."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            data, place = _spelled(batch["token"])
-            for size in range(1, MOST_CONTEXT + 2):
-                grams, n = np.unique(_grams(data, size)[place >= max(1, size - 1)], return_counts=True)
-                sizes = pa.array(np.full(len(n), size, np.int32))
-                yield pa.RecordBatch.from_arrays([sizes, pa.array(grams), pa.array(n)], ["size", "gram", "n"])
-
-    partial = tokens.select("token").mapInArrow(count, "size int, gram long, n long")
-    return partial.groupBy("size", "gram").agg(F.sum("n").alias("n"))
-
-
-class ByteTrie:
-    """Code lengths of bytes after their contexts, from the counts of every context's continuations."""
-
-    def __init__(self, size: np.ndarray, gram: np.ndarray, n: np.ndarray):
-        self.grams, self.counts, self.contexts, self.sums, self.kinds = [], [], [], [], []
-        self.hidden_sums, self.hidden_kinds = [], []
-        for k in range(1, MOST_CONTEXT + 2):
-            own = size == k
-            order = np.argsort(gram[own])
-            grams, counts = gram[own][order], n[own][order].astype(float)
-            contexts, first = np.unique(grams >> 8, return_index=True)
-            self.grams.append(grams)
-            self.counts.append(counts)
-            self.contexts.append(contexts)
-            self.sums.append(np.add.reduceat(counts, first) if len(first) else counts)
-            self.kinds.append(np.diff(np.append(first, len(grams))).astype(float))
+            texts, apart = _lowered(batch["text"]), batch["held_out"].to_pylist()
+            for learned in (True, False):
+                for _, block in gram_blocks([t for t, a in zip(texts, apart) if a != learned]):
+                    block = np.sort(block[(block & 255) != START[0]])
+                    first = np.flatnonzero(np.diff(block, prepend=-1))
+                    times = np.diff(first, append=len(block)) * learned
+                    grams, n = _summed(np.concatenate([grams, block[first]]), np.concatenate([n, times]))
+                    if len(grams) > 4_000_000:
+                        yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
+                        grams, n = grams[:0], n[:0]
+        yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
+
+    return docs.select("text", "held_out").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def log10_probabilities(grams: np.ndarray, n: np.ndarray, pairs: np.ndarray, pair_n: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each gram's last byte after its context.
+
+    ``grams`` holds every gram that shares its last two context bytes with one of
+    them.  ``pairs`` holds all grams of two bytes, for the shorter contexts.
+    """
+    cost, hidden_sum, hidden_kinds = np.zeros((3, len(grams)))
+    todo = np.ones(len(grams), bool)
+
+    def counts(size: int) -> tuple[np.ndarray, np.ndarray]:
+        return _summed(_low_bytes(grams, size), n) if size > 2 else _summed(_low_bytes(pairs, size), pair_n)
+
+    keys, times = counts(MOST_CONTEXT + 1)
+    for size in range(MOST_CONTEXT + 1, 0, -1):
+        at = np.searchsorted(keys, _low_bytes(grams, size))
+        contexts = keys >> 8
+        first = np.flatnonzero(np.diff(contexts, prepend=-1))
+        context = (np.cumsum(np.diff(contexts, prepend=-1) != 0) - 1)[at]
+        sums = np.add.reduceat(times, first)[context]
+        kinds = np.add.reduceat((times > 0).astype(np.int64), first)[context]
+        total, left = sums - hidden_sum, kinds - hidden_kinds
+        seen = todo & (times[at] > 0)
+        new = todo & ~seen & (left > 0)
+        cost[seen] += np.log10(times[at][seen] / (total + left)[seen])
+        cost[new] += np.log10(left[new] / (total + left)[new])
+        todo &= ~seen
+        missed = todo & (kinds > 0)
+        hidden_kinds[missed] = kinds[missed]
+        if size > 1:
             # What the next shorter context counts for the bytes seen in this one: left out after an escape.
-            if k > 1 and len(first):
-                short = self._at(self.grams[k - 2], grams & ((1 << 8 * (k - 1)) - 1))
-                self.hidden_sums.append(np.add.reduceat(self.counts[k - 2][short], first))
-            else:
-                self.hidden_sums.append(np.zeros(len(first)))
+            shorter, shorter_times = counts(size - 1)
+            short = shorter_times[np.searchsorted(shorter, _low_bytes(keys, size - 1))]
+            hidden_sum[missed] = np.add.reduceat(np.where(times > 0, short, 0), first)[context][missed]
+            keys, times = shorter, shorter_times
+    cost[todo] -= np.log10(256 - hidden_kinds[todo])
+    return cost
 
-    @staticmethod
-    def _at(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """Index of each wanted key, or -1."""
-        if not len(keys):
-            return np.full(len(wanted), -1)
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(keys[at] == wanted, at, -1)
-
-    def log10(self, tokens: pa.Array) -> np.ndarray:
-        """log10 of the probability of each word, its closing blank included."""
-        data, place = _spelled(tokens)
-        cost = np.zeros(len(data))
-        hidden_sum, hidden_kinds = np.zeros(len(data)), np.zeros(len(data))
-        todo = np.flatnonzero(place > 0)
-        for k in range(MOST_CONTEXT, -1, -1):
-            grams = _grams(data, k + 1)
-            own = todo[place[todo] >= k]
-            context = self._at(self.contexts[k], grams[own] >> 8)
-            own, context = own[context >= 0], context[context >= 0]
-            total = self.sums[k][context] - hidden_sum[own]
-            kinds = self.kinds[k][context] - hidden_kinds[own]
-            gram = self._at(self.grams[k], grams[own])
-            seen, new = gram >= 0, (gram < 0) & (kinds > 0)
-            cost[own[seen]] += np.log10(self.counts[k][gram[seen]] / (total + kinds)[seen])
-            cost[own[new]] += np.log10(kinds[new] / (total + kinds)[new])
-            missed = own[~seen]
-            hidden_sum[missed] = self.hidden_sums[k][context[~seen]]
-            hidden_kinds[missed] = self.kinds[k][context[~seen]]
-            left = np.zeros(len(data), bool)
-            left[todo] = True
-            left[own[seen]] = False
-            todo = np.flatnonzero(left)
-        cost[todo] -= np.log10(256 - hidden_kinds[todo])
-        return np.bincount(np.cumsum(place == 0) - 1, cost, len(tokens))
-
-
-def scored_tokens(counts: DataFrame) -> tuple[DataFrame, int, np.ndarray]:
-    """log10 of every token's probability, the training tokens, and log10 of every kind's probability.
-
-    The table has ``kind``, ``token``, ``known`` (0 or 1), ``uses`` (in its
-    kind), ``base``, by smoothed counts alone, and ``score``, by PPM.
-    """
-    kinds = np.zeros((KINDS, 3))
-    seen = counts.where("own > 0").groupBy("kind")
-    ends = F.sum(F.when(F.col("token") == END.decode(), F.col("own")).otherwise(0))
-    for kind, *sums in seen.agg(F.sum("own"), F.count("token"), ends).collect():
-        kinds[kind] = sums
-    words = counts.where("count > 0").select("token").distinct()
-    total, different = int(kinds[:, 0].sum()), words.count()
-    sized = materialise(context_counts(words.where(F.col("token") != END.decode())))
-    positions = sized.where("size = 1").agg(F.sum("n")).first()[0] or 0
-    kept = sized.where(F.col("n") >= LEAST_SHARE * positions).toPandas()
-    trie = ByteTrie(*(kept[c].to_numpy(np.int64) for c in ("size", "gram", "n")))
-
-    def blended(n: np.ndarray, total: np.ndarray, different: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        share = np.maximum(n - 0.5, 0) + 0.5 * different * shorter
-        return np.where(total > 0, share / np.maximum(total, 1), shorter)
+
+def scored_grams(counts: DataFrame) -> DataFrame:
+    """``gram``, ``n`` and ``cost``, log10 of the probability of its last byte, for every gram in ``counts``."""
+    two = counts.groupBy(F.col("gram").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n"), F.count("n")).collect()
+    pairs, pair_n, rows = np.array(two, np.int64).reshape(-1, 3).T
+    parts = max(counts.sparkSession.sparkContext.defaultParallelism, int(rows.sum()) // GRAMS_PER_TASK)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            table = pa.Table.from_batches(held)
+            grams, n = (table[c].to_numpy() for c in ("gram", "n"))
+            if len(grams):
+                cost = log10_probabilities(grams, n, pairs, pair_n)
+                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n), pa.array(cost)], ["gram", "n", "cost"])
+
+    context = F.shiftright("gram", 8).bitwiseAND(0xFFFF)
+    return counts.repartition(parts, context).mapInArrow(add, "gram long, n long, cost double")
+
+
+def common_grams(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The grams with the highest counts, at most COMMON_GRAMS, and their costs, rarest first."""
+    sizes = dict(table.where("n > 0").groupBy(F.floor(F.log2("n")).alias("size")).count().collect())
+    least, rows = 64, 0
+    for size in sorted(sizes, reverse=True):
+        rows += sizes[size]
+        if rows > COMMON_GRAMS:
+            break
+        least = size
+    found = table.where((F.col("n") > 0) & (F.floor(F.log2("n")) >= least)).toArrow()
+    order = np.argsort(found["n"].to_numpy())
+    return found["gram"].to_numpy()[order], found["cost"].to_numpy()[order]
+
+
+class GramCosts:
+    """Costs of grams by a hash table with one gram a slot; those that lost their slot are searched for."""
+
+    def __init__(self, grams: np.ndarray, costs: np.ndarray):
+        self.keys, self.costs = np.full(1 << _SLOT_BITS, -1), np.zeros(1 << _SLOT_BITS)
+        slots = self._slots(grams)
+        self.keys[slots] = grams
+        own = self.keys[slots] == grams
+        self.costs[slots[own]] = costs[own]
+        order = np.argsort(grams[~own])
+        self.more = np.append(grams[~own][order], np.iinfo(np.int64).max)
+        self.more_costs = np.append(costs[~own][order], 0.0)
+
+    @staticmethod
+    def _slots(grams: np.ndarray) -> np.ndarray:
+        spread = grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return (spread >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
+    def __call__(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of each gram, 0 for unknown ones, and where those are."""
+        slots = self._slots(grams)
+        away = np.flatnonzero(self.keys[slots] != grams)
+        costs = self.costs[slots]
+        at = np.searchsorted(self.more, grams[away])
+        found = self.more[at] == grams[away]
+        costs[away] = np.where(found, self.more_costs[at], 0.0)
+        return costs, away[~found]
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``token`` and its training occurrences ``count``."""
+
+    def rows(counts: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(counts), pa.string()), pa.array(counts.values(), pa.int64())], ["token", "count"]
+        )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
         for batch in batches:
-            n, own, kind = (batch[c].to_numpy() for c in ("count", "own", "kind"))
-            base = np.log10((n + 0.5) / (total + 0.5 * (different + 1)))
-            spelled = 10 ** np.maximum(trie.log10(batch["token"]), -290)
-            anywhere = blended(n, np.full(len(n), total), np.full(len(n), different), spelled)
-            score = np.log10(blended(own, kinds[kind, 0], kinds[kind, 1], anywhere))
-            added = [pa.array((n > 0).astype(np.int64)), pa.array(own), pa.array(base), pa.array(score)]
-            yield pa.RecordBatch.from_arrays([batch["kind"], batch["token"], *added], names=names)
+            for text in _lowered(batch["text"]):
+                counts.update(text_tokens(text))
+            if len(counts) > 500_000:
+                yield rows(counts)
+                counts.clear()
+        yield rows(counts)
 
-    names = ["kind", "token", "known", "uses", "base", "score"]
-    table = counts.mapInArrow(add, "kind int, token string, known long, uses long, base double, score double")
-    return table, total, np.log10((kinds[:, 2] + 0.5) / (kinds[:, 2].sum() + 0.5 * KINDS))
+    each = docs.where("not held_out").select("text").mapInArrow(count, "token string, count long")
+    return each.groupBy("token").agg(F.sum("count").alias("count"))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -219,59 +228,71 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
     """
     split = docs.select("doc_id", "text", held_out().alias("held_out"))
-    table, total, of_kind = scored_tokens(materialise(token_counts(split.select("text", "held_out"))))
-    tokens = materialise(table)
-    short = tokens.where(F.octet_length("token") <= COMMON_WORD_BYTES)
-    common = short.where((F.col("uses") > 0) & (F.col("uses") >= COMMON_SHARE * total)).toPandas()
-    places: list[dict[bytes, int]] = [{} for _ in range(KINDS)]
-    for i, (kind, word) in enumerate(zip(common["kind"], common["token"])):
-        places[kind][word.encode()] = i
-    known, base, score = (common[c].to_numpy(float) for c in ("known", "base", "score"))
+    grams = materialise(scored_grams(materialise(gram_counts(split))))
+    gram, cost = common_grams(grams)
+    words = materialise(word_counts(split))
+    total, different = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("token")).first()
+    short = (F.octet_length("token") <= COMMON_WORD_BYTES) & (F.col("count") >= COMMON_SHARE * total)
+    common = words.where(short).toArrow()
+    smoothed = total + 0.5 * (different + 1)
+    common_bases = np.log10((common["count"].to_numpy() + 0.5) / smoothed).tolist()
+    base_of = dict(zip([w.encode() for w in common["token"].to_pylist()], common_bases))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        costs_of = GramCosts(gram, cost)
         for batch in batches:
+            texts = _lowered(batch["text"])
+            starts = np.cumsum([0, *(len(t) + 9 for t in texts)])
+            score, rare_at, rare = np.zeros(len(texts)), [], []
+            for a, block in gram_blocks(texts):
+                inside = (block & 255) != START[0]
+                costs, unknown = costs_of(block)
+                sums = np.concatenate([[0.0], np.cumsum(np.where(inside, costs, 0.0))])
+                bounds = np.clip(starts - a, 0, len(block))
+                score += np.diff(sums[bounds])
+                unknown = unknown[inside[unknown]]
+                rare_at.append(unknown + a)
+                rare.append(block[unknown])
+            none = np.zeros(0, np.int64)
+            places = np.searchsorted(np.concatenate([none, *rare_at]), starts).astype(np.int32)
+            rare_grams = pa.ListArray.from_arrays(pa.array(places), pa.array(np.concatenate([none, *rare])))
             rows = []
-            for text in batch["text"].to_pylist():
-                kind, words = text_tokens(text)
-                place = places[kind]
-                found = np.array([place.get(w, -1) for w in words])
-                at = found[found >= 0]
-                sums = (int(known[at].sum()), float(base[at].sum()), float(score[at].sum() + of_kind[kind]))
-                rows.append((kind, len(words), *sums, [words[i] for i in np.flatnonzero(found < 0)]))
-            added = [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 6, _LOOKED_UP.values())]
+            for text in texts:
+                tokens = text_tokens(text)
+                found = [b for b in map(base_of.get, tokens) if b is not None]
+                others = [w for w in tokens if w not in base_of] if len(found) < len(tokens) else []
+                rows.append((len(tokens), len(found), sum(found), others))
+            n_tokens, known, base, others = list(zip(*rows)) or [[]] * 4
+            added = [pa.array(n_tokens, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64())]
+            added += [pa.array(score), pa.array(others, pa.list_(pa.string())), rare_grams]
             ids = [batch[c] for c in ("row", "doc_id", "held_out")]
-            yield pa.RecordBatch.from_arrays([*ids, *added], ["row", "doc_id", "held_out", *_LOOKED_UP])
-
-    partial = split.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        look_up,
-        "row long, doc_id long, held_out boolean,"
-        " kind int, n_tokens long, known long, base double, score double, others array<string>",
+            yield pa.RecordBatch.from_arrays([*ids, *added], ["row", "doc_id", "held_out", *sums_of, "words", "grams"])
+
+    sums_of = ["n_tokens", "n_known", "base_score", "score"]
+    partial = materialise(
+        split.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+            look_up,
+            "row long, doc_id long, held_out boolean, n_tokens long, n_known long,"
+            " base_score double, score double, words array<string>, grams array<long>",
+        )
     )
-    # The first row of a document carries the sums so far, each further one a token still to be looked up.
-    tokens_left = F.posexplode(F.concat(F.array(F.lit(None).cast("string")), "others")).alias("i", "token")
-    sums = ["n_tokens", "known", "base", "score"]
-    first = [F.when(F.col("i") == 0, F.col(c)).otherwise(F.lit(0)).alias(f"{c}_so_far") for c in sums]
-    each = partial.select("*", tokens_left).select("row", "doc_id", "held_out", "kind", "token", *first)
-    joined = each.join(tokens, ["kind", "token"], "left")
-    plus = lambda c: F.sum(F.col(f"{c}_so_far") + F.coalesce(c, F.lit(0)))
+    # The sums so far, and what the joins add for words and grams that not every task knows.
+    count = F.coalesce("count", F.lit(0))
+    rare_words = partial.select("row", F.explode("words").alias("token")).join(words, "token", "left")
+    rare_words = rare_words.select("row", (count > 0).cast("long").alias("n_known"), F.log10((count + 0.5) / smoothed).alias("base_score"))
+    rare_grams = partial.select("row", F.explode("grams").alias("gram")).join(grams, "gram")
+    every = partial.drop("words", "grams").unionByName(rare_words, allowMissingColumns=True)
+    every = every.unionByName(rare_grams.select("row", F.col("cost").alias("score")), allowMissingColumns=True)
     return (
-        joined.groupBy("row", "doc_id", "held_out")
+        every.groupBy("row")
         .agg(
-            F.sum("n_tokens_so_far").alias("n_tokens"),
-            plus("known").alias("n_known"),
+            F.max("doc_id").alias("doc_id"),
+            F.max("held_out").alias("held_out"),
+            F.sum("n_tokens").alias("n_tokens"),
+            F.sum("n_known").alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
-            plus("base").alias("base_score"),
-            plus("score").alias("score"),
+            F.sum("base_score").alias("base_score"),
+            F.sum("score").alias("score"),
         )
         .drop("row")
     )
-
-
-_LOOKED_UP = {
-    "kind": pa.int32(),
-    "n_tokens": pa.int64(),
-    "known": pa.int64(),
-    "base": pa.float64(),
-    "score": pa.float64(),
-    "others": pa.list_(pa.string()),
-}

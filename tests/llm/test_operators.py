@@ -6,11 +6,13 @@ import hashlib
 import itertools
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from sectio.llm import chat, fm_index, hamming_search, minhash, mixing, packing, ppm, run_length_index
 from sectio.llm import simhash, toxicity
@@ -220,14 +222,30 @@ def test_fingerprints_estimate_jaccard(docs, rows):
 def test_language_model_is_a_distribution(docs, spark):
     # Words of up to 12 letters over the two letters seen; longer words and other letters hold the rest.
     seen = ["a", "b", "ab", "ba", "aab", "bab", "abba"]
-    table = ppm.context_counts(spark.createDataFrame([(w,) for w in seen], "token string")).toPandas()
-    trie = ppm.ByteTrie(*(table[c].to_numpy(np.int64) for c in ("size", "gram", "n")))
     every = ["".join(w) for n in range(13) for w in itertools.product("ab", repeat=n)]
-    assert 0.5 < (10 ** trie.log10(pa.array(every))).sum() <= 1 + 1e-9
+    is_held_out = lambda i: zlib.crc32(str(i).encode()) % 5 == 1
+    learned, apart = itertools.filterfalse(is_held_out, itertools.count()), filter(is_held_out, itertools.count())
+    texts = spark.createDataFrame([*zip(learned, seen), *zip(apart, every)], "doc_id long, text string")
+    scored = ppm.score_documents(texts).toPandas()
+    assert scored.held_out.sum() == len(every)
+    assert 0.5 < (10 ** scored[scored.held_out].score).sum() <= 1 + 1e-9
     scored = ppm.score_documents(docs).toPandas()
     assert len(scored) == docs.count() and (scored.score < 0).all() and (scored.n_known <= scored.n_tokens).all()
 
 
+def test_language_model_reads_words_in_order(spark, monkeypatch):
+    said = "the old ferry crosses the wide river every morning before the market opens"
+    shuffled = " ".join(sorted(said.split()))
+    # By their ids, 3 and 5 are held out.
+    rows = spark.createDataFrame([(0, said), (1, said), (3, said), (5, shuffled)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in ppm.score_documents(rows).collect()}
+    assert scores[5] < scores[3] - 5
+    # Grams that no task knows beforehand get the same costs from the table.
+    monkeypatch.setattr(ppm, "COMMON_GRAMS", 3)
+    joined = {r.doc_id: r.score for r in ppm.score_documents(rows).collect()}
+    assert joined == pytest.approx(scores)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     path = tokenizer_path()
