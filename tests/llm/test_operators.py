@@ -246,6 +246,13 @@ def test_language_model_reads_words_in_order(spark, monkeypatch):
     assert joined == pytest.approx(scores)
 
 
+def test_language_model_keeps_rare_grams(spark):
+    common = spark.range(40).select(F.lit("a" * 50_000).alias("text"), F.lit(False).alias("held_out"))
+    rare = spark.createDataFrame([("qzxjkv", False)], "text string, held_out boolean")
+    counts = {r.gram: r.n for r in ppm.gram_counts(common.union(rare)).collect()}
+    assert counts[int.from_bytes(b"qzxjkv", "big")] == 1 and counts[int.from_bytes(b"aaaaaa", "big")] == 40 * 49_995
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     path = tokenizer_path()
