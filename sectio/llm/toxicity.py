@@ -182,13 +182,12 @@ def _terms(found: dict[str, int]) -> list[str]:
 def learn(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> dict:
     """Lexicon and weights from ``doc_id``, ``text`` and ``toxic`` (0 or 1).
 
-    Documents that begin or end with the same words count once, so that copies
-    don't make their own words look toxic.
+    Copies of a whole text with the same label count once, so that they don't
+    make their own words look toxic.
     """
     known = labelled.where("toxic is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic")
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    ends = {"_head": F.substring("text", 1, 40), "_tail": F.substring("text", -40, 40)}
-    once = sample.withColumns(ends).dropDuplicates(["_head"]).dropDuplicates(["_tail"]).select("text", "toxic")
+    once = sample.select("text", "toxic").distinct()
     once = once.repartition(once.sparkSession.sparkContext.defaultParallelism).persist()
     sums = dict(once.groupBy("toxic").count().collect())
     toxic, other = sums.get(1, 0), sums.get(0, 0)

@@ -193,6 +193,14 @@ def test_toxicity_is_learned(spark):
     assert [r.score for r in toxicity.with_scores(new, none).collect()] == [0, 0, 0]
 
 
+def test_toxicity_learns_from_texts_with_a_shared_header(spark):
+    # Invented labels: documents with the made-up insult are toxic. All have one header and one footer.
+    header, footer = "posted in the general section of the town forum: ", " -- sent from the reading room of the library"
+    data = [(i, header + " ".join(words(i, 20)) + (" grumblefink" if i % 2 else "") + footer, i % 2) for i in range(160)]
+    model = toxicity.learn(spark.createDataFrame(data, "doc_id long, text string, toxic int"))
+    assert any("grumblefink".startswith(t) for t in model["terms"]) and model["base"] == 0
+
+
 def test_simhash_groups(docs, rows):
     prints = {r[0]: simhash.fingerprint(r[1] or "") for r in rows}
     group = {k: k for k in prints}
