@@ -16,11 +16,12 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sectio.llm import text as tx
+from sectio.operators.common import salted_self_pairs
 from sectio.operators.components import component_labels
 from sectio.session import materialise
 
@@ -94,11 +95,10 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     """``doc_id`` and ``class_id``: the smallest doc_id among the documents linked to it.
 
     Texts are reduced to distinct ones first, so copies never meet in a band.
-    Inside a band's bucket each text is a candidate of the bucket's first text
-    and of its neighbour in fingerprint order, which keeps candidates linear in
-    the bucket's size.  A candidate becomes a link when the exact Jaccard
-    similarity of the shingle sets reaches ``min_similarity``.  Rows without a
-    doc_id are left out.
+    Every two texts that share a band are compared, and linked when the exact
+    Jaccard similarity of their shingle sets reaches ``min_similarity``.  A large
+    bucket is cut into blocks that meet pairwise in tasks of their own, and only
+    links leave a task.  Rows without a doc_id are left out.
     """
     known = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = known.select("doc_id", "text", F.sha2("text", 256).alias("digest"))
@@ -109,17 +109,13 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
         f"transform(sequence(0, {PERMUTATIONS // BAND_SLOTS - 1}),"
         f" i -> struct(i as band, substr(fingerprint, {4 * BAND_SLOTS} * i + 1, {4 * BAND_SLOTS}) as part))"
     )
-    bucket = Window.partitionBy("key").orderBy("fingerprint", "id")
-    keyed = prints.select("id", "fingerprint", F.explode(bands).alias("key"))
-    others = F.array(F.first("id").over(bucket), F.lag("id").over(bucket)).alias("others")
-    near = keyed.select("id", others).select("id", F.explode("others").alias("other"))
-    pairs = near.where("other <> id").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+    keyed = materialise(prints.select("id", F.explode(bands).alias("key")))
+    sizes = keyed.groupBy("key").agg(F.count("id").alias("_n")).where("_n > 1")
     shingled = with_shingles(single.select("id", "text"))
-    left = shingled.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
-    right = shingled.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
-    both = pairs.distinct().join(left, "a").join(right, "b")
-    shared = both.withColumn("n", F.size(F.array_intersect("sa", "sb")))
-    links = shared.where(F.col("n") >= min_similarity * (F.size("sa") + F.size("sb") - F.col("n"))).select("a", "b")
+    met = keyed.join(sizes.select("key"), "key", "left_semi").join(shingled, "id")
+    pairs = salted_self_pairs(met, "key", ["shingles"], "id", key_sizes=sizes)
+    shared, total = F.size(F.array_intersect("shingles_a", "shingles_b")), F.size("shingles_a") + F.size("shingles_b")
+    links = pairs.where(shared >= min_similarity * (total - shared)).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     labels = component_labels(links)
     owner = members.join(single.select("digest", "id"), "digest").select("doc_id", "id")
     labelled = owner.join(labels.withColumnRenamed("node", "id"), "id", "left")

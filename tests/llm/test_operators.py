@@ -227,6 +227,18 @@ def test_fingerprints_estimate_jaccard(docs, rows):
     assert classes[10] == classes[11] == 0 and classes[12] == 12
 
 
+def test_copies_edited_in_different_places_join_their_original(spark):
+    rng, original = random.Random(5), [f"w{i}" for i in range(100)]
+    texts = [original]
+    for n in range(1, 61):
+        places = rng.sample(range(5, 95), 2)
+        texts.append([f"new{n}" if i in places else w for i, w in enumerate(original)])
+    # The original has neither the smallest nor the largest id.
+    rows = [((i + 30) % 61, " ".join(t)) for i, t in enumerate(texts)]
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 61 and {r.class_id for r in found} == {0}
+
+
 def test_language_model_is_a_distribution(docs, spark):
     # Words of up to 12 letters over the two letters seen; longer words and other letters hold the rest.
     seen = ["a", "b", "ab", "ba", "aab", "bab", "abba"]
