@@ -24,21 +24,13 @@ from sectio.operators import sections as sc
 from sectio.operators import stats as st
 from sectio.operators import titles as tt
 from sectio.session import checkpoint_root, materialise, run_folder
-from sectio.settings import ALIGNMENT_SUPPORT, EDITIONS, MULTILINGUAL_PRESET, RARE_TOKEN_THRESHOLD
+from sectio.settings import ALIGNMENT_SUPPORT, EDITIONS, MULTILINGUAL_PRESET, RARE_TOKEN_THRESHOLD, SINGLE_LANGUAGE_PRESET
 from sectio.sources import entities as ent
 from sectio.sources import pages as pg
 from sectio.sources import saved as sv
 from sectio.sources import writers as wr
 from sectio.sources.tables import base_stop_list, read_table, stop_headings
 
-# Supports used when a job runs on a small corpus, down to a few dozen baskets.
-# Runs over full corpora pass the presets in ``settings`` (0.0002 multilingual,
-# 0.00001 single-language), which need a count of 1 below 5,000 and 100,000
-# baskets and so make every subset of every basket frequent there.
-SMALL_MULTILINGUAL_SUPPORT = 0.04
-SMALL_ENTITY_SUPPORT = 0.07
-SMALL_SINGLE_LANGUAGE_SUPPORT = 0.01
-SMALL_MIN_CONFIDENCE = 0.1
 TOKEN_PAIR_SUPPORT = 0.002
 
 PAGE_COLUMNS = ["wiki", "id", "ns", "title", "redirect_title", "revision_id", "revision_timestamp", "revision_text"]
@@ -294,7 +286,7 @@ def pair_baskets(spark: SparkSession, data_dir: str, lang_a: str = "enwiki", lan
 
 
 def pair_itemsets(spark: SparkSession, data_dir: str, lang_a: str = "enwiki", lang_b: str = "dewiki",
-                  min_support: float = SMALL_MULTILINGUAL_SUPPORT) -> DataFrame:
+                  min_support: float = ALIGNMENT_SUPPORT) -> DataFrame:
     """Frequent itemsets of every size for one edition pair."""
     return mn.frequent_itemsets(al.pair_baskets(entity_sections_table(spark, data_dir), lang_a, lang_b), min_support)
 
@@ -382,7 +374,7 @@ def _multilingual(spark: SparkSession, data_dir: str, min_support: float):
     return baskets, itemsets
 
 
-def multilingual_itemsets(spark: SparkSession, data_dir: str, min_support: float = SMALL_MULTILINGUAL_SUPPORT) -> DataFrame:
+def multilingual_itemsets(spark: SparkSession, data_dir: str, min_support: float = MULTILINGUAL_PRESET[0]) -> DataFrame:
     """Frequent itemsets of the saved baskets, written as JSON lines."""
     _, itemsets = _multilingual(spark, data_dir, min_support)
     folder = run_folder(spark, "multilingual_itemsets")
@@ -391,8 +383,8 @@ def multilingual_itemsets(spark: SparkSession, data_dir: str, min_support: float
     return stored
 
 
-def multilingual_rules(spark: SparkSession, data_dir: str, min_support: float = SMALL_MULTILINGUAL_SUPPORT,
-                       min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
+def multilingual_rules(spark: SparkSession, data_dir: str, min_support: float = MULTILINGUAL_PRESET[0],
+                       min_confidence: float = MULTILINGUAL_PRESET[1]) -> DataFrame:
     """Association rules of the saved baskets, written as JSON lines."""
     _, itemsets = _multilingual(spark, data_dir, min_support)
     itemsets = _cut(itemsets)
@@ -420,8 +412,8 @@ def rules_from_saved_itemsets(spark: SparkSession, data_dir: str,
     return stored
 
 
-def rules_with_lift(spark: SparkSession, data_dir: str, min_support: float = SMALL_MULTILINGUAL_SUPPORT,
-                    min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
+def rules_with_lift(spark: SparkSession, data_dir: str, min_support: float = MULTILINGUAL_PRESET[0],
+                    min_confidence: float = MULTILINGUAL_PRESET[1]) -> DataFrame:
     """Multilingual rules with support and lift."""
     baskets, itemsets = _multilingual(spark, data_dir, min_support)
     itemsets = _cut(itemsets)
@@ -429,23 +421,23 @@ def rules_with_lift(spark: SparkSession, data_dir: str, min_support: float = SMA
     return mn.rules_with_lift(mn.association_rules(itemsets, min_confidence), itemsets, n)
 
 
-def cross_language_rules(spark: SparkSession, data_dir: str, min_support: float = SMALL_MULTILINGUAL_SUPPORT,
-                         min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
+def cross_language_rules(spark: SparkSession, data_dir: str, min_support: float = MULTILINGUAL_PRESET[0],
+                         min_confidence: float = MULTILINGUAL_PRESET[1]) -> DataFrame:
     """Multilingual rules predicting a heading of an edition absent from the antecedent."""
     _, itemsets = _multilingual(spark, data_dir, min_support)
     itemsets = _cut(itemsets)
     return mn.cross_language_rules(mn.association_rules(itemsets, min_confidence))
 
 
-def export_itemsets_json(spark: SparkSession, data_dir: str, min_support: float = SMALL_MULTILINGUAL_SUPPORT) -> DataFrame:
+def export_itemsets_json(spark: SparkSession, data_dir: str, min_support: float = MULTILINGUAL_PRESET[0]) -> DataFrame:
     """Frequent itemsets written as valid JSON lines; returns the lines written."""
     _, itemsets = _multilingual(spark, data_dir, min_support)
     path = wr.write_itemsets(itemsets, f"{run_folder(spark, 'export_itemsets_json')}/json")
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-def export_rules_json(spark: SparkSession, data_dir: str, min_support: float = SMALL_MULTILINGUAL_SUPPORT,
-                      min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
+def export_rules_json(spark: SparkSession, data_dir: str, min_support: float = MULTILINGUAL_PRESET[0],
+                      min_confidence: float = MULTILINGUAL_PRESET[1]) -> DataFrame:
     """Association rules written as valid JSON lines; returns the lines written."""
     _, itemsets = _multilingual(spark, data_dir, min_support)
     rules = mn.association_rules(_cut(itemsets), min_confidence)
@@ -453,8 +445,8 @@ def export_rules_json(spark: SparkSession, data_dir: str, min_support: float = S
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-def recommend_entity_sections(spark: SparkSession, data_dir: str, min_support: float = SMALL_ENTITY_SUPPORT,
-                              min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
+def recommend_entity_sections(spark: SparkSession, data_dir: str, min_support: float = MULTILINGUAL_PRESET[0],
+                              min_confidence: float = MULTILINGUAL_PRESET[1]) -> DataFrame:
     """Headings to add to each entity's articles, from rules mined on the multilingual entity baskets."""
     baskets = materialise(entity_baskets_table(spark, data_dir))
     rules = mn.association_rules(_cut(mn.frequent_itemsets(baskets, min_support)), min_confidence)
@@ -474,7 +466,7 @@ def build_title_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def single_language_itemsets(spark: SparkSession, data_dir: str,
-                             min_support: float = SMALL_SINGLE_LANGUAGE_SUPPORT) -> DataFrame:
+                             min_support: float = SINGLE_LANGUAGE_PRESET[0]) -> DataFrame:
     """Frequent heading itemsets of the single-language baskets, written as JSON lines."""
     itemsets = mn.frequent_itemsets(title_baskets(spark, data_dir), min_support)
     folder = run_folder(spark, "single_language_itemsets")
@@ -483,8 +475,8 @@ def single_language_itemsets(spark: SparkSession, data_dir: str,
     return stored
 
 
-def single_language_rules(spark: SparkSession, data_dir: str, min_support: float = SMALL_SINGLE_LANGUAGE_SUPPORT,
-                          min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
+def single_language_rules(spark: SparkSession, data_dir: str, min_support: float = SINGLE_LANGUAGE_PRESET[0],
+                          min_confidence: float = SINGLE_LANGUAGE_PRESET[1]) -> DataFrame:
     """Association rules of the single-language baskets, written as JSON lines."""
     itemsets = _cut(mn.frequent_itemsets(title_baskets(spark, data_dir), min_support))
     rules = mn.association_rules(itemsets, min_confidence).select(*mn.RULE_COLUMNS)
@@ -499,8 +491,8 @@ def title_heading_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.title_heading_frequencies(title_baskets(spark, data_dir))
 
 
-def recommend_sections(spark: SparkSession, data_dir: str, min_support: float = SMALL_SINGLE_LANGUAGE_SUPPORT,
-                       min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
+def recommend_sections(spark: SparkSession, data_dir: str, min_support: float = SINGLE_LANGUAGE_PRESET[0],
+                       min_confidence: float = SINGLE_LANGUAGE_PRESET[1]) -> DataFrame:
     """Suggested headings for each single-language article from the mined rules."""
     baskets = title_baskets(spark, data_dir)
     itemsets = _cut(mn.frequent_itemsets(baskets, min_support))
@@ -508,8 +500,8 @@ def recommend_sections(spark: SparkSession, data_dir: str, min_support: float =
 
 
 def evaluate_section_recommendations(spark: SparkSession, data_dir: str,
-                                     min_support: float = SMALL_SINGLE_LANGUAGE_SUPPORT,
-                                     min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
+                                     min_support: float = SINGLE_LANGUAGE_PRESET[0],
+                                     min_confidence: float = SINGLE_LANGUAGE_PRESET[1]) -> DataFrame:
     """How often the mined rules bring back a heading hidden from its article."""
     return mn.evaluate_recommendations(title_baskets(spark, data_dir), min_support, min_confidence)
 
@@ -582,8 +574,8 @@ def dump_files_to_alignment(spark: SparkSession, data_dir: str, page_dumps: dict
     return al.in_ranking_order(aligned)
 
 
-def dumps_to_multilingual_rules(spark: SparkSession, data_dir: str, min_support: float = SMALL_ENTITY_SUPPORT,
-                                min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
+def dumps_to_multilingual_rules(spark: SparkSession, data_dir: str, min_support: float = MULTILINGUAL_PRESET[0],
+                                min_confidence: float = MULTILINGUAL_PRESET[1]) -> DataFrame:
     """The whole multilingual rule job: dumps to baskets, itemsets and rules.
 
     Stages written under one run folder: ``articles``, ``links`` (and
@@ -601,8 +593,8 @@ def dumps_to_multilingual_rules(spark: SparkSession, data_dir: str, min_support:
     return _rule_stages(baskets, folder, min_support, min_confidence)
 
 
-def titles_to_rules(spark: SparkSession, data_dir: str, min_support: float = SMALL_SINGLE_LANGUAGE_SUPPORT,
-                    min_confidence: float = SMALL_MIN_CONFIDENCE) -> DataFrame:
+def titles_to_rules(spark: SparkSession, data_dir: str, min_support: float = SINGLE_LANGUAGE_PRESET[0],
+                    min_confidence: float = SINGLE_LANGUAGE_PRESET[1]) -> DataFrame:
     """The whole single-language job: raw title lists to baskets, itemsets and rules.
 
     Stages written under one run folder: ``null_sections`` (rows without a
@@ -617,8 +609,8 @@ def titles_to_rules(spark: SparkSession, data_dir: str, min_support: float = SMA
     return _rule_stages(baskets, folder, min_support, min_confidence)
 
 
-def mine_basket_files(spark: SparkSession, path: str, min_support: float = SMALL_MULTILINGUAL_SUPPORT,
-                      min_confidence: float = SMALL_MIN_CONFIDENCE, num_partitions: int | None = None) -> DataFrame:
+def mine_basket_files(spark: SparkSession, path: str, min_support: float = MULTILINGUAL_PRESET[0],
+                      min_confidence: float = MULTILINGUAL_PRESET[1], num_partitions: int | None = None) -> DataFrame:
     """Itemsets and rules from saved basket text at ``path``, each line a basket; returns the written rules."""
     baskets = sv.read_basket_lines(sv.read_text_lines(spark, path))
     return _rule_stages(baskets, run_folder(spark, "mine_basket_files"), min_support, min_confidence, num_partitions)

@@ -479,8 +479,8 @@ def test_recommend_sections_small(spark):
 def test_recommend_sections_matches_brute_force(spark, sf001):
     from sectio.plans import jobs
     baskets = {r.page_id: list(r.items) for r in jobs.title_baskets(spark, sf001).collect()}
-    rules = [(list(r.antecedent), r.consequent[0]) for r in jobs.single_language_rules(spark, sf001).collect()]
-    got = {r.page_id: list(r.suggestions) for r in jobs.recommend_sections(spark, sf001).collect()}
+    rules = [(list(r.antecedent), r.consequent[0]) for r in jobs.single_language_rules(spark, sf001, 0.01, 0.1).collect()]
+    got = {r.page_id: list(r.suggestions) for r in jobs.recommend_sections(spark, sf001, 0.01, 0.1).collect()}
     assert rules and got == _recommend_by_hand(baskets, rules)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import inspect
 import json
 import os
 from collections import Counter
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from sectio.operators import align as al
 from sectio.operators import mining as mn
 from sectio.plans import jobs
+from sectio.settings import MULTILINGUAL_PRESET, SINGLE_LANGUAGE_PRESET
 
 
 def _bag(rows):
@@ -60,24 +62,24 @@ def test_dumps_to_alignment(spark, request, folder):
 
 
 def test_titles_to_rules(spark, sf001):
-    got = jobs.titles_to_rules(spark, sf001)
-    want = jobs.single_language_rules(spark, sf001)
+    got = jobs.titles_to_rules(spark, sf001, 0.01, 0.1)
+    want = jobs.single_language_rules(spark, sf001, 0.01, 0.1)
     assert got.columns == ["antecedent", "consequent", "confidence"]
     assert _bag(got.collect()) == _bag(want.collect())
     folder = _run_folder(got)
     baskets = jobs.title_baskets(spark, sf001).collect()
     assert sorted(_text_lines(f"{folder}/baskets_text")) == sorted("\t".join(r.items) for r in baskets)
-    itemsets = jobs.single_language_itemsets(spark, sf001).collect()
+    itemsets = jobs.single_language_itemsets(spark, sf001, 0.01).collect()
     saved = [json.loads(x) for x in _text_lines(f"{folder}/itemsets_json")]
     assert _bag((s["items"], s["freq"]) for s in saved) == _bag((r.items, r.freq) for r in itemsets)
     assert len(_text_lines(f"{folder}/rules_json")) == len(want.collect())
 
 
 def test_dumps_to_multilingual_rules(spark, sf001):
-    got = jobs.dumps_to_multilingual_rules(spark, sf001)
+    got = jobs.dumps_to_multilingual_rules(spark, sf001, 0.07, 0.1)
     baskets = jobs.entity_baskets_table(spark, sf001)
-    itemsets = mn.frequent_itemsets(baskets, jobs.SMALL_ENTITY_SUPPORT)
-    want = mn.association_rules(itemsets, jobs.SMALL_MIN_CONFIDENCE).select(*mn.RULE_COLUMNS)
+    itemsets = mn.frequent_itemsets(baskets, 0.07)
+    want = mn.association_rules(itemsets, 0.1).select(*mn.RULE_COLUMNS)
     assert _bag(got.collect()) == _bag(want.collect())
     assert all(list(r.antecedent) == sorted(r.antecedent) for r in got.collect())
     folder = _run_folder(got)
@@ -119,9 +121,9 @@ def test_cross_language_section_gaps_by_hand(spark, sf001):
 
 
 def test_cross_language_rules_by_hand(spark, sf001):
-    rules = jobs.multilingual_rules(spark, sf001)
+    rules = jobs.multilingual_rules(spark, sf001, 0.04, 0.1)
     got = {(tuple(r.antecedent), r.consequent[0]): r.consequent_lang
-           for r in jobs.cross_language_rules(spark, sf001).collect()}
+           for r in jobs.cross_language_rules(spark, sf001, 0.04, 0.1).collect()}
     want = {}
     for r in rules.collect():
         lang = r.consequent[0].split(":", 1)[0]
@@ -131,12 +133,12 @@ def test_cross_language_rules_by_hand(spark, sf001):
 
 
 def test_json_exports_round_trip(spark, sf001):
-    itemsets = {(tuple(r.items), r.freq) for r in jobs.multilingual_itemsets(spark, sf001).collect()}
-    lines = [json.loads(r.line) for r in jobs.export_itemsets_json(spark, sf001).collect()]
+    itemsets = {(tuple(r.items), r.freq) for r in jobs.multilingual_itemsets(spark, sf001, 0.04).collect()}
+    lines = [json.loads(r.line) for r in jobs.export_itemsets_json(spark, sf001, 0.04).collect()]
     assert all(set(x) == {"items", "freq"} for x in lines)
     assert {(tuple(x["items"]), x["freq"]) for x in lines} == itemsets and len(lines) == len(itemsets)
-    rules = _bag((r.antecedent, r.consequent, round(r.confidence, 12)) for r in jobs.multilingual_rules(spark, sf001).collect())
-    rule_lines = [json.loads(r.line) for r in jobs.export_rules_json(spark, sf001).collect()]
+    rules = _bag((r.antecedent, r.consequent, round(r.confidence, 12)) for r in jobs.multilingual_rules(spark, sf001, 0.04, 0.1).collect())
+    rule_lines = [json.loads(r.line) for r in jobs.export_rules_json(spark, sf001, 0.04, 0.1).collect()]
     assert all(set(x) == {"antecedent", "consequent", "confidence"} for x in rule_lines)
     assert _bag((x["antecedent"], x["consequent"], round(x["confidence"], 12)) for x in rule_lines) == rules
 
@@ -179,3 +181,13 @@ def test_recommend_entity_sections_by_hand(spark, sf001):
     got = {(r.entity_id, r.lang): list(r.suggestions)
            for r in jobs.recommend_entity_sections(spark, sf001, support, confidence).collect()}
     assert rules and want and got == want
+
+
+def test_mining_jobs_default_to_the_presets():
+    for job in (jobs.multilingual_rules, jobs.rules_with_lift, jobs.cross_language_rules, jobs.export_rules_json,
+                jobs.recommend_entity_sections, jobs.dumps_to_multilingual_rules, jobs.mine_basket_files):
+        defaults = inspect.signature(job).parameters
+        assert (defaults["min_support"].default, defaults["min_confidence"].default) == MULTILINGUAL_PRESET
+    for job in (jobs.single_language_rules, jobs.recommend_sections, jobs.titles_to_rules):
+        defaults = inspect.signature(job).parameters
+        assert (defaults["min_support"].default, defaults["min_confidence"].default) == SINGLE_LANGUAGE_PRESET
