@@ -6,19 +6,22 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sectio.llm import fm_index, hamming_search, mixing, packing, ppm, run_length_index, simhash, toxicity
+from sectio.llm import fm_index, hamming_search, mixing, packing, ppm, quality, run_length_index, simhash
+from sectio.llm import source_divergence, token_alignment, toxicity
 from sectio.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return read_table(spark, data_dir, "documents", ["doc_id", "text", *more])
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(folder: str | None = None, file: str = TOKENIZER_FILE) -> str:
+    """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -59,3 +62,20 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document under a model of four fifths of them."""
     return ppm.score_documents(_documents(spark, data_dir))
+
+
+def token_alignment_scores(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its links are."""
+    files = [tokenizer_path(tokenizers, name) for name in (BYTE_LEVEL_FILE, PIECE_FILE)]
+    return token_alignment.align_tokenizers(_documents(spark, data_dir), *files)
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary lies from those of the same language, and its most telling terms."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents", ["text", "lang", "source"]))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones that are not held out."""
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "quality"])
+    return quality.score_documents(_documents(spark, data_dir, "n_chars"), labels, ["n_chars"])
