@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import FMClassificationModel, FMClassifier
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +67,9 @@ def with_features(docs: DataFrame, metadata: Sequence[str] = ()) -> DataFrame:
     reached = lambda x: F.least((x * NUMBER_STEPS).cast("int"), F.lit(NUMBER_STEPS - 1))
     steps = F.transform("_numbers", lambda x: F.transform(F.sequence(F.lit(0), F.lit(NUMBER_STEPS - 1)), lambda s: (s == reached(x)).cast("double")))
     rows = rows.withColumn("_steps", array_to_vector(F.flatten(steps)))
+    # Without the hint the assembler would read a row to learn the size.
+    size = len(numbers) * NUMBER_STEPS
+    rows = VectorSizeHint(inputCol="_steps", size=size, handleInvalid="optimistic").transform(rows)
     rows = HashingTF(numFeatures=HASHED_WORDS, binary=True, inputCol="_words", outputCol="_hashed").transform(rows)
     rows = Normalizer(p=1.0, inputCol="_hashed", outputCol="_weighed").transform(rows)
     joined = VectorAssembler(inputCols=["_weighed", "_steps"], outputCol="features").transform(rows)
