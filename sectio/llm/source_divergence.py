@@ -2,7 +2,8 @@
 
 A text is split at ASCII white space into chunks.  Chunks are counted for each
 document first; every chunk that the corpus holds is split into terms once, and
-its terms are joined back to the counts.  A term is a run of ASCII letters and
+its terms take over the counts.  A row holds a chunk's or a term's counts in all
+sources, of which a language has few.  A term is a run of ASCII letters and
 non-ASCII characters, with A to Z in lower case.  A language keeps the terms that
 enough of its documents hold.
 
@@ -17,85 +18,114 @@ for each; an empty table stays empty.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectio.operators.common import salted_self_pairs
-from sectio.session import materialise
+from sectio.llm import text as tx
+from sectio.operators.common import bounded_broadcast
+from sectio.session import materialise, run_folder
+from sectio.sources.writers import store
 
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 LEAST_DOCUMENTS = 3
 MOST_TERMS = 200
-# Chunks that a task counts before it hands them on.
-HELD_CHUNKS = 500_000
+# Text that is split at once, and chunks that a task holds before it hands them on.
+HELD_BYTES = 1 << 25
+HELD_CHUNKS = 1_000_000
 SCALE = 1_000_000_000
 
 _GROUP = ["lang", "source"]
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def chunk_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """Occurrences of each chunk: ``lang, source, chunk, doc, n``.
+def _summed(chunks: pa.Table) -> pa.Table:
+    """One row for each source and chunk; ``first`` and ``last`` are the outermost documents."""
+    how = [("n", "sum"), ("documents", "sum"), ("first", "min"), ("last", "max")]
+    return chunks.group_by([*_GROUP, "chunk"], use_threads=False).aggregate(how).rename_columns(_CHUNK_COLUMNS)
 
-    The first ``least_documents`` documents of a task that hold a chunk have rows
-    of their own, enough to tell whether so many hold it; later ones add to the last.
-    """
 
-    def rows(held: dict) -> pa.RecordBatch:
-        flat = [(*group, chunk, *row) for group, own in held.items() for chunk, each in own.items() for row in each]
-        lang, source, chunk, doc, n = list(zip(*flat)) or [[]] * 5
-        columns = [pa.array(lang, pa.string()), pa.array(source, pa.string()), pa.array(chunk, pa.binary()).cast(pa.string())]
-        columns += [pa.array(doc, pa.int64()), pa.array(n, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, [*_GROUP, "chunk", "doc", "n"])
+def chunk_counts(docs: DataFrame) -> DataFrame:
+    """Occurrences ``n`` and ``documents`` of each chunk of a source, with the first and last document.
+
+    A task may have several rows for a chunk, of different documents.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        doc, held = TaskContext.get().partitionId() << 40, defaultdict(dict)
+        document, held = TaskContext.get().partitionId() << 40, []
         for batch in batches:
-            for lang, source, text in zip(*(batch[c].to_pylist() for c in (*_GROUP, "text"))):
-                doc += 1
-                own = held[lang, source]
-                for chunk, n in Counter(text.encode().split()).items():
-                    each = own.setdefault(chunk, [])
-                    if len(each) < least_documents:
-                        each.append([doc, n])
-                    else:
-                        each[-1][1] += n
-                if sum(map(len, held.values())) > HELD_CHUNKS:
-                    yield rows(held)
-                    held.clear()
-        yield rows(held)
-
-    return docs.mapInArrow(count, "lang string, source string, chunk string, doc long, n long")
+            _, offsets = tx.utf8(batch["text"])
+            for a, b in tx.chunks(offsets, HELD_BYTES):
+                part = pa.table(batch.slice(a, b - a))
+                chunks = pc.ascii_split_whitespace(part["text"].combine_chunks())
+                owner = pc.list_parent_indices(chunks)
+                each = pa.table({"owner": owner, "chunk": pc.list_flatten(chunks)}).filter(pc.field("chunk") != "")
+                each = each.group_by(["owner", "chunk"], use_threads=False).aggregate([("chunk", "count")])
+                place = pc.add(each["owner"].cast(pa.int64()), document)
+                ones = pa.array(np.ones(len(each), np.int64))
+                columns = [*(part[c].take(each["owner"]) for c in _GROUP), each["chunk"], each["chunk_count"], ones, place, place]
+                held.append(_summed(pa.table(columns, _CHUNK_COLUMNS)))
+                document += b - a
+                if sum(map(len, held)) > HELD_CHUNKS:
+                    yield from _summed(pa.concat_tables(held)).to_batches()
+                    held = []
+        if held:
+            yield from _summed(pa.concat_tables(held)).to_batches()
+
+    return docs.mapInArrow(count, "lang string, source string, chunk string, n long, documents long, first long, last long")
+
+
+_CHUNK_COLUMNS = [*_GROUP, "chunk", "n", "documents", "first", "last"]
 
 
 def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """Kept terms of each source that has them: ``lang, source, term, n``, and ``lang_n`` in the whole language."""
-    chunks = materialise(chunk_counts(docs, least_documents))
-    terms = chunks.select("chunk").distinct()
-    terms = terms.select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
-    terms = terms.select("chunk", F.translate("term", _UPPER, _UPPER.lower()).alias("term"))
-    counts = chunks.join(terms, "chunk").groupBy(*_GROUP, "term")
-    counts = materialise(counts.agg(F.sum("n").alias("n"), F.count_distinct("doc").alias("documents")))
-    kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("documents").alias("documents"))
-    kept = kept.where(F.col("documents") >= least_documents).drop("documents")
-    return counts.drop("documents").join(kept, ["lang", "term"])
-
-
-def share(n: str | int, total: str, terms: str = "terms") -> Column:
+    """Terms that ``least_documents`` (3 at most) of a language's documents hold, a row for each.
+
+    ``sources`` is an array of the sources that have the term and how often, and
+    ``lang_n`` their sum.
+    """
+    if least_documents > 3:
+        raise ValueError("at most 3 documents")
+    chunks = chunk_counts(docs).repartition("chunk").groupBy("chunk", *_GROUP).agg(
+        F.sum("n").alias("n"), F.sum("documents").alias("documents"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
+    # Up to two documents are known by their ends.  Three are enough, whichever they are.
+    known = F.when(F.col("documents") > 2, F.array(*map(F.lit, (-1, -2, -3)))).otherwise(F.array_distinct(F.array("first", "last")))
+    whole = chunks.groupBy("chunk").agg(F.collect_list(F.struct(*_GROUP, "n", known.alias("held_by"))).alias("counts"))
+    found = F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))
+    terms = whole.select(F.explode(F.transform(found, lambda t: F.translate(t, _UPPER, _UPPER.lower()))).alias("term"), "counts")
+    terms = terms.select("term", F.inline("counts")).repartition("lang", "term")
+    # The first of a row's documents carries its count.
+    terms = terms.select(*_GROUP, "term", "n", F.posexplode("held_by").alias("place", "document"))
+    terms = terms.groupBy("lang", "term", "source").agg(
+        F.sum(F.when(F.col("place") == 0, F.col("n")).otherwise(0)).alias("n"), F.count_distinct("document").alias("documents")
+    )
+    terms = terms.groupBy("lang", "term").agg(
+        F.sum("documents").alias("documents"), F.sum("n").alias("lang_n"), F.collect_list(F.struct("source", "n")).alias("sources")
+    )
+    return terms.where(F.col("documents") >= least_documents).drop("documents")
+
+
+def share_of(n: Column, total: Column, terms: Column) -> Column:
     """Smoothed share of a term that occurs ``n`` of ``total`` times, in billionths."""
-    return F.expr(f"1 + (cast({SCALE} as decimal(10, 0)) * cast({n} + 1 as decimal(20, 0))) div ({total} + {terms})")
+    scaled = F.lit(SCALE).cast("decimal(10, 0)") * (n + 1).cast("decimal(20, 0)")
+    return 1 + F.call_function("div", scaled, (total + terms).cast("decimal(20, 0)"))
+
+
+def share(n: str | int, total: str) -> Column:
+    return share_of(F.expr(str(n)), F.col(total), F.col("terms"))
 
 
 def difference(p: str, q: str) -> Column:
     return F.expr(f"(({p} - {q}) * ({p} - {q})) div {q}")
 
 
-def _source_pairs(counts: DataFrame, groups: DataFrame) -> DataFrame:
+def _source_pairs(terms: DataFrame, counts: DataFrame, groups: DataFrame) -> DataFrame:
     """``lang, source, item, value`` for each ordered pair of a language's sources, summed over all kept terms.
 
     Most terms are missing from most sources and have the shares of a zero count
@@ -114,15 +144,17 @@ def _source_pairs(counts: DataFrame, groups: DataFrame) -> DataFrame:
         own = pairs.join(times.withColumnRenamed("source", f"source_{s}"), ["lang", f"source_{s}"])
         own = own.withColumn("p", share("n", f"total_{s}"))
         parts.append(own.select(*names, (F.col("times") * (difference(p, q) - zero)).alias("value")))
-    rows = counts.join(groups, _GROUP).select(
-        F.struct("lang", "term").alias("key"), "source", share("n", "total").alias("p"), share(0, "total").alias("zero")
-    )
-    both = salted_self_pairs(rows, "key", ["p", "zero"], "source")
-    for a, b in ("ab", "ba"):
-        value = difference(f"p_{a}", f"p_{b}") - difference(f"p_{a}", f"zero_{b}")
-        value += difference(f"zero_{a}", f"zero_{b}") - difference(f"zero_{a}", f"p_{b}")
-        parts.append(both.select("key.lang", F.col(f"source_{a}").alias("source_a"), F.col(f"source_{b}").alias("source_b"),
-                                 value.alias("value")))
+    totals = groups.groupBy("lang", "terms").agg(F.map_from_entries(F.collect_list(F.struct("source", "total"))).alias("totals"))
+    both = terms.join(bounded_broadcast(totals), "lang")
+    zero_of = lambda total: share_of(F.lit(0), total, F.col("terms"))
+    side = lambda c: F.struct(
+        c["source"].alias("source"), share_of(c["n"], F.col("totals")[c["source"]], F.col("terms")).alias("p"),
+        zero_of(F.col("totals")[c["source"]]).alias("zero"))
+    both = both.select("lang", F.transform("sources", side).alias("sources"))
+    both = both.select("lang", "sources", F.explode("sources").alias("a")).select("lang", "a", F.explode("sources").alias("b"))
+    both = both.where("a.source <> b.source").select("lang", *(F.col(f"{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in ("source", "p", "zero")))
+    value = difference("p_a", "p_b") - difference("p_a", "zero_b") + zero - difference("zero_a", "p_b")
+    parts.append(both.select(*names, value.alias("value")))
     total = parts[0]
     for part in parts[1:]:
         total = total.unionByName(part)
@@ -141,14 +173,14 @@ def source_divergence(
     """
     text = lambda c: F.coalesce(c, F.lit("")).alias(c)
     docs = docs.select(*map(text, (*_GROUP, "text")))
-    counts = materialise(term_counts(docs, least_documents))
-    langs = counts.select("lang", "term", "lang_n").distinct().groupBy("lang")
-    langs = langs.agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_n").alias("lang_total"))
+    kept = store(term_counts(docs, least_documents), f"{run_folder(docs.sparkSession, 'source-divergence')}/terms")
+    counts = kept.select("lang", "term", "lang_n", F.inline("sources"))
+    langs = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_n").alias("lang_total"))
     totals = counts.groupBy(*_GROUP).agg(F.sum("n").alias("total"))
     groups = docs.select(*_GROUP).distinct().join(totals, _GROUP, "left").join(langs, "lang", "left")
     groups = materialise(groups.na.fill(0, ["total", "terms", "lang_total"]))
     # Without kept terms there is nothing to compare: every value is zero.
-    pairs = _source_pairs(counts, groups.where("terms > 0"))
+    pairs = _source_pairs(kept, counts, groups.where("terms > 0"))
     others = groups.where("terms = 0").select("lang", "source")
     none = others.join(others.withColumnRenamed("source", "item"), "lang").where("source <> item")
     pairs = pairs.unionByName(none.withColumn("value", F.lit(0).cast("long")))

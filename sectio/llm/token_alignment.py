@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -39,7 +40,7 @@ from sectio.sources.writers import store
 
 # A space and what follows, up to the next space after a character that isn't white space.
 _STRETCH = re.compile(r" (?:[^ ]++|(?<=\s) | ++\Z)*+")
-HELD_STRETCHES = 200_000
+HELD_STRETCHES = 250_000
 BLOCK_DOCUMENTS = 64
 
 
@@ -51,7 +52,7 @@ class Stretch:
     n_b: int
     groups: str
     n_groups: int
-    links: list[int]
+    links: array
 
 
 def byte_level_tokens(tokenizer: Tokenizer) -> dict[int, bytes]:
@@ -68,17 +69,24 @@ def piece_tokens(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     return [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
 
 
-def link_tokens(a: list[int], b: list[int], ends_a: list[int], ends_b: list[int]) -> Stretch:
-    """Groups and links of two token lists over the same bytes."""
-    groups, links, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-    while i < len(a):
+def link_tokens(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> Stretch:
+    """Groups and links of two token lists over the same bytes, from the tokens' sizes in bytes."""
+    groups, links, i, j, first_i, first_j = [], array("q"), 0, 0, 0, 0
+    left_a, left_b, end = sizes_a[0], sizes_b[0], len(a)
+    while True:
         links.append(a[i] << 32 | b[j])
-        end_a, end_b = ends_a[i], ends_b[j]
-        i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-        if end_a == end_b:
-            groups.append(",".join(map(str, a[first_i:i])) + "|" + ",".join(map(str, b[first_j:j])))
-            first_i, first_j = i, j
-    return Stretch(len(a), len(b), ";".join(groups), len(groups), links)
+        if left_a < left_b:
+            i, left_b = i + 1, left_b - left_a
+            left_a = sizes_a[i]
+        elif left_b < left_a:
+            j, left_a = j + 1, left_a - left_b
+            left_b = sizes_b[j]
+        else:
+            i, j = i + 1, j + 1
+            groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
+            if i == end:
+                return Stretch(len(a), len(b), ";".join(groups), len(groups), links)
+            first_i, first_j, left_a, left_b = i, j, sizes_a[i], sizes_b[j]
 
 
 class Aligner:
@@ -89,30 +97,31 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         self.bytes_a, self.bytes_b = byte_level_tokens(self.a), piece_tokens(self.b)
+        # The stretches of two spans of text; those of the older one move on when they are met again.
         self.known: dict[str, Stretch | None] = {}
+        self.older: dict[str, Stretch | None] = {}
 
     def learn(self, stretches: list[str]) -> None:
         """Encode stretches, each with its leading space, which the second tokenizer adds by itself."""
-        if len(self.known) > HELD_STRETCHES:
-            self.known.clear()
         all_a = self.a.encode_batch_fast(stretches, add_special_tokens=False)
         all_b = self.b.encode([s[1:] for s in stretches], num_threads=1)
         for stretch, a, b in zip(stretches, all_a, all_b):
             a = a.ids
             parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
             same = b"".join(parts_a) == b"".join(parts_b) == stretch.encode()
-            ends = [np.cumsum([len(p) for p in parts]).tolist() for parts in (parts_a, parts_b)]
-            self.known[stretch] = link_tokens(a, b, *ends) if same else None
+            self.known[stretch] = link_tokens(a, b, [*map(len, parts_a)], [*map(len, parts_b)]) if same else None
 
     def align(self, texts: list[str | None]) -> Iterator[list[Stretch]]:
         """The stretches of each text, in order; none if a tokenizer doesn't give one of them back."""
         if len(self.known) > HELD_STRETCHES:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         cut = [_STRETCH.findall(" " + text) if text else [] for text in texts]
-        if new := {s for stretches in cut for s in stretches if s not in self.known}:
-            self.learn(sorted(new))
+        new = set().union(*cut).difference(self.known)
+        self.known |= {s: self.older[s] for s in new if s in self.older}
+        if new := new.difference(self.older):
+            self.learn(list(new))
         for stretches in cut:
-            found = [self.known[s] for s in stretches]
+            found = [*map(self.known.__getitem__, stretches)]
             yield [] if None in found else found
 
 
