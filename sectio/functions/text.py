@@ -30,6 +30,8 @@ _UNICODE_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 # Code points U+0000 to U+0020 at either end, the trim used when reading basket text.
 _CONTROL_EDGE = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+
 # Wiki markup removed from single-language titles, in this order.
 MARKUP_TOKENS: tuple[str, ...] = ("[[", "]]", "''", "{{", "}}")
 
@@ -106,6 +108,19 @@ def token_section(tok: Column | str) -> Column:
     return F.when(F.instr(t, ":") > 0, F.regexp_extract(t, r"(?s)^[^:]*:(.*)$", 1))
 
 
+def parse_whole_object(text: Column, schema: str) -> Column:
+    """The members in ``schema`` of a text that is one JSON object and nothing else, otherwise null.
+
+    The parser stops at the first closing bracket and ignores what follows it.  So
+    the object is read as the first of two array elements, and counts only if the
+    last one, a hash of the text, has been read as well.
+    """
+    mark = F.xxhash64(text).cast("string")
+    array = F.concat(F.lit("["), text, F.lit(',{"_end":"'), mark, F.lit('"}]'))
+    found = F.from_json(array, f"array<struct<{schema}, _end: string>>", _JSON_OPTIONS)
+    return F.when((F.size(found) == 2) & (F.get(found, F.lit(1))["_end"] == mark), F.get(found, F.lit(0)))
+
+
 def edition_rank(lang: Column | str, editions: Sequence[str] = EDITIONS) -> Column:
     """0-based position of an edition in the ranking, null for unlisted codes."""
     pos = F.array_position(F.array(*[F.lit(e) for e in editions]), _col(lang)).cast("int")

@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 from sectio.functions.text import raw_inline_headings
 from sectio.operators import align as al
+from sectio.operators import dictionary as dc
 from sectio.operators import entity as en
 from sectio.operators import linking as ln
 from sectio.operators import mining as mn
+from sectio.operators import order as od
 from sectio.operators import sections as sc
+from sectio.operators import spelling as sp
 from sectio.operators import stats as st
 from sectio.operators import titles as tt
 from sectio.session import checkpoint_root, materialise, run_folder
@@ -645,3 +648,35 @@ def heading_alignment_stability(spark: SparkSession, data_dir: str, min_support:
 def heading_renames(spark: SparkSession, data_dir: str, dates: tuple | None = None) -> DataFrame:
     """Headings that articles lost between two dump dates, and what took their place."""
     return sc.heading_renames(*_dated_sections(spark, data_dir, dates))
+
+
+# ---------------------------------------------------------------- heading dictionaries
+
+def one_to_one_dictionary(spark: SparkSession, data_dir: str, min_support: float = ALIGNMENT_SUPPORT) -> DataFrame:
+    """Aligned heading pairs in which no heading has two counterparts in one other edition."""
+    return dc.one_to_one(al.align_sections(entity_sections_table(spark, data_dir), min_support, ordered=False))
+
+
+def learned_heading_translations(spark: SparkSession, data_dir: str, min_support: float = ALIGNMENT_SUPPORT,
+                                 rounds: int = 10) -> DataFrame:
+    """Translation probability of every aligned heading pair in both directions.
+
+    The log-likelihood after each round is written beside the result.
+    """
+    es = materialise(entity_sections_table(spark, data_dir))
+    aligned = materialise(al.align_sections(es, min_support, ordered=False))
+    translations, likelihoods = dc.learned_translations(es, aligned, rounds)
+    folder = run_folder(spark, "learned_heading_translations")
+    fit = spark.createDataFrame(list(enumerate(likelihoods, 1)), "round int, log_likelihood double")
+    wr.write_parquet(fit, f"{folder}/log_likelihood")
+    return wr.store(translations, f"{folder}/translations")
+
+
+def misspelled_headings(spark: SparkSession, data_dir: str, max_distance: int = sp.MOST_EDITS) -> DataFrame:
+    """Headings that are probably misspellings of a commoner one, with the likely correction."""
+    return sp.misspelled_headings(sections_table(spark, data_dir), max_distance)
+
+
+def heading_order_patterns(spark: SparkSession, data_dir: str, min_support: float = SINGLE_LANGUAGE_PRESET[0]) -> DataFrame:
+    """Orders in which the headings of an edition's articles follow each other."""
+    return od.heading_order_patterns(sections_table(spark, data_dir), min_support)

@@ -14,11 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectio.functions.text import parse_whole_object
 from sectio.settings import EDITIONS
 
-# Read as the only element of an array: text after the object then breaks the array or adds to it.
-_ENTITY_SCHEMA = "array<struct<id: variant, sitelinks: variant>>"
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+_ENTITY_SCHEMA = "id: variant, sitelinks: variant"
 
 
 def _without_trailing_comma(line: F.Column) -> F.Column:
@@ -35,9 +34,7 @@ def decode_entity_lines(lines: DataFrame, editions: Sequence[str] = EDITIONS) ->
     that yield no entity: blank, bracket, no_id or invalid_json.
     """
     body = _without_trailing_comma(F.col("line"))
-    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), _ENTITY_SCHEMA, _JSON_OPTIONS)
-    dec = lines.withColumn("body", body).withColumn("_parsed", parsed)
-    dec = dec.withColumn("j", F.when(F.size("_parsed") == 1, F.col("_parsed")[0]))
+    dec = lines.withColumn("body", body).withColumn("j", parse_whole_object(F.col("body"), _ENTITY_SCHEMA))
     is_object = F.col("j").isNotNull()
     id_is_string = F.expr("schema_of_variant(j.id)") == F.lit("STRING")
     entity_id = F.when(is_object & id_is_string, F.expr("variant_get(j.id, '$', 'string')"))

@@ -17,7 +17,7 @@ ARTICLE_COLUMNS = ["lang", "page_id", "title", "revision_id", "timestamp", "text
 # text element keeps its spaces and what stands around comments.
 PAGE_XML_SCHEMA = (
     "page array<struct<title: string, ns: long, id: long, redirect: struct<_title: string>, "
-    "revision: struct<id: long, timestamp: timestamp, text: string>>>"
+    "revision: struct<id: long, timestamp: timestamp, text: string>>>, end string"
 )
 
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
@@ -74,8 +74,11 @@ def decode_page_records(records: DataFrame) -> DataFrame:
     around the element are ignored.
     """
     element = _page_element(F.col("xml"))
-    wrapped = F.concat(F.lit("<r>"), element, F.lit("</r>"))
-    parsed = records.withColumn("_pages", F.from_xml(wrapped, PAGE_XML_SCHEMA, _XML_OPTIONS)["page"])
+    # The parser ignores what follows the root element, so a mark after the page shows that it was read to its end.
+    mark = F.xxhash64("xml").cast("string")
+    wrapped = F.concat(F.lit("<r>"), element, F.lit("<end>"), mark, F.lit("</end></r>"))
+    parsed = records.withColumn("_read", F.from_xml(wrapped, PAGE_XML_SCHEMA, _XML_OPTIONS))
+    parsed = parsed.withColumn("_pages", F.when(F.col("_read.end") == mark, F.col("_read.page"))).drop("_read")
     # A record without exactly one page keeps its row, with a null page.  Filters stay
     # behind the explode, so they do not parse the record again.
     parsed = parsed.select("*", F.explode_outer(F.when(F.size("_pages") == 1, F.col("_pages"))).alias("page"))
@@ -171,6 +174,6 @@ def read_page_dump(spark: SparkSession, path: str, wiki: str) -> DataFrame:
     records = raw.select(place.alias("record_id"), F.lit(wiki).alias("wiki"), "value")
     # What stands before the first page is no record.
     pages = records.where(~F.ltrim("value").rlike(r"^\s*(\z|<\?xml|<mediawiki)"))
-    end = F.when(F.contains("value", F.lit("</page>")), "</page>").otherwise("")
-    page = F.concat(F.lit("<page>"), F.substring_index("value", "</page>", 1), end)
+    after = F.when(F.contains("value", F.lit("</page>")), F.length(F.substring_index("value", "</page>", -1))).otherwise(0)
+    page = F.concat(F.lit("<page>"), F.substring("value", F.lit(1), F.length("value") - after))
     return pages.select("record_id", "wiki", page.alias("xml"))

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectio.functions.text import split_basket_line
+from sectio.functions.text import parse_whole_object, split_basket_line
 
-# Read as the only element of an array: text after the object then breaks the array or adds to it.
-_ITEMSET_SCHEMA = "array<struct<items: variant, freq: variant>>"
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+_ITEMSET_SCHEMA = "items: variant, freq: variant"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -24,8 +22,7 @@ def read_basket_lines(lines: DataFrame) -> DataFrame:
 
 
 def _decode_itemset_lines(lines: DataFrame) -> DataFrame:
-    parsed = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), _ITEMSET_SCHEMA, _JSON_OPTIONS)
-    dec = lines.withColumn("_parsed", parsed).withColumn("j", F.when(F.size("_parsed") == 1, F.col("_parsed")[0]))
+    dec = lines.withColumn("j", parse_whole_object(F.col("line"), _ITEMSET_SCHEMA))
     elements = F.try_variant_get(F.col("j.items"), "$", "array<variant>")
     all_strings = F.forall(elements, lambda x: F.schema_of_variant(x) == F.lit("STRING"))
     valid = (
