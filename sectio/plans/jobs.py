@@ -22,7 +22,9 @@ from sectio.operators import entity as en
 from sectio.operators import linking as ln
 from sectio.operators import mining as mn
 from sectio.operators import order as od
+from sectio.operators import redirects as rd
 from sectio.operators import sections as sc
+from sectio.operators import significance as sg
 from sectio.operators import spelling as sp
 from sectio.operators import stats as st
 from sectio.operators import titles as tt
@@ -680,3 +682,14 @@ def misspelled_headings(spark: SparkSession, data_dir: str, max_distance: int =
 def heading_order_patterns(spark: SparkSession, data_dir: str, min_support: float = SINGLE_LANGUAGE_PRESET[0]) -> DataFrame:
     """Orders in which the headings of an edition's articles follow each other."""
     return od.heading_order_patterns(sections_table(spark, data_dir), min_support)
+
+
+def significant_heading_pairs(spark: SparkSession, data_dir: str, false_discovery_rate: float = 0.05) -> DataFrame:
+    """Heading pairs that occur together more often than chance explains."""
+    return sg.significant_pairs(entity_sections_table(spark, data_dir), false_discovery_rate)
+
+
+def resolve_sitelinks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entity link with the article that it leads to through redirects."""
+    redirects = read_table(spark, data_dir, "page_redirects", ["redirect_id", "wiki", "title", "target"])
+    return rd.resolve_sitelinks(titles_table(spark, data_dir), article_keys_table(spark, data_dir), redirects)
