@@ -38,6 +38,21 @@ def text_part(text: str) -> Column:
     return F.expr(f"array(struct({fields}))")
 
 
+def joined_texts(parts: Column) -> Column:
+    """``parts`` with neighbouring texts made one, so that none can complete a control string begun in another."""
+    is_text = lambda part: F.coalesce(part["type"], F.lit("text")) == "text"
+    fields = lambda part, text: F.array(F.struct(part["type"].alias("type"), text.alias("text"), part["ref"].alias("ref"), part["tokens"].alias("tokens")))
+
+    def add(done: Column, part: Column) -> Column:
+        last, size = F.get(done, F.size(done) - 1), F.size(done)
+        both = F.concat(F.coalesce(last["text"], F.lit("")), F.coalesce(part["text"], F.lit("")))
+        more = F.concat(F.slice(done, F.lit(1), F.greatest(size - 1, F.lit(0))), fields(last, both))
+        return F.when((size > 0) & is_text(last) & is_text(part), more).otherwise(F.concat(done, fields(part, part["text"])))
+
+    none = F.expr("cast(array() as array<struct<type: string, text: string, ref: string, tokens: bigint>>)")
+    return F.aggregate(F.coalesce(parts, none), none, add)
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
     """One row per conversation from ``conv_id``, ``turn``, ``role`` and ``parts``.
 
@@ -48,7 +63,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """
     is_text = lambda part: F.coalesce(part["type"], F.lit("text")) == "text"
     shown = lambda part: F.when(is_text(part), escape(part["text"])).otherwise(F.concat(F.lit("<|"), part["type"], F.lit("|>")))
-    content = F.array_join(F.transform(F.coalesce("parts", F.array()), shown), "")
+    content = F.array_join(F.transform(joined_texts(F.col("parts")), shown), "")
     head = F.concat(F.lit("<|turn|>"), escape(F.col("role")), F.lit("<|text|>"))
     visited = turns.select(
         "conv_id", "turn", "role", head.alias("head"), content.alias("content"),

@@ -9,8 +9,8 @@ The codes are spread over shards of a fixed size with hash tables of their own;
 queries reach the shards in blocks, and a shard returns at most k rows for each.
 
 Defined cases: an embedding that is null, empty or shorter than 64 numbers has
-zero bits where numbers are missing; ties go to the smaller id; repeated ids are
-separate rows; an empty table gives an empty result.
+zero bits where numbers are missing; ties go to the smaller id; of rows
+with one id the smallest code counts; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -80,6 +80,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
 
     Both tables have ``id`` and ``code``; a query is left out of its own result by its id.
     """
+    codes, queries = (t.groupBy("id").agg(F.min("code").alias("code")) for t in (codes, queries))
     shards = -(-codes.count() // SHARD_CODES) or 1
     blocks = -(-queries.count() // BLOCK_QUERIES) or 1
     spread = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")

@@ -189,5 +189,6 @@ def mixed_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
     source = F.array("source")
     rules = plan_mix(docs.select("doc_id", word_count("text").alias("size"), source.alias("sources")), seed=seed)
     repeats = F.explode(F.array_repeat(F.lit(1), F.col("_taken").cast("int")))
-    taken = with_copies(docs, source, rules, seed).withColumn("_repeat", repeats)
-    return taken.select(*[F.col(f"`{c}`") for c in docs.columns])
+    # The columns travel as one, so that none can clash with those of the rules.
+    packed = docs.select("doc_id", "source", F.struct(*docs.columns).alias("document"))
+    return with_copies(packed, source, rules, seed).withColumn("_repeat", repeats).select("document.*")

@@ -110,13 +110,15 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     ``n_chars``, where there is one, is the new length.
     """
     names = docs.columns
+    # The columns travel as one, so that none can clash with the spans.
+    packed = docs.select("doc_id", "text", F.struct(*names).alias("document"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch["text"].to_pylist(), batch["repeated_spans"].to_pylist())
             texts = [_kept(text, spans)[1].decode(errors="ignore") if spans else text for text, spans in pairs]
-            columns = [pa.array(texts, pa.string()) if n == "text" else batch[n] for n in names]
+            columns = [pa.array(texts, pa.string()) if n == "text" else c for n, c in zip(names, batch["document"].flatten())]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    left = with_repeated_passages(docs).select(*names, "repeated_spans").mapInArrow(cut, docs.schema)
+    left = with_repeated_passages(packed).select("text", "document", "repeated_spans").mapInArrow(cut, docs.schema)
     return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in names else left

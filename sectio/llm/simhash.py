@@ -160,8 +160,9 @@ def near_duplicate_groups(
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """The document with the smallest doc_id of every group, once, with the columns of ``docs``.
 
-    Documents without a doc_id are kept.
+    Documents without a doc_id are all kept.
     """
     groups = near_duplicate_groups(docs.where("doc_id is not null"), shingle_words, most_bits)
-    rest = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(rest, F.col("doc_id") == F.col("_copy"), "left_anti").dropDuplicates(["doc_id"])
+    rest = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    kept = docs.where("doc_id is not null").join(rest, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return kept.select(*docs.columns).unionByName(docs.where("doc_id is null"))

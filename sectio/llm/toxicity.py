@@ -113,7 +113,7 @@ class TermAutomaton:
 class Matches(dict):
     """Remembers the match of every word met."""
 
-    def __init__(self, automaton: TermAutomaton, most: int = 1_000_000):
+    def __init__(self, automaton: TermAutomaton, most: int = 300_000):
         super().__init__()
         self.automaton, self.most = automaton, most
 
