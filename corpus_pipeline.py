@@ -16,18 +16,26 @@ from sectio.session import run_folder
 from sectio.sources.tables import read_table
 
 
+def _in_small_batches(spark: SparkSession) -> None:
+    """Hand whole texts to Python some hundreds at a time: a long one then has room beside few others."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents whose toxicity reaches the threshold."""
+    _in_small_batches(spark)
     return toxicity.clean_documents(docs, read_table(spark, data_dir, "labels", ["doc_id", "toxic"]))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    _in_small_batches(spark)
     return simhash.one_of_each_group(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages out of the texts that occur more than once."""
+    _in_small_batches(spark)
     return run_length_index.without_repeated_passages(docs)
 
 
@@ -38,6 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place the documents' tokens in sequences of 2048."""
+    _in_small_batches(spark)
     return packing.pack_documents(docs, tokenizer_path())
 
 
