@@ -10,6 +10,7 @@ and return the written result read back, which also cuts the lineage.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from sectio.operators import linking as ln
 from sectio.operators import mining as mn
 from sectio.operators import order as od
 from sectio.operators import redirects as rd
+from sectio.operators import refresh as rf
 from sectio.operators import sections as sc
 from sectio.operators import significance as sg
 from sectio.operators import spelling as sp
@@ -647,6 +649,31 @@ def heading_alignment_stability(spark: SparkSession, data_dir: str, min_support:
     return al.alignment_changes(*tables, min_support)
 
 
+def refresh_itemsets_from_new_dump(spark: SparkSession, data_dir: str, min_support: float = MULTILINGUAL_PRESET[0],
+                                   dates: tuple | None = None, floor_share: float = 0.5) -> DataFrame:
+    """Itemsets of the later dump's baskets, from those of the earlier one and the baskets that changed.
+
+    The earlier itemsets are stored down to ``floor_share`` of the later dump's
+    threshold.  The result is also written as JSON lines.
+    """
+    titles = materialise(titles_table(spark, data_dir))
+    stop = base_stop_list(stop_headings(spark, data_dir))
+    folder = run_folder(spark, "refresh_itemsets_from_new_dump")
+    earlier, later = (
+        wr.store(en.build_entity_baskets(ln.link_articles(sections.where("size(sections) > 0"), titles), stop).select("entity_id", "items"),
+                 f"{folder}/baskets_{name}")
+        for name, sections in zip(("earlier", "later"), _dated_sections(spark, data_dir, dates))
+    )
+    min_count = max(1, math.ceil(float(min_support) * later.count()))
+    known = rf.store_itemsets(earlier, max(1, math.floor(floor_share * min_count)))
+    wr.write_parquet(known.counts, f"{folder}/itemsets_earlier")
+    gone = earlier.join(later, "entity_id", "left_anti").select("entity_id", F.lit(None).cast("array<string>").alias("items"))
+    _, counts = rf.refresh_itemsets(known, later.unionByName(gone), min_count)
+    stored = wr.store(counts.select("items", F.size("items").alias("size"), "freq", "freq_before"), f"{folder}/itemsets")
+    wr.write_itemsets(stored, f"{folder}/itemsets_json")
+    return stored
+
+
 def heading_renames(spark: SparkSession, data_dir: str, dates: tuple | None = None) -> DataFrame:
     """Headings that articles lost between two dump dates, and what took their place."""
     return sc.heading_renames(*_dated_sections(spark, data_dir, dates))
