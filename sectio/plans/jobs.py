@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sectio.functions.text import raw_inline_headings
 from sectio.operators import align as al
+from sectio.operators import closed as cl
 from sectio.operators import dictionary as dc
 from sectio.operators import entity as en
 from sectio.operators import linking as ln
@@ -390,6 +391,14 @@ def multilingual_itemsets(spark: SparkSession, data_dir: str, min_support: float
     return stored
 
 
+def closed_itemsets(spark: SparkSession, data_dir: str, min_support: float = MULTILINGUAL_PRESET[0]) -> DataFrame:
+    """Closed frequent itemsets of the saved baskets, written as JSON lines; the others follow from them."""
+    folder = run_folder(spark, "closed_itemsets")
+    stored = wr.store(cl.closed_itemsets(saved_baskets(spark, data_dir), min_support), f"{folder}/table")
+    wr.write_itemsets(stored, f"{folder}/json")
+    return stored
+
+
 def multilingual_rules(spark: SparkSession, data_dir: str, min_support: float = MULTILINGUAL_PRESET[0],
                        min_confidence: float = MULTILINGUAL_PRESET[1]) -> DataFrame:
     """Association rules of the saved baskets, written as JSON lines."""
