@@ -18,6 +18,8 @@ for each; an empty table stays empty.
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,52 +37,86 @@ from sectio.sources.writers import store
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 LEAST_DOCUMENTS = 3
 MOST_TERMS = 200
-# Text that is split at once, and chunks that a task holds before it hands them on.
+# Text that is split at once.
 HELD_BYTES = 1 << 25
-HELD_CHUNKS = 1_000_000
 SCALE = 1_000_000_000
 
 _GROUP = ["lang", "source"]
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_TERM = re.compile(TERM)
+_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def _summed(chunks: pa.Table) -> pa.Table:
-    """One row for each source and chunk; ``first`` and ``last`` are the outermost documents."""
-    how = [("n", "sum"), ("documents", "sum"), ("first", "min"), ("last", "max")]
-    return chunks.group_by([*_GROUP, "chunk"], use_threads=False).aggregate(how).rename_columns(_CHUNK_COLUMNS)
+def _merged(batch: pa.Table, by: str) -> pa.Table:
+    """One row for each source and value of ``by``.
+
+    ``first`` and ``last`` are the outermost documents, and ``documents`` is their
+    number, where 3 stands for more than two.
+    """
+    key = np.zeros(len(batch), np.int64)
+    for column in (*_GROUP, by):
+        codes = batch[column].combine_chunks().dictionary_encode()
+        key = key * (len(codes.dictionary) + 1) + codes.indices.to_numpy()
+    order = np.argsort(key, kind="stable")
+    new = np.diff(key[order], prepend=-1) != 0
+    starts, run = np.flatnonzero(new), np.cumsum(new) - 1
+    if not len(starts):
+        return batch
+    n, documents, first, last = (batch[c].to_numpy()[order] for c in _NUMBERS)
+    low, high = np.minimum.reduceat(first, starts), np.maximum.reduceat(last, starts)
+    between = ((first != low[run]) & (first != high[run])) | ((last != low[run]) & (last != high[run])) | (documents > 2)
+    documents = np.where(np.logical_or.reduceat(between, starts), 3, 1 + (low != high))
+    names = batch.select([*_GROUP, by]).take(order[starts])
+    numbers = [np.add.reduceat(n, starts), documents, low, high]
+    return pa.table([*names.columns, *map(pa.array, numbers)], [*_GROUP, by, *_NUMBERS])
 
 
 def chunk_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences ``n`` and ``documents`` of each chunk of a source, with the first and last document.
+    """Occurrences ``n`` of each chunk of a source, and the ``documents`` that have it as in ``_merged``.
 
     A task may have several rows for a chunk, of different documents.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        document, held = TaskContext.get().partitionId() << 40, []
+        document = TaskContext.get().partitionId() << 40
         for batch in batches:
             _, offsets = tx.utf8(batch["text"])
             for a, b in tx.chunks(offsets, HELD_BYTES):
-                part = pa.table(batch.slice(a, b - a))
-                chunks = pc.ascii_split_whitespace(part["text"].combine_chunks())
-                owner = pc.list_parent_indices(chunks)
-                each = pa.table({"owner": owner, "chunk": pc.list_flatten(chunks)}).filter(pc.field("chunk") != "")
-                each = each.group_by(["owner", "chunk"], use_threads=False).aggregate([("chunk", "count")])
-                place = pc.add(each["owner"].cast(pa.int64()), document)
-                ones = pa.array(np.ones(len(each), np.int64))
-                columns = [*(part[c].take(each["owner"]) for c in _GROUP), each["chunk"], each["chunk_count"], ones, place, place]
-                held.append(_summed(pa.table(columns, _CHUNK_COLUMNS)))
+                part = batch.slice(a, b - a)
+                chunks = pc.ascii_split_whitespace(part["text"])
+                owner, chunk = pc.list_parent_indices(chunks).to_numpy(), pc.list_flatten(chunks).dictionary_encode()
+                # Each document's chunks, counted as numbers.
+                kinds = max(len(chunk.dictionary), 1)
+                pairs, n = np.unique(owner.astype(np.int64) * kinds + chunk.indices.to_numpy(), return_counts=True)
+                owner, place = pairs // kinds, pa.array(pairs // kinds + document)
+                columns = [*(part[c].take(pa.array(owner)) for c in _GROUP), chunk.dictionary.take(pa.array(pairs % kinds))]
+                rows = pa.table([*columns, pa.array(n), pa.array(np.ones(len(n), np.int64)), place, place], [*_GROUP, "chunk", *_NUMBERS])
+                yield from _merged(rows.filter(pc.field("chunk") != ""), "chunk").to_batches()
                 document += b - a
-                if sum(map(len, held)) > HELD_CHUNKS:
-                    yield from _summed(pa.concat_tables(held)).to_batches()
-                    held = []
-        if held:
-            yield from _summed(pa.concat_tables(held)).to_batches()
 
-    return docs.mapInArrow(count, "lang string, source string, chunk string, n long, documents long, first long, last long")
+    return docs.mapInArrow(count, f"lang string, source string, chunk string, {_NUMBER_TYPES}")
+
+
+_NUMBERS = ["n", "documents", "first", "last"]
+_NUMBER_TYPES = "n long, documents long, first long, last long"
 
 
-_CHUNK_COLUMNS = [*_GROUP, "chunk", "n", "documents", "first", "last"]
+def _split_into_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of the terms in place of the chunks, which come sorted, so that each is split once."""
+    last, last_terms = None, []
+    for batch in batches:
+        chunks = batch["chunk"].dictionary_encode()
+        names = chunks.dictionary.to_pylist()
+        terms = [last_terms if name == last else _TERM.findall(name.translate(_LOWER)) for name in names]
+        if names:
+            last, last_terms = names[-1], terms[-1]
+        sizes = np.array([len(t) for t in terms], np.int64)
+        codes = chunks.indices.to_numpy()
+        rows = np.repeat(np.arange(len(batch)), sizes[codes])
+        # Where a row's terms stand in the list of all terms.
+        begins = np.repeat((np.cumsum(sizes) - sizes)[codes] - np.cumsum(sizes[codes]) + sizes[codes], sizes[codes])
+        term = pa.array([t for each in terms for t in each], pa.string()).take(pa.array(begins + np.arange(len(rows))))
+        table = pa.table(batch.drop_columns(["chunk"]).take(pa.array(rows)).columns, [*_GROUP, *_NUMBERS]).append_column("term", term)
+        yield from _merged(table.select([*_GROUP, "term", *_NUMBERS]), "term").to_batches()
 
 
 def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -91,24 +127,23 @@ def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> Data
     """
     if least_documents > 3:
         raise ValueError("at most 3 documents")
-    chunks = chunk_counts(docs).repartition("chunk").groupBy("chunk", *_GROUP).agg(
-        F.sum("n").alias("n"), F.sum("documents").alias("documents"), F.min("first").alias("first"), F.max("last").alias("last")
+    chunks = chunk_counts(docs).repartition("chunk").sortWithinPartitions("chunk")
+    terms = chunks.mapInArrow(_split_into_terms, f"lang string, source string, term string, {_NUMBER_TYPES}").repartition("lang", "term")
+    # A third document sets bits that those of the outermost two don't have: 128 random ones for each.
+    bits = lambda c: [F.xxhash64(c), F.xxhash64(c, F.lit(1))]
+    joined = [F.bit_or(a.bitwiseOR(b)).alias(f"bits_{i}") for i, (a, b) in enumerate(zip(bits("first"), bits("last")))]
+    counts = terms.groupBy("lang", "term", "source").agg(
+        F.sum("n").alias("n"), F.max("documents").alias("documents"), F.min("first").alias("first"), F.max("last").alias("last"), *joined
     )
-    # Up to two documents are known by their ends.  Three are enough, whichever they are.
-    known = F.when(F.col("documents") > 2, F.array(*map(F.lit, (-1, -2, -3)))).otherwise(F.array_distinct(F.array("first", "last")))
-    whole = chunks.groupBy("chunk").agg(F.collect_list(F.struct(*_GROUP, "n", known.alias("held_by"))).alias("counts"))
-    found = F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))
-    terms = whole.select(F.explode(F.transform(found, lambda t: F.translate(t, _UPPER, _UPPER.lower()))).alias("term"), "counts")
-    terms = terms.select("term", F.inline("counts")).repartition("lang", "term")
-    # The first of a row's documents carries its count.
-    terms = terms.select(*_GROUP, "term", "n", F.posexplode("held_by").alias("place", "document"))
-    terms = terms.groupBy("lang", "term", "source").agg(
-        F.sum(F.when(F.col("place") == 0, F.col("n")).otherwise(0)).alias("n"), F.count_distinct("document").alias("documents")
+    whole = counts.groupBy("lang", "term").agg(
+        F.sum("n").alias("lang_n"), F.max("documents").alias("documents"), F.min("first").alias("first"), F.max("last").alias("last"),
+        *(F.bit_or(f"bits_{i}").alias(f"bits_{i}") for i in range(2)), F.collect_list(F.struct("source", "n")).alias("sources"),
     )
-    terms = terms.groupBy("lang", "term").agg(
-        F.sum("documents").alias("documents"), F.sum("n").alias("lang_n"), F.collect_list(F.struct("source", "n")).alias("sources")
-    )
-    return terms.where(F.col("documents") >= least_documents).drop("documents")
+    more = F.lit(False)
+    for i, (a, b) in enumerate(zip(bits("first"), bits("last"))):
+        more |= F.col(f"bits_{i}") != a.bitwiseOR(b)
+    held_by = F.when((F.col("documents") > 2) | more, 3).when(F.col("first") != F.col("last"), 2).otherwise(1)
+    return whole.where(held_by >= least_documents).select("lang", "term", "lang_n", "sources")
 
 
 def share_of(n: Column, total: Column, terms: Column) -> Column:
@@ -125,42 +160,42 @@ def difference(p: str, q: str) -> Column:
     return F.expr(f"(({p} - {q}) * ({p} - {q})) div {q}")
 
 
-def _source_pairs(terms: DataFrame, counts: DataFrame, groups: DataFrame) -> DataFrame:
+def _source_pairs(terms: DataFrame, groups: DataFrame) -> DataFrame:
     """``lang, source, item, value`` for each ordered pair of a language's sources, summed over all kept terms.
 
-    Most terms are missing from most sources and have the shares of a zero count
-    there.  So the sum starts from zero counts everywhere.  What a source's own
-    terms change depends only on their counts, and terms are paired only where
-    both sources have them.
+    Every task gets the list of sources, which is small beside the result: that
+    has a row for each pair of them.
     """
-    side = lambda s: groups.select("lang", "terms", F.col("source").alias(f"source_{s}"), F.col("total").alias(f"total_{s}"),
-                                   share(0, "total").alias(f"zero_{s}"))
-    pairs = side("a").join(side("b"), ["lang", "terms"]).where("source_a <> source_b")
-    zero = difference("zero_a", "zero_b")
-    names = ["lang", "source_a", "source_b"]
-    parts = [pairs.select(*names, (F.col("terms") * zero).alias("value"))]
-    times = counts.groupBy(*_GROUP, "n").agg(F.count(F.lit(1)).alias("times"))
-    for s, p, q in (("a", "p", "zero_b"), ("b", "zero_a", "p")):
-        own = pairs.join(times.withColumnRenamed("source", f"source_{s}"), ["lang", f"source_{s}"])
-        own = own.withColumn("p", share("n", f"total_{s}"))
-        parts.append(own.select(*names, (F.col("times") * (difference(p, q) - zero)).alias("value")))
-    totals = groups.groupBy("lang", "terms").agg(F.map_from_entries(F.collect_list(F.struct("source", "total"))).alias("totals"))
-    both = terms.join(bounded_broadcast(totals), "lang")
-    zero_of = lambda total: share_of(F.lit(0), total, F.col("terms"))
-    side = lambda c: F.struct(
-        c["source"].alias("source"), share_of(c["n"], F.col("totals")[c["source"]], F.col("terms")).alias("p"),
-        zero_of(F.col("totals")[c["source"]]).alias("zero"))
-    both = both.select("lang", F.transform("sources", side).alias("sources"))
-    both = both.select("lang", "sources", F.explode("sources").alias("a")).select("lang", "a", F.explode("sources").alias("b"))
-    both = both.where("a.source <> b.source").select("lang", *(F.col(f"{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in ("source", "p", "zero")))
-    value = difference("p_a", "p_b") - difference("p_a", "zero_b") + zero - difference("zero_a", "p_b")
-    parts.append(both.select(*names, value.alias("value")))
-    total = parts[0]
-    for part in parts[1:]:
-        total = total.unionByName(part)
-    return total.groupBy("lang", F.col("source_a").alias("source"), F.col("source_b").alias("item")).agg(
-        F.sum("value").alias("value")
-    )
+    names, totals = defaultdict(list), defaultdict(list)
+    for lang, source, total in sorted(map(tuple, groups.select(*_GROUP, F.col("total") + F.col("terms")).collect())):
+        names[lang].append(source)
+        totals[lang].append(total)
+
+    def shares(n: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """As ``share_of``, in two steps that stay within 64 bits."""
+        whole, rest = np.divmod((n + 1) * 100_000, total)
+        return 1 + whole * 10_000 + rest * 10_000 // total
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {lang: np.zeros((len(own), len(own)), np.int64) for lang, own in names.items()}
+        for batch in batches:
+            of_lang, lists = np.array(batch["lang"].to_pylist(), object), batch["sources"]
+            for lang in set(of_lang):
+                own = lists.filter(pa.array(of_lang == lang))
+                rows, flat = pc.list_parent_indices(own).to_numpy(), pc.list_flatten(own)
+                place = pc.index_in(flat.field("source"), pa.array(names[lang], pa.string())).to_numpy()
+                counts = np.zeros((len(own), len(names[lang])), np.int64)
+                counts[rows, place] = flat.field("n").to_numpy()
+                p = shares(counts, np.array(totals[lang], np.int64))
+                for i in range(p.shape[1]):
+                    apart = p[:, i : i + 1] - p
+                    sums[lang][i] += (apart * apart // p).sum(axis=0)
+        found = [(lang, a, b, int(n)) for lang, own in names.items() for a, row in zip(own, sums[lang]) for b, n in zip(own, row) if a != b]
+        columns = [pa.array(c, t) for c, t in zip(list(zip(*found)) or [[]] * 4, [*[pa.string()] * 3, pa.int64()])]
+        yield pa.RecordBatch.from_arrays(columns, [*_GROUP, "item", "value"])
+
+    each = terms.select("lang", "sources").mapInArrow(add, "lang string, source string, item string, value long")
+    return each.groupBy(*_GROUP, "item").agg(F.sum("value").alias("value"))
 
 
 def source_divergence(
@@ -180,7 +215,7 @@ def source_divergence(
     groups = docs.select(*_GROUP).distinct().join(totals, _GROUP, "left").join(langs, "lang", "left")
     groups = materialise(groups.na.fill(0, ["total", "terms", "lang_total"]))
     # Without kept terms there is nothing to compare: every value is zero.
-    pairs = _source_pairs(kept, counts, groups.where("terms > 0"))
+    pairs = _source_pairs(kept, groups.where("terms > 0"))
     others = groups.where("terms = 0").select("lang", "source")
     none = others.join(others.withColumnRenamed("source", "item"), "lang").where("source <> item")
     pairs = pairs.unionByName(none.withColumn("value", F.lit(0).cast("long")))

@@ -105,7 +105,7 @@ def test_rare_chunks_of_a_task_keep_their_documents(spark, monkeypatch):
     """The counts are the same when a task hands its chunks on after every document."""
     docs = spark.createDataFrame([("en", f"s{i % 2}", "a b-a c" if i < 3 else "b c") for i in range(9)], "lang string, source string, text string")
     whole = Counter(tuple(r) for r in source_divergence.source_divergence(docs).collect())
-    monkeypatch.setattr(source_divergence, "HELD_CHUNKS", 0)
+    monkeypatch.setattr(source_divergence, "HELD_BYTES", 1)
     assert Counter(tuple(r) for r in source_divergence.source_divergence(docs.coalesce(1)).collect()) == whole
 
 
