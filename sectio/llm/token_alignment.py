@@ -21,10 +21,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from array import array
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +40,11 @@ from sectio.sources.writers import store
 # A space and what follows, up to the next space after a character that isn't white space.
 _STRETCH = re.compile(r" (?:[^ ]++|(?<=\s) | ++\Z)*+")
 HELD_STRETCHES = 250_000
+JOINED_STRETCHES = 500
 BLOCK_DOCUMENTS = 64
 
 
-@dataclass(eq=False, slots=True)
+@dataclass(slots=True)
 class Stretch:
     """What the two tokenizers make of a piece of text; ``links`` holds the pairs as A id << 32 | B id."""
 
@@ -52,7 +52,7 @@ class Stretch:
     n_b: int
     groups: str
     n_groups: int
-    links: array
+    links: np.ndarray
 
 
 def byte_level_tokens(tokenizer: Tokenizer) -> dict[int, bytes]:
@@ -69,26 +69,6 @@ def piece_tokens(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     return [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
 
 
-def link_tokens(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> Stretch:
-    """Groups and links of two token lists over the same bytes, from the tokens' sizes in bytes."""
-    groups, links, i, j, first_i, first_j = [], array("q"), 0, 0, 0, 0
-    left_a, left_b, end = sizes_a[0], sizes_b[0], len(a)
-    while True:
-        links.append(a[i] << 32 | b[j])
-        if left_a < left_b:
-            i, left_b = i + 1, left_b - left_a
-            left_a = sizes_a[i]
-        elif left_b < left_a:
-            j, left_a = j + 1, left_a - left_b
-            left_b = sizes_b[j]
-        else:
-            i, j = i + 1, j + 1
-            groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-            if i == end:
-                return Stretch(len(a), len(b), ";".join(groups), len(groups), links)
-            first_i, first_j, left_a, left_b = i, j, sizes_a[i], sizes_b[j]
-
-
 class Aligner:
     """Both tokenizers, and the stretches that they met last."""
 
@@ -97,19 +77,54 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         self.bytes_a, self.bytes_b = byte_level_tokens(self.a), piece_tokens(self.b)
+        self.sizes_a = np.array([len(self.bytes_a.get(i, b"")) for i in range(max(self.bytes_a) + 1)])
+        self.sizes_b = np.array([len(p) for p in self.bytes_b])
+        # Each id as text, first followed by another id of its side, then as the last one.
+        ids_a, ids_b = range(len(self.sizes_a)), range(len(self.sizes_b))
+        self.written = [f"{i}," for i in ids_a] + [f"{i}|" for i in ids_a] + [f"{i}," for i in ids_b] + [f"{i};" for i in ids_b]
         # The stretches of two spans of text; those of the older one move on when they are met again.
         self.known: dict[str, Stretch | None] = {}
         self.older: dict[str, Stretch | None] = {}
 
     def learn(self, stretches: list[str]) -> None:
-        """Encode stretches, each with its leading space, which the second tokenizer adds by itself."""
-        all_a = self.a.encode_batch_fast(stretches, add_special_tokens=False)
-        all_b = self.b.encode([s[1:] for s in stretches], num_threads=1)
-        for stretch, a, b in zip(stretches, all_a, all_b):
+        """Encode stretches, many of them in one text."""
+        # A space after white space is no border, so a stretch that ends in some stands alone.
+        alone = [s for s in stretches if s[-1].isspace()]
+        joined = [s for s in stretches if not s[-1].isspace()]
+        parts = [joined[i : i + JOINED_STRETCHES] for i in range(0, len(joined), JOINED_STRETCHES)] + [[s] for s in alone]
+        self._learn_texts(parts)
+
+    def _learn_texts(self, parts: list[list[str]]) -> None:
+        texts = ["".join(part) for part in parts]
+        all_a = self.a.encode_batch_fast(texts, add_special_tokens=False)
+        # The second tokenizer adds the first space by itself.
+        all_b = self.b.encode([text[1:] for text in texts], num_threads=1)
+        for part, text, a, b in zip(parts, texts, all_a, all_b):
             a = a.ids
-            parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-            same = b"".join(parts_a) == b"".join(parts_b) == stretch.encode()
-            self.known[stretch] = link_tokens(a, b, [*map(len, parts_a)], [*map(len, parts_b)]) if same else None
+            if b"".join([self.bytes_a[i] for i in a]) == b"".join([self.bytes_b[i] for i in b]) == text.encode():
+                self.known.update(zip(part, self._link(part, np.array(a), np.array(b))))
+            elif len(part) > 1:
+                self._learn_texts([[stretch] for stretch in part])
+            else:
+                self.known[part[0]] = None
+
+    def _link(self, part: list[str], a: np.ndarray, b: np.ndarray) -> Iterator[Stretch]:
+        """Groups and links of the tokens of neighbouring stretches."""
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        # Between two ends of either side lies one link.
+        ends = np.union1d(ends_a, ends_b)
+        links = a[np.searchsorted(ends_a, ends)] << 32 | b[np.searchsorted(ends_b, ends)]
+        shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        last_a, last_b = np.isin(ends_a, shared), np.isin(ends_b, shared)
+        written = np.concatenate([a + last_a * len(self.sizes_a), b + last_b * len(self.sizes_b) + 2 * len(self.sizes_a)])
+        group = np.concatenate([2 * np.searchsorted(shared, ends_a), 2 * np.searchsorted(shared, ends_b) + 1])
+        words = [self.written[i] for i in written[np.argsort(group, kind="stable")].tolist()]
+        borders = np.cumsum([len(s.encode()) for s in part])
+        counts = np.stack([np.searchsorted(e, borders, "right") for e in (ends_a, ends_b, shared, ends)], axis=1)
+        a0 = b0 = g0 = l0 = 0
+        for a1, b1, g1, l1 in counts.tolist():
+            yield Stretch(a1 - a0, b1 - b0, "".join(words[a0 + b0 : a1 + b1]), g1 - g0, links[l0:l1])
+            a0, b0, g0, l0 = a1, b1, g1, l1
 
     def align(self, texts: list[str | None]) -> Iterator[list[Stretch]]:
         """The stretches of each text, in order; none if a tokenizer doesn't give one of them back."""
@@ -131,23 +146,19 @@ def postings(documents: list[list[Stretch]]) -> tuple[np.ndarray, np.ndarray, np
     Plane 0 has the documents with the pair, and plane ``p`` those with bit
     ``p - 1`` set in the number of their further links.
     """
-    bitmaps: dict[int, int] = defaultdict(int)
-    for place, stretches in enumerate(documents):
-        links: dict[int, int] = defaultdict(int)
-        for stretch, times in Counter(stretches).items():
-            for pair in stretch.links:
-                links[pair] += times
-        document = 1 << place
-        for pair, more in links.items():
-            key, more = pair << 6, more - 1
-            bitmaps[key] |= document
-            while more:
-                key += 1
-                if more & 1:
-                    bitmaps[key] |= document
-                more >>= 1
-    keys = np.fromiter(bitmaps.keys(), np.int64, len(bitmaps))
-    return keys >> 6, (keys & 63).astype(np.int32), np.fromiter(bitmaps.values(), np.uint64, len(bitmaps)).view(np.int64)
+    links = [[s.links for s in stretches] for stretches in documents]
+    sizes = [sum(map(len, own)) for own in links]
+    flat = np.concatenate([np.zeros(0, np.int64), *chain.from_iterable(links)])
+    keys, times = np.unique(flat << 6 | np.repeat(np.arange(len(documents)), sizes), return_counts=True)
+    pairs, bits, more = keys >> 6, np.uint64(1) << (keys & 63).astype(np.uint64), times - 1
+    planes = [(0, np.ones(len(keys), bool))] + [(p + 1, (more >> p & 1).astype(bool)) for p in range(int(more.max(initial=0)).bit_length())]
+    found = []
+    for plane, inside in planes:
+        own = pairs[inside]
+        first = np.flatnonzero(np.diff(own, prepend=-1))
+        bitmaps = np.bitwise_or.reduceat(bits[inside], first) if len(first) else bits[:0]
+        found.append((own[first], np.full(len(first), plane, np.int32), bitmaps.view(np.int64)))
+    return tuple(np.concatenate(column) for column in zip(*found))
 
 
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -171,7 +182,7 @@ def index_documents(docs: DataFrame, byte_level_file: str, piece_file: str) -> D
                 found = list(aligner.align(part["text"].to_pylist()))
                 sizes = [(sum(s.n_a for s in d), sum(s.n_b for s in d), sum(s.n_groups for s in d),
                           sum(len(s.links) for s in d)) for d in found]
-                digests = [hashlib.sha256(";".join(s.groups for s in d).encode()).hexdigest() if d else "" for d in found]
+                digests = [hashlib.sha256("".join([s.groups for s in d])[:-1].encode()).hexdigest() if d else "" for d in found]
                 columns = [part["doc_id"], *(pa.array(c, pa.int64()) for c in zip(*sizes)), pa.array(digests)]
                 bitmaps = one_row([pa.array(c) for c in postings(found)], ["pair", "plane", "bits"])
                 documents = one_row(columns, ["doc_id", *_COUNTS, "groups_sha256"])
