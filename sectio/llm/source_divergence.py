@@ -37,8 +37,9 @@ from sectio.sources.writers import store
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 LEAST_DOCUMENTS = 3
 MOST_TERMS = 200
-# Text that is split at once.
-HELD_BYTES = 1 << 25
+# Text that is split at once, and chunks that a task holds before it hands them on.
+HELD_BYTES = 1 << 22
+HELD_CHUNKS = 1_000_000
 SCALE = 1_000_000_000
 
 _GROUP = ["lang", "source"]
@@ -77,7 +78,7 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        document = TaskContext.get().partitionId() << 40
+        document, held = TaskContext.get().partitionId() << 40, []
         for batch in batches:
             _, offsets = tx.utf8(batch["text"])
             for a, b in tx.chunks(offsets, HELD_BYTES):
@@ -90,8 +91,13 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
                 owner, place = pairs // kinds, pa.array(pairs // kinds + document)
                 columns = [*(part[c].take(pa.array(owner)) for c in _GROUP), chunk.dictionary.take(pa.array(pairs % kinds))]
                 rows = pa.table([*columns, pa.array(n), pa.array(np.ones(len(n), np.int64)), place, place], [*_GROUP, "chunk", *_NUMBERS])
-                yield from _merged(rows.filter(pc.field("chunk") != ""), "chunk").to_batches()
+                held.append(_merged(rows.filter(pc.field("chunk") != ""), "chunk"))
                 document += b - a
+                if sum(map(len, held)) > HELD_CHUNKS:
+                    yield from _merged(pa.concat_tables(held), "chunk").to_batches()
+                    held = []
+        if held:
+            yield from _merged(pa.concat_tables(held), "chunk").to_batches()
 
     return docs.mapInArrow(count, f"lang string, source string, chunk string, {_NUMBER_TYPES}")
 
