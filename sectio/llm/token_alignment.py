@@ -20,6 +20,7 @@ those without an id too; an empty table stays empty.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -73,6 +74,8 @@ class Aligner:
     """Both tokenizers, and the stretches that they met last."""
 
     def __init__(self, byte_level_file: str, piece_file: str):
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a = Tokenizer.from_file(byte_level_file)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
