@@ -39,7 +39,7 @@ def log10_tail(n_baskets: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, freq: np
     first = choose(n_a, k) + choose(n_baskets - n_a, n_b - k) - choose(n_baskets, n_b)
     term, total, going = np.ones(len(k)), np.ones(len(k)), np.ones(len(k), bool)
     while going.any():
-        up = (n_a - k) * (n_b - k) / ((k + 1) * (n_baskets - n_a - n_b + k + 1))
+        up = (n_a - k) * (n_b - k) / np.maximum((k + 1) * (n_baskets - n_a - n_b + k + 1), 1)
         down = k * (n_baskets - n_a - n_b + k) / np.maximum((n_a - k + 1) * (n_b - k + 1), 1)
         term = np.where(going, term * np.where(upper, up, down), 0.0)
         total += term

@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from sectio.operators import redirects as rd
@@ -95,6 +96,6 @@ def test_significant_pairs(spark):
 
 def test_tails_too_small_for_a_double():
     cases = [(5000, 2000, 2000, 1900), (3000, 1500, 1500, 1500), (40, 20, 30, 10), (40, 20, 30, 11), (10, 10, 10, 10), (900, 30, 400, 5)]
-    got = sg.log10_tail(*map(__import__("numpy").array, zip(*cases)))
+    got = sg.log10_tail(*map(np.array, zip(*cases)))
     assert list(got) == pytest.approx([log10(exact_tail(*c)) for c in cases], rel=1e-10, abs=1e-12)
     assert got[0] < -400
