@@ -20,9 +20,10 @@ from sectio.operators import entity as en
 from sectio.operators import linking as ln
 from sectio.operators.mining import frequent_itemsets
 from sectio.settings import ALIGNMENT_SUPPORT, EDITIONS
-from sectio.sources.entities import decode_entity_lines
+from sectio.sources.entities import decoded_entity_rows
 from sectio.sources.pages import ARTICLE_COLUMNS, import_articles
-from sectio.streaming.snapshots import latest_version, read_latest, upsert, write_version, written
+from sectio.streaming import keyed
+from sectio.streaming.snapshots import next_version, read_latest, write_version, written
 
 ENTITY_LINES_SCHEMA = "line_no bigint, line string"
 BASKET_LINES_SCHEMA = "line_no bigint, line string"
@@ -30,7 +31,8 @@ PAGES_SCHEMA = (
     "wiki string, id bigint, ns bigint, title string, redirect_title string, revision_id bigint, "
     "revision_timestamp timestamp, revision_text string"
 )
-SECTION_COLUMNS = ["page_id", "lang", "title", "sections"]
+SECTIONS_SCHEMA = "page_id bigint, lang string, title string, sections array<string>"
+ARTICLES_SCHEMA = "lang string, page_id bigint, title string, revision_id bigint, timestamp timestamp, text string"
 
 
 def _source(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int | None) -> DataFrame:
@@ -55,19 +57,21 @@ def stream_entity_links(
 ) -> DataFrame:
     """Decode entity dump lines as they arrive into the wide link table.
 
-    Identical rows are kept once across batches by a streaming deduplication
-    whose state lives in the checkpoint; undecodable lines go to a side table
-    with their reason.  Both sinks are exactly-once file sinks.
+    Every line is decoded once; links and undecodable lines, with their reason,
+    go to one exactly-once file sink under different ``kind``s.  Identical rows
+    are kept once across batches; the state of that holds a 128-bit hash a row.
     """
-    dec = decode_entity_lines(_source(spark, source_dir, ENTITY_LINES_SCHEMA, files_per_batch), editions)
-    cols = ["entity_id", *editions]
-    links = dec.where(F.col("n_listed") >= 2).select(*cols).dropDuplicates(cols)
-    _run(links.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/links")
-         .option("path", f"{out_dir}/links"))
-    bad = dec.where(F.col("reason").isNotNull()).select("line_no", "reason")
-    _run(bad.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-         .option("path", f"{out_dir}/quarantine"))
-    return spark.read.schema(", ".join([f"{c} string" for c in cols])).parquet(f"{out_dir}/links")
+    dec = decoded_entity_rows(_source(spark, source_dir, ENTITY_LINES_SCHEMA, files_per_batch), editions)
+    bad = F.col("reason").isNotNull()
+    columns = ["entity_id", *editions]
+    row = F.to_json(F.struct(F.when(bad, F.col("line_no")).alias("line_no"), "reason", *columns))
+    rows = dec.where(bad | (F.col("n_listed") >= 2)).select(
+        F.when(bad, "invalid").otherwise("link").alias("kind"), "line_no", "reason", *columns, F.unhex(F.md5(row)).alias("row")
+    )
+    _run(rows.dropDuplicates(["row"]).drop("row").writeStream.format("parquet").partitionBy("kind")
+         .option("checkpointLocation", checkpoint_dir).option("path", f"{out_dir}/decoded"))
+    schema = ", ".join(["line_no bigint", "reason string", *[f"{c} string" for c in columns], "kind string"])
+    return spark.read.schema(schema).parquet(f"{out_dir}/decoded").where("kind = 'link'").select(*columns)
 
 
 # ---------------------------------------------------------------- token counts
@@ -78,7 +82,7 @@ def stream_heading_counts(
     """Occurrence counts of every basket item, kept current as basket lines arrive.
 
     A stateful streaming aggregate; after each micro-batch the complete counts
-    replace the stored table, so a replayed batch rewrites the same result.
+    become the stored table's next version, so readers always find a whole one.
     """
     lines = _source(spark, source_dir, BASKET_LINES_SCHEMA, files_per_batch)
     counts = lines.select(F.explode(split_tab_items(F.col("line"))).alias("item")).groupBy("item").agg(
@@ -87,10 +91,10 @@ def stream_heading_counts(
     target = f"{out_dir}/counts"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        write_version(batch, target, batch_id)
 
     _run(counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(store))
-    return spark.read.parquet(target)
+    return read_latest(spark, target)
 
 
 # ---------------------------------------------------------------- itemsets
@@ -151,22 +155,19 @@ def stream_article_sections(
 
     The state holds, per page, only the newest (timestamp, revision id) with
     its title and headings, never the article text.  Pages whose newest
-    revision changed in a batch are upserted into the stored table by
-    ``(lang, page_id)``; a page whose newest revision has no heading is removed.
+    revision changed in a batch are merged into the stored table by
+    ``(lang, page_id)``.  A page whose newest revision has no heading is stored
+    without any, and left out when the table is read.
     """
     pages = _source(spark, source_dir, PAGES_SCHEMA, files_per_batch)
     root = f"{out_dir}/sections"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, root, batch.select(*SECTION_COLUMNS), ["lang", "page_id"], batch_id,
-               keep=F.size("sections") > 0)
+        keyed.merge(spark, root, batch, ["lang", "page_id"], batch_id)
 
     _run(_latest_sections(pages).writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
          .foreachBatch(merge))
-    latest = read_latest(spark, root)
-    if latest is None:
-        return spark.createDataFrame([], "page_id bigint, lang string, title string, sections array<string>")
-    return latest.select(*SECTION_COLUMNS)
+    return keyed.read_rows(spark, root, SECTIONS_SCHEMA).where(F.size("sections") > 0)
 
 
 # ---------------------------------------------------------------- alignment
@@ -187,49 +188,30 @@ def stream_alignment(
     linked = ln.link_articles(sections, ln.unpivot_links(links.distinct()))
     aligned = al.align_sections(en.entity_sections(linked, stop), min_support)
     target = f"{out_dir}/alignment"
-    aligned.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    write_version(aligned, target, next_version(spark, target))
+    return read_latest(spark, target)
 
 
 # ---------------------------------------------------------------- article upserts
 
-def merge_article_batch(spark: SparkSession, root: str, pages_batch: DataFrame, version: int) -> None:
-    """Merge one batch of page revisions into the stored article table as ``version``.
-
-    A stored row is replaced only by a later revision (later timestamp, or the
-    same timestamp and a greater revision id); new pages are inserted.  The
-    pick is a grouped ``max_by`` over stored and incoming rows, so merging a
-    batch twice leaves the table unchanged.
-    """
-    both = import_articles(pages_batch).select(*ARTICLE_COLUMNS)
-    if written(spark, f"{root}/version=*"):
-        versions = spark.read.parquet(root)
-        below = versions.where(F.col("version") < int(version))
-        prev = below.select(F.max("version")).scalar()
-        both = below.where(F.col("version") == prev).select(*ARTICLE_COLUMNS).unionByName(both)
-    merged = both.groupBy("lang", "page_id").agg(
-        F.max_by(F.struct("title", "revision_id", "timestamp", "text"), F.struct("timestamp", "revision_id")).alias("r")
-    ).select("lang", "page_id", "r.title", "r.revision_id", "r.timestamp", "r.text")
-    write_version(merged, root, version)
-
-
-def upsert_articles(spark: SparkSession, root: str, batches) -> DataFrame:
+def upsert_articles(spark: SparkSession, root: str, batches, buckets: int = keyed.BUCKETS) -> DataFrame:
     """Merge named batches ``(name, pages DataFrame)`` into the article table at ``root``, in the given order.
 
-    The names of merged batches are recorded next to the table, so a restart
-    skips what was already merged and resumes at the first unmerged batch.
+    A stored row is replaced only by a later revision (later timestamp, or the
+    same timestamp and a greater revision id), so merging a batch twice leaves
+    the table unchanged.  The names of merged batches are recorded next to the
+    table, so a restart skips what was already merged and resumes at the first
+    unmerged batch.
     """
-    log = f"{root}/_merged"
-    table = f"{root}/table"
-    done = set()
+    log, table, done = f"{root}/_merged", f"{root}/table", set()
     if written(spark, f"{log}/part-*"):
         done = {r.name for r in spark.read.parquet(log).select("name").distinct().collect()}
     for name, batch in batches:
         if name in done:
             continue
-        version = (latest_version(spark, table) or 0) + 1
-        merge_article_batch(spark, table, batch, version)
+        version = (keyed.last_version(spark, table) or 0) + 1
+        articles = import_articles(batch).select(*ARTICLE_COLUMNS)
+        keyed.merge(spark, table, articles, ["lang", "page_id"], version, ["timestamp", "revision_id"], buckets)
         spark.createDataFrame([(name, version)], "name string, version bigint").write.mode("append").parquet(log)
         done.add(name)
-    latest = read_latest(spark, table)
-    return latest.select(*ARTICLE_COLUMNS)
+    return keyed.read_rows(spark, table, ARTICLES_SCHEMA)

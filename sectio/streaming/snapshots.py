@@ -1,7 +1,7 @@
-"""Versioned table snapshots for streaming upserts without a table format.
+"""Versioned snapshots of whole results.
 
-A table lives under one root folder, partitioned by ``version``.  Each upsert
-writes the next version with dynamic partition overwrite, so writing the same
+A table lives under one root folder, partitioned by ``version``.  Each result is
+written as a version with dynamic partition overwrite, so writing the same
 version again (a micro-batch replayed after a restart) replaces it instead of
 adding rows.  Readers take the highest version.
 """
@@ -23,12 +23,11 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return versions.where(F.col("version") == latest).drop("version")
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Number of the newest version, or None."""
+def next_version(spark: SparkSession, root: str) -> int:
+    """The number after the newest version's, or 0 for a new table."""
     if not written(spark, f"{root}/version=*"):
-        return None
-    row = spark.read.parquet(root).select(F.max("version").alias("v")).first()
-    return None if row is None or row.v is None else int(row.v)
+        return 0
+    return spark.read.parquet(root).agg(F.coalesce(F.max("version"), F.lit(-1))).first()[0] + 1
 
 
 def written(spark: SparkSession, pattern: str) -> bool:
@@ -51,32 +50,3 @@ def write_version(df: DataFrame, root: str, version: int, partition_by: Sequence
         .partitionBy("version", *partition_by)
         .parquet(root)
     )
-
-
-def upsert(
-    spark: SparkSession,
-    root: str,
-    changes: DataFrame,
-    keys: Sequence[str],
-    version: int,
-    keep: F.Column | None = None,
-) -> None:
-    """Replace the rows of ``keys`` present in ``changes`` and write the result as ``version``.
-
-    Rows of ``changes`` for which ``keep`` is false delete their key.  The
-    previous version is the newest one below ``version``, so replaying a
-    version recomputes the same result.
-    """
-    base = None
-    if written(spark, f"{root}/version=*"):
-        versions = spark.read.parquet(root)
-        below = versions.where(F.col("version") < int(version))
-        prev = below.select(F.max("version")).scalar()
-        base = below.where(F.col("version") == prev).drop("version")
-    kept = changes if keep is None else changes.where(keep)
-    cols = changes.columns
-    if base is None:
-        result = kept.select(*cols)
-    else:
-        result = base.select(*cols).join(changes.select(*keys), list(keys), "left_anti").unionByName(kept.select(*cols))
-    write_version(result, root, version)

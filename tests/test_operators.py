@@ -23,7 +23,6 @@ from sectio.sources import entities as ent
 from sectio.sources import pages as pg
 from sectio.sources import saved as sv
 from sectio.sources import writers as wr
-from sectio.streaming import snapshots
 
 HEADING_CASES = [
     ("==A==\n\n==B==", ["A", "B"], ["A", "B"]),
@@ -415,18 +414,6 @@ def test_page_records_hold_one_page_and_keep_its_text(spark):
     assert got == {0: ("article", "  "), 1: ("article", "ab"), 2: ("article", None), 3: ("invalid", None), 4: ("invalid", None)}
 
 
-def test_a_failed_read_leaves_the_stored_table_alone(spark, tmp_path):
-    root = str(tmp_path / "table")
-    changes = spark.createDataFrame([(1, "a")], "k long, v string")
-    snapshots.upsert(spark, root, changes, ["k"], 1)
-    assert [tuple(r) for r in snapshots.read_latest(spark, root).collect()] == [(1, "a")]
-    for part in (tmp_path / "table" / "version=1").glob("part-*"):
-        part.write_bytes(b"not a table")
-    with pytest.raises(Exception):
-        snapshots.upsert(spark, root, changes, ["k"], 2)
-    assert not (tmp_path / "table" / "version=2").exists()
-
-
 def test_command_line_runs_a_job(spark, sf0001, tmp_path):
     from sectio import cli
     assert "align_sections" in cli.job_names() and "heading_statistics" in cli.job_names()
