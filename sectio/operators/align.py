@@ -186,7 +186,7 @@ def pair_baskets(entity_sections: DataFrame, lang_a: str = "enwiki", lang_b: str
     )
 
 
-def _both_directions(pairs: DataFrame) -> DataFrame:
+def both_directions(pairs: DataFrame) -> DataFrame:
     """Each aligned pair in both directions, ``source_* / target_*``, from one read of ``pairs``."""
     def side(src: str, tgt: str) -> Column:
         return F.struct(
@@ -203,7 +203,7 @@ def best_heading_match(aligned: DataFrame) -> DataFrame:
     Ties go to the smaller target heading.  The pick is a grouped ``min`` over
     ``(-freq, target_section)``, which Spark pre-aggregates before the shuffle.
     """
-    both = _both_directions(aligned)
+    both = both_directions(aligned)
     best = both.groupBy("source_lang", "target_lang", "source_section").agg(
         F.min(F.struct((-F.col("freq")).alias("nf"), F.col("target_section").alias("ts"))).alias("b"),
         F.count(F.lit(1)).alias("n_candidates"),
@@ -321,7 +321,7 @@ def cross_language_section_gaps(entity_sections: DataFrame, matches: DataFrame)
     are used.  One row per (entity, source heading, target edition) gap.
     """
     # Six matches a heading at most, so the table is small unless the vocabulary is huge.
-    m = bounded_broadcast(materialise(_both_directions(matches)))
+    m = bounded_broadcast(materialise(both_directions(matches)))
     present = materialise(entity_sections.select("entity_id", "lang", "section").distinct())
     src = present.select("entity_id", F.col("lang").alias("source_lang"), F.col("section").alias("source_section"))
     cand = src.join(m, ["source_lang", "source_section"])

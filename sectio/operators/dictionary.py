@@ -7,6 +7,7 @@ all headings of an article compete to explain each one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, Window
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from sectio.operators.align import ALIGN_COLUMNS, PAIR_COLUMNS, ranked_rows
 from sectio.operators.common import salted_self_pairs
 from sectio.session import materialise, run_folder
+from sectio.settings import EDITIONS
 from sectio.sources.writers import store
 
 TRANSLATION_COLUMNS = ["source_lang", "target_lang", "source_section", "target_section"]
@@ -44,12 +46,12 @@ def one_to_one(aligned: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, taken, left).select(*ALIGN_COLUMNS)
 
 
-def _candidate_sources(rows: DataFrame, aligned: DataFrame) -> DataFrame:
+def _candidate_sources(rows: DataFrame, aligned: DataFrame, editions: Sequence[str]) -> DataFrame:
     """For each target heading of an entity the source headings that may explain it, equal cases counted once.
 
     ``source_lang, target_lang, target_section, sources, n``.
     """
-    ranked = materialise(ranked_rows(rows))
+    ranked = materialise(ranked_rows(rows, editions=editions))
     pairs = salted_self_pairs(ranked, "entity_id", ["lang", "section"], "rank")
     pairs = pairs.join(aligned.select(*PAIR_COLUMNS), PAIR_COLUMNS, "left_semi")
     side = lambda s, t: F.struct(*[F.col(f"{c}_{x}").alias(f"{n}_{c}") for n, x in (("source", s), ("target", t)) for c in ("lang", "section")])
@@ -60,7 +62,8 @@ def _candidate_sources(rows: DataFrame, aligned: DataFrame) -> DataFrame:
     return cases.groupBy(*case, "sources").agg(F.count(F.lit(1)).alias("n"))
 
 
-def learned_translations(rows: DataFrame, aligned: DataFrame, rounds: int = 10) -> tuple[DataFrame, list[float]]:
+def learned_translations(rows: DataFrame, aligned: DataFrame, rounds: int = 10,
+                         editions: Sequence[str] = EDITIONS) -> tuple[DataFrame, list[float]]:
     """Translation probabilities of the aligned pairs, in both directions, and the log-likelihood after every round.
 
     Expectation maximisation: each target heading of an entity is shared out
@@ -70,7 +73,7 @@ def learned_translations(rows: DataFrame, aligned: DataFrame, rounds: int = 10)
     round are written before the next one starts.
     """
     folder = run_folder(rows.sparkSession, "heading-translations")
-    cases = store(_candidate_sources(rows, aligned).withColumn("case", F.monotonically_increasing_id()), f"{folder}/cases")
+    cases = store(_candidate_sources(rows, aligned, editions).withColumn("case", F.monotonically_increasing_id()), f"{folder}/cases")
     entries = cases.select("case", "n", *TRANSLATION_COLUMNS[:2], F.explode("sources").alias("source_section"), "target_section")
     case = Window.partitionBy("case")
     weights, likelihoods = None, []

@@ -37,7 +37,11 @@ def entity_sections(linked: DataFrame, stop: DataFrame, min_editions: int = 2) -
     """The central long table: occurrences after the full stop list, for entities in two or more editions."""
     # The occurrences feed both the edition count and the result; materialising
     # them keeps the text scan and heading extraction to one pass.
-    occ = materialise(entity_occurrences(linked, stop))
+    return in_several_editions(materialise(entity_occurrences(linked, stop)), min_editions)
+
+
+def in_several_editions(occ: DataFrame, min_editions: int = 2) -> DataFrame:
+    """The occurrences of entities that have some in ``min_editions`` or more editions."""
     keep = _multilingual_entities(occ, min_editions).select("entity_id")
     return occ.join(keep, "entity_id", "left_semi")
 

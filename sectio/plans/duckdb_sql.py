@@ -256,6 +256,18 @@ best AS (
 BEST_HEADING_MATCH_RESULT_SQL = BEST_HEADING_MATCH_SQL + """
 SELECT source_lang, target_lang, source_section, target_section, freq, n_candidates FROM best"""
 
+DRAFT_MISSING_ARTICLES_SQL = BEST_HEADING_MATCH_SQL + """,
+places AS (
+  SELECT lang, section, avg(list_position(sections, section) / len(sections)) AS place
+  FROM (SELECT lang, sections, unnest(list_distinct(sections)) AS section FROM sections) GROUP BY lang, section
+)
+SELECT o.entity_id, b.target_lang AS lang, b.target_section AS section,
+       CAST(count(DISTINCT o.lang) AS INTEGER) AS n_editions, any_value(p.place) AS place
+FROM occ_all o JOIN best b ON b.source_lang = o.lang AND b.source_section = o.section
+JOIN places p ON p.lang = b.target_lang AND p.section = b.target_section
+WHERE NOT EXISTS (SELECT 1 FROM titles t WHERE t.entity_id = o.entity_id AND t.lang = b.target_lang)
+GROUP BY o.entity_id, b.target_lang, b.target_section"""
+
 MUTUAL_HEADING_MATCHES_SQL = BEST_HEADING_MATCH_SQL + """
 SELECT a.lang_a, a.lang_b, a.section_a, a.section_b, a.freq, a.n_baskets FROM aligned a
 WHERE EXISTS (SELECT 1 FROM best f WHERE f.source_lang = a.lang_a AND f.target_lang = a.lang_b

@@ -24,6 +24,7 @@ from sectio.operators import entity as en
 from sectio.operators import linking as ln
 from sectio.operators import mining as mn
 from sectio.operators import order as od
+from sectio.operators import outlines as ol
 from sectio.operators import redirects as rd
 from sectio.operators import refresh as rf
 from sectio.operators import sections as sc
@@ -31,6 +32,7 @@ from sectio.operators import significance as sg
 from sectio.operators import spelling as sp
 from sectio.operators import stats as st
 from sectio.operators import titles as tt
+from sectio.operators import translation_quality as tq
 from sectio.session import checkpoint_root, materialise, run_folder
 from sectio.settings import ALIGNMENT_SUPPORT, EDITIONS, MULTILINGUAL_PRESET, RARE_TOKEN_THRESHOLD, SINGLE_LANGUAGE_PRESET
 from sectio.sources import entities as ent
@@ -710,6 +712,12 @@ def learned_heading_translations(spark: SparkSession, data_dir: str, min_support
     return wr.store(translations, f"{folder}/translations")
 
 
+def evaluate_heading_translations(spark: SparkSession, data_dir: str, min_support: float = ALIGNMENT_SUPPORT,
+                                  rounds: int = 10) -> DataFrame:
+    """How often the best match, the one-to-one dictionary and the learned translations are right on unseen entities."""
+    return tq.evaluate_translations(entity_sections_table(spark, data_dir), min_support, rounds)
+
+
 def misspelled_headings(spark: SparkSession, data_dir: str, max_distance: int = sp.MOST_EDITS) -> DataFrame:
     """Headings that are probably misspellings of a commoner one, with the likely correction."""
     return sp.misspelled_headings(sections_table(spark, data_dir), max_distance)
@@ -729,3 +737,21 @@ def resolve_sitelinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity link with the article that it leads to through redirects."""
     redirects = read_table(spark, data_dir, "page_redirects", ["redirect_id", "wiki", "title", "target"])
     return rd.resolve_sitelinks(titles_table(spark, data_dir), article_keys_table(spark, data_dir), redirects)
+
+
+# ---------------------------------------------------------------- outlines
+
+def draft_missing_articles(spark: SparkSession, data_dir: str, min_support: float = ALIGNMENT_SUPPORT) -> DataFrame:
+    """An outline for every article that an entity lacks in an edition, translated from its other articles."""
+    sections, titles = materialise(sections_table(spark, data_dir)), materialise(titles_table(spark, data_dir))
+    headings = materialise(en.entity_occurrences(ln.link_articles(sections, titles), stop_headings(spark, data_dir)))
+    matches = al.best_heading_match(al.align_sections(en.in_several_editions(headings), min_support, ordered=False))
+    return ol.draft_missing_articles(headings, titles, matches, sections)
+
+
+def article_templates(spark: SparkSession, data_dir: str, kinds: int = 12, min_share: float = 0.2,
+                      min_support: float = ALIGNMENT_SUPPORT) -> DataFrame:
+    """Kinds of articles, found by the headings that they share, with the typical outline of each in every edition."""
+    linked, stop = materialise(linked_table(spark, data_dir)), stop_headings(spark, data_dir)
+    matches = al.mutual_heading_matches(al.align_sections(en.entity_sections(linked, stop), min_support, ordered=False))
+    return ol.article_templates(linked, stop, al.heading_concepts(matches), kinds, min_share)

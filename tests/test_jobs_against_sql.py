@@ -31,6 +31,7 @@ CASES = [
     ("language_pair_totals", q.LANGUAGE_PAIR_TOTALS_SQL),
     ("align_sections", q.ALIGN_SECTIONS_RESULT_SQL),
     ("best_heading_match", q.BEST_HEADING_MATCH_RESULT_SQL),
+    ("draft_missing_articles", q.DRAFT_MISSING_ARTICLES_SQL),
     ("mutual_heading_matches", q.MUTUAL_HEADING_MATCHES_SQL),
     ("link_pair_overlap", q.LINK_PAIR_OVERLAP_SQL),
     ("pair_baskets", q.PAIR_BASKETS_SQL),
