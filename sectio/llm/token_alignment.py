@@ -19,12 +19,12 @@ those without an id too; an empty table stays empty.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,15 +45,15 @@ JOINED_STRETCHES = 500
 BLOCK_DOCUMENTS = 64
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Stretch:
-    """What the two tokenizers make of a piece of text; ``links`` holds the pairs as A id << 32 | B id."""
+    """What the two tokenizers make of a piece of text; ``links`` holds the pairs as A id << 32 | B id, eight bytes each."""
 
     n_a: int
     n_b: int
     groups: str
     n_groups: int
-    links: np.ndarray
+    links: bytes
 
 
 def byte_level_tokens(tokenizer: Tokenizer) -> dict[int, bytes]:
@@ -116,7 +116,7 @@ class Aligner:
         ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
         # Between two ends of either side lies one link.
         ends = np.union1d(ends_a, ends_b)
-        links = a[np.searchsorted(ends_a, ends)] << 32 | b[np.searchsorted(ends_b, ends)]
+        links = (a[np.searchsorted(ends_a, ends)] << 32 | b[np.searchsorted(ends_b, ends)]).tobytes()
         shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
         last_a, last_b = np.isin(ends_a, shared), np.isin(ends_b, shared)
         written = np.concatenate([a + last_a * len(self.sizes_a), b + last_b * len(self.sizes_b) + 2 * len(self.sizes_a)])
@@ -126,7 +126,7 @@ class Aligner:
         counts = np.stack([np.searchsorted(e, borders, "right") for e in (ends_a, ends_b, shared, ends)], axis=1)
         a0 = b0 = g0 = l0 = 0
         for a1, b1, g1, l1 in counts.tolist():
-            yield Stretch(a1 - a0, b1 - b0, "".join(words[a0 + b0 : a1 + b1]), g1 - g0, links[l0:l1])
+            yield Stretch(a1 - a0, b1 - b0, "".join(words[a0 + b0 : a1 + b1]), g1 - g0, links[8 * l0 : 8 * l1])
             a0, b0, g0, l0 = a1, b1, g1, l1
 
     def align(self, texts: list[str | None]) -> Iterator[list[Stretch]]:
@@ -149,9 +149,9 @@ def postings(documents: list[list[Stretch]]) -> tuple[np.ndarray, np.ndarray, np
     Plane 0 has the documents with the pair, and plane ``p`` those with bit
     ``p - 1`` set in the number of their further links.
     """
-    links = [[s.links for s in stretches] for stretches in documents]
-    sizes = [sum(map(len, own)) for own in links]
-    flat = np.concatenate([np.zeros(0, np.int64), *chain.from_iterable(links)])
+    links = [b"".join([s.links for s in stretches]) for stretches in documents]
+    sizes = [len(own) // 8 for own in links]
+    flat = np.frombuffer(b"".join(links), np.int64)
     keys, times = np.unique(flat << 6 | np.repeat(np.arange(len(documents)), sizes), return_counts=True)
     pairs, bits, more = keys >> 6, np.uint64(1) << (keys & 63).astype(np.uint64), times - 1
     planes = [(0, np.ones(len(keys), bool))] + [(p + 1, (more >> p & 1).astype(bool)) for p in range(int(more.max(initial=0)).bit_length())]
@@ -179,18 +179,23 @@ def index_documents(docs: DataFrame, byte_level_file: str, piece_file: str) -> D
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, block = Aligner(byte_level_file, piece_file), TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for first in range(0, len(batch), BLOCK_DOCUMENTS):
-                part = batch.slice(first, BLOCK_DOCUMENTS)
-                found = list(aligner.align(part["text"].to_pylist()))
-                sizes = [(sum(s.n_a for s in d), sum(s.n_b for s in d), sum(s.n_groups for s in d),
-                          sum(len(s.links) for s in d)) for d in found]
-                digests = [hashlib.sha256("".join([s.groups for s in d])[:-1].encode()).hexdigest() if d else "" for d in found]
-                columns = [part["doc_id"], *(pa.array(c, pa.int64()) for c in zip(*sizes)), pa.array(digests)]
-                bitmaps = one_row([pa.array(c) for c in postings(found)], ["pair", "plane", "bits"])
-                documents = one_row(columns, ["doc_id", *_COUNTS, "groups_sha256"])
-                yield pa.RecordBatch.from_arrays([pa.array([block]), documents, bitmaps], ["block", "documents", "postings"])
-                block += 1
+        # The held stretches form no cycles, and the collector would visit all of them again and again.
+        gc.disable()
+        try:
+            for batch in batches:
+                for first in range(0, len(batch), BLOCK_DOCUMENTS):
+                    part = batch.slice(first, BLOCK_DOCUMENTS)
+                    found = list(aligner.align(part["text"].to_pylist()))
+                    sizes = [(sum([s.n_a for s in d]), sum([s.n_b for s in d]), sum([s.n_groups for s in d]),
+                              sum([len(s.links) for s in d]) // 8) for d in found]
+                    digests = [hashlib.sha256("".join([s.groups for s in d])[:-1].encode()).hexdigest() if d else "" for d in found]
+                    columns = [part["doc_id"], *(pa.array(c, pa.int64()) for c in zip(*sizes)), pa.array(digests)]
+                    bitmaps = one_row([pa.array(c) for c in postings(found)], ["pair", "plane", "bits"])
+                    documents = one_row(columns, ["doc_id", *_COUNTS, "groups_sha256"])
+                    yield pa.RecordBatch.from_arrays([pa.array([block]), documents, bitmaps], ["block", "documents", "postings"])
+                    block += 1
+        finally:
+            gc.enable()
 
     return docs.select("doc_id", "text").mapInArrow(index, _INDEX)
 
