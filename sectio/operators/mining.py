@@ -109,8 +109,8 @@ def frequent_token_pairs(baskets: DataFrame, min_support: float, key: str = "lin
     occ = baskets.select(key, F.explode(F.array_distinct("items")).alias("item"))
     counts = occ.groupBy("item").agg(F.count(F.lit(1)).alias("c"))
     frequent = counts.where(F.col("c") >= min_count).select("item")
-    # at most (occurrences / min_count) tokens can be frequent
-    pruned = occ.join(broadcast_within(frequent, n_occ / max(1, min_count_value)), "item", "left_semi")
+    # At most (occurrences / min_count) tokens can be frequent. The rows are stored, as the pairs read them three times.
+    pruned = materialise(occ.join(broadcast_within(frequent, n_occ / max(1, min_count_value)), "item", "left_semi"))
     pairs = salted_self_pairs(pruned, key, ["item"], "item")
     out = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
     return out.select(
