@@ -23,6 +23,8 @@ from sectio.settings import EDITIONS
 ITEMSET_COLUMNS = ["items", "size", "freq"]
 RULE_COLUMNS = ["antecedent", "consequent", "confidence"]
 
+# Rules that are broadcast to the baskets; with more, both sides are shuffled by item.
+RULE_BROADCAST_LIMIT = 100_000
 
 
 def frequent_itemsets(
@@ -147,37 +149,57 @@ def cross_language_pairs(itemsets: DataFrame, editions: Sequence[str] = EDITIONS
     )
 
 
-def applicable_antecedents(baskets: DataFrame, rules: DataFrame, key: str = "page_id") -> DataFrame:
-    """``key, own, antecedent`` for every distinct antecedent of ``rules`` that a basket (``own``) contains.
+def applicable_rules(baskets: DataFrame, rules: DataFrame, key: str = "page_id") -> DataFrame:
+    """``key``, the basket's distinct items ``own``, and every one of ``rules`` whose antecedent they contain.
 
-    Each antecedent is looked up once, under the one of its items that the
-    fewest baskets have, and then compared with the whole basket.
+    The rules of an antecedent are looked up together, under the one of its
+    items that the fewest baskets have, and then compared with the whole basket.
+    The baskets stay where they are while the rules are few, and are never
+    broadcast: their size on disk says little about their size in memory.
     """
-    have = baskets.select(key, F.array_distinct("items").alias("own")).withColumn("item", F.explode("own"))
-    counts = have.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    antecedents = rules.select("antecedent").distinct().withColumn("item", F.explode("antecedent"))
-    rarest = antecedents.join(counts, "item").groupBy("antecedent").agg(F.min_by("item", F.struct("n", "item")).alias("item"))
-    matched = have.join(rarest, "item").where(F.size(F.array_except("antecedent", "own")) == 0)
-    return matched.select(key, "own", "antecedent")
+    have = baskets.select(key, F.array_distinct("items").alias("own"))
+    counts = have.select(F.explode("own").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    rules = rules.groupBy("antecedent").agg(F.collect_list(F.struct(*[c for c in rules.columns if c != "antecedent"])).alias("rules"))
+    rarest = rules.withColumn("item", F.explode("antecedent")).join(counts.hint("merge"), "item").groupBy("antecedent").agg(
+        F.min_by("item", F.struct("n", "item")).alias("_item"), F.first("rules").alias("rules")
+    )
+    rarest = materialise(rarest)
+    few = rarest.select(F.coalesce(F.sum(F.size("rules")), F.lit(0))).first()[0] <= RULE_BROADCAST_LIMIT
+    looked_up = have.withColumn("_item", F.explode("own")).join(F.broadcast(rarest) if few else rarest.hint("merge"), "_item")
+    applied = looked_up.where(F.size(F.array_except("antecedent", "own")) == 0)
+    return applied.select(key, "own", "antecedent", F.inline("rules"))
 
 
 def recommend_sections(baskets: DataFrame, rules: DataFrame, key: str = "page_id") -> DataFrame:
     """Suggested headings per basket: consequents of rules whose antecedent the basket contains,
     minus what the basket already has.
     """
-    applied = applicable_antecedents(baskets, rules, key).select(key, "antecedent")
+    rules = rules.select("antecedent", F.col("consequent")[0].alias("item"))
+    fired = applicable_rules(baskets, rules, key).where(~F.array_contains("own", F.col("item"))).select(key, "item").distinct()
+    # Baskets that share a key also share what they have.
     have = baskets.select(key, F.explode(F.array_distinct("items")).alias("item"))
-    fired = applied.join(rules.select("antecedent", F.col("consequent")[0].alias("item")), "antecedent").select(
-        key, "item"
-    ).distinct()
-    new = fired.join(have, [key, "item"], "left_anti")
+    new = fired.join(have.hint("merge"), [key, "item"], "left_anti")
     per_basket = new.groupBy(key).agg(F.array_sort(F.collect_list("item")).alias("suggestions"))
-    return baskets.select(key).join(per_basket, key, "left").select(
+    return baskets.select(key).join(per_basket.hint("merge"), key, "left").select(
         key,
         F.coalesce(F.col("suggestions"), F.array().cast("array<string>")).alias("suggestions"),
     ).withColumn("n_suggestions", F.size("suggestions").cast("int"))
 
 
+def applicable_antecedents(baskets: DataFrame, rules: DataFrame, key: str = "page_id") -> DataFrame:
+    """``key, own, antecedent`` for every distinct antecedent of ``rules`` that a basket (``own``) contains.
+
+    Each antecedent is looked up once, under the one of its items that the
+    fewest baskets have, and then compared with the whole basket.
+    """
+    have = baskets.select(key, F.array_distinct("items").alias("own")).withColumn("item", F.explode("own"))
+    counts = have.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    antecedents = rules.select("antecedent").distinct().withColumn("item", F.explode("antecedent"))
+    rarest = antecedents.join(counts, "item").groupBy("antecedent").agg(F.min_by("item", F.struct("n", "item")).alias("item"))
+    matched = have.join(rarest, "item").where(F.size(F.array_except("antecedent", "own")) == 0)
+    return matched.select(key, "own", "antecedent")
+
+
 def evaluate_recommendations(baskets: DataFrame, min_support: float, min_confidence: float, key: str = "page_id",
                              folds: int = 5, ks: Sequence[int] = (1, 3, 5, 10)) -> DataFrame:
     """How often rules bring back a heading hidden from its basket among the first k suggestions.

@@ -463,6 +463,20 @@ def test_recommend_sections_small(spark):
     assert got == {k: (v, len(v)) for k, v in want.items()}
 
 
+def test_recommendations_never_broadcast_the_baskets(spark, monkeypatch):
+    # Made-up baskets and rules. The baskets are small enough for Spark to broadcast them by itself.
+    baskets = {1: ["A", "B"], 2: ["A"], 3: ["D"], 4: ["B", "C"]}
+    rules = [(["A"], "B"), (["A", "B"], "C"), (["B"], "D")]
+    bdf = spark.sql(f"select * from values {', '.join(f'({k}L, array({str(v)[1:-1]}))' for k, v in baskets.items())} t(page_id, items)")
+    rdf = spark.createDataFrame([(a, [y], 0.5) for a, y in rules],
+                                "antecedent array<string>, consequent array<string>, confidence double")
+    for limit, broadcasts in ((100, 1), (0, 0)):
+        monkeypatch.setattr(mn, "RULE_BROADCAST_LIMIT", limit)
+        found = mn.recommend_sections(bdf, rdf)
+        assert found._jdf.queryExecution().sparkPlan().toString().count("BroadcastHashJoin") == broadcasts
+        assert {r.page_id: list(r.suggestions) for r in found.collect()} == _recommend_by_hand(baskets, rules)
+
+
 def test_recommend_sections_matches_brute_force(spark, sf001):
     from sectio.plans import jobs
     baskets = {r.page_id: list(r.items) for r in jobs.title_baskets(spark, sf001).collect()}
