@@ -186,20 +186,6 @@ def recommend_sections(baskets: DataFrame, rules: DataFrame, key: str = "page_id
     ).withColumn("n_suggestions", F.size("suggestions").cast("int"))
 
 
-def applicable_antecedents(baskets: DataFrame, rules: DataFrame, key: str = "page_id") -> DataFrame:
-    """``key, own, antecedent`` for every distinct antecedent of ``rules`` that a basket (``own``) contains.
-
-    Each antecedent is looked up once, under the one of its items that the
-    fewest baskets have, and then compared with the whole basket.
-    """
-    have = baskets.select(key, F.array_distinct("items").alias("own")).withColumn("item", F.explode("own"))
-    counts = have.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    antecedents = rules.select("antecedent").distinct().withColumn("item", F.explode("antecedent"))
-    rarest = antecedents.join(counts, "item").groupBy("antecedent").agg(F.min_by("item", F.struct("n", "item")).alias("item"))
-    matched = have.join(rarest, "item").where(F.size(F.array_except("antecedent", "own")) == 0)
-    return matched.select(key, "own", "antecedent")
-
-
 def evaluate_recommendations(baskets: DataFrame, min_support: float, min_confidence: float, key: str = "page_id",
                              folds: int = 5, ks: Sequence[int] = (1, 3, 5, 10)) -> DataFrame:
     """How often rules bring back a heading hidden from its basket among the first k suggestions.
@@ -208,8 +194,8 @@ def evaluate_recommendations(baskets: DataFrame, min_support: float, min_confide
     rules mined from the others.  Suggestions are ranked by their best rule's
     confidence, then by heading.  Returns ``k, n_cases, n_hits, hit_rate``.
     """
-    fold = F.pmod(F.col(key), F.lit(folds)).alias("fold")
-    baskets = materialise(baskets.select(key, F.array_distinct("items").alias("items"), fold))
+    fold = F.pmod(F.col(key), F.lit(folds))
+    baskets = materialise(baskets.select(key, F.array_distinct("items").alias("items"), fold.alias("fold")))
     rules = None
     for tested in range(folds):
         itemsets = materialise(frequent_itemsets(baskets.where(F.col("fold") != tested), min_support))
@@ -218,8 +204,7 @@ def evaluate_recommendations(baskets: DataFrame, min_support: float, min_confide
         )
         rules = mined if rules is None else rules.union(mined)
     rules = materialise(rules)
-    applied = applicable_antecedents(baskets, rules, key).select("*", fold)
-    fired = materialise(applied.join(rules, ["fold", "antecedent"]).select(
+    fired = materialise(applicable_rules(baskets, rules, key).where(F.col("fold") == fold).select(
         key, "antecedent", "item", "confidence", F.array_contains("own", F.col("item")).alias("present")
     ))
     # A heading can be found again by the rules that the rest of its basket triggers ...

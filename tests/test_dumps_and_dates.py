@@ -200,6 +200,18 @@ def test_recommendations_on_hidden_headings(spark):
     assert [tuple(r) for r in got] == [(k, cases, hits[k], hits[k] / cases) for k in (1, 3, 5, 10)]
 
 
+def test_rules_of_several_folds_are_looked_up_without_broadcasting_baskets(spark, monkeypatch):
+    # Made-up baskets, small enough for Spark to broadcast them by itself, and rules of two folds.
+    baskets = spark.sql("select * from values (0L, array('A', 'B')), (1L, array('A')) t(page_id, items)")
+    rules = spark.createDataFrame([(0, ["A"], "B", 0.5), (1, ["A"], "B", 0.4), (1, ["B", "A"], "C", 0.3)],
+                                  "fold int, antecedent array<string>, item string, confidence double")
+    monkeypatch.setattr(mn, "RULE_BROADCAST_LIMIT", 0)
+    found = mn.applicable_rules(baskets, rules)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().sparkPlan().toString()
+    rows = sorted((r.page_id, r.fold, r.item, r.confidence) for r in found.collect())
+    assert rows == [(0, 0, "B", 0.5), (0, 1, "B", 0.4), (0, 1, "C", 0.3), (1, 0, "B", 0.5), (1, 1, "B", 0.4)]
+
+
 def test_evaluation_without_baskets(spark):
     frame = spark.createDataFrame([(1, [])], "page_id long, items array<string>")
     assert [tuple(r) for r in mn.evaluate_recommendations(frame, 0.5, 0.5).collect()] == [(k, 0, 0, None) for k in (1, 3, 5, 10)]
