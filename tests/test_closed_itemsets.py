@@ -28,6 +28,14 @@ def test_closed_itemsets_equal_brute_force(spark, support):
     assert all(r["items"] == sorted(r["items"]) and r["size"] == len(r["items"]) for r in got)
 
 
+def test_closed_itemsets_are_never_broadcast(spark):
+    # Made-up baskets, small enough for Spark to expect few itemsets.
+    baskets = spark.sql("select * from values (array('a', 'b')), (array('a', 'b', 'c')), (array('c')) t(items)")
+    found = closed_itemsets(baskets, 0.1)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().sparkPlan().toString()
+    assert {(*r["items"], r.freq) for r in found.collect()} == {("a", "b", 2), ("a", "b", "c", 1), ("c", 2)}
+
+
 def test_frequent_itemsets_follow_from_the_closed_ones(spark, sf001):
     closed = [(frozenset(r["items"]), r.freq) for r in jobs.closed_itemsets(spark, sf001, min_support=0.04).collect()]
     frequent = {frozenset(r["items"]): r.freq for r in jobs.multilingual_itemsets(spark, sf001, min_support=0.04).collect()}
