@@ -81,6 +81,33 @@ def test_learned_translations_equal_a_plain_run(entities, entity_rows, aligned):
     assert all(b >= a - 1e-9 for a, b in itertools.pairwise(likelihoods))
 
 
+def physical_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_round_of_learning_shuffles_sums_but_no_cases(monkeypatch, entities, aligned):
+    plans, store = {}, dc.store
+
+    def watched(df, path):
+        plans[path.rsplit("/", 1)[1]] = physical_plan(df)
+        return store(df, path)
+
+    monkeypatch.setattr(dc, "store", watched)
+    dc.learned_translations(entities, aligned, 2)
+    assert "Window" not in plans["round=1"] and "SortMergeJoin" not in plans["round=1"]
+
+
+def test_learning_leaves_out_pairs_that_no_entity_has(entities, aligned):
+    more = aligned.union(aligned.limit(1).selectExpr("lang_a", "lang_b", "'' section_a", "section_b", "freq", "n_baskets"))
+    want, got = ({tuple(r)[:4]: r.probability for r in dc.learned_translations(entities, pairs, 3)[0].collect()} for pairs in (aligned, more))
+    assert got == pytest.approx(want)
+
+
+def test_aligned_pairs_are_counted_by_numbers(entities):
+    shuffles = [line for line in physical_plan(al.align(entities, 0.05, ordered=False)).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "section" in line]
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
