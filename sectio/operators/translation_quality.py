@@ -52,10 +52,11 @@ def evaluate_translations(entity_sections: DataFrame, min_support: float = ALIGN
     known = bounded_broadcast(materialise(_translations(training, min_support, rounds, copies)))
 
     present = rows.select("entity_id", F.col("lang").alias("target_lang")).distinct()
+    # There are several cases for each heading, so they are counted and tested without being stored.
     cases = rows.withColumnRenamed("lang", "source_lang").join(present, "entity_id").where("source_lang <> target_lang")
-    cases = materialise(cases)
     pair = ["source_lang", "target_lang"]
-    n_cases = cases.groupBy(*pair).agg(F.count(F.lit(1)).alias("n_cases"))
+    sizes = rows.groupBy("entity_id", F.col("lang").alias("source_lang")).agg(F.count(F.lit(1)).alias("n"))
+    n_cases = sizes.join(present, "entity_id").where("source_lang <> target_lang").groupBy(*pair).agg(F.sum("n").alias("n_cases"))
     tested = cases.select("entity_id", *pair, own("fold", "source_lang").alias("source"), own("fold", "target_lang").alias("target"), "section")
     known = known.select("method", F.col("source_lang").alias("source"), F.col("target_lang").alias("target"),
                          F.col("source_section").alias("section"), "target_section")

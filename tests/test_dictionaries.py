@@ -14,6 +14,7 @@ from sectio.operators import align as al
 from sectio.operators import dictionary as dc
 from sectio.operators import order as od
 from sectio.operators import spelling as sp
+from sectio.operators import translation_quality as tq
 from sectio.settings import EDITIONS
 
 
@@ -108,6 +109,22 @@ def test_aligned_pairs_are_counted_by_numbers(entities):
     assert shuffles and not [line for line in shuffles if "section" in line]
 
 
+def test_evaluation_stores_headings_but_no_cases(spark, monkeypatch):
+    """Every entity has all seven editions, so there are six cases for each heading."""
+    rows = [(f"Q{e}", lang, f"{lang[:2].upper()}{e % 3}") for e in range(600) for lang in EDITIONS]
+    sizes, materialise = [], tq.materialise
+
+    def watched(df):
+        out = materialise(df)
+        sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(tq, "materialise", watched)
+    got = tq.evaluate_translations(spark.createDataFrame(rows, "entity_id string, lang string, section string"), 0.05, 2).collect()
+    assert len(got) == 126 and all(r.n_cases == r.n_translated == r.n_correct == 600 for r in got)
+    assert max(sizes) == len(rows)
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
