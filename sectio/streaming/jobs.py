@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from sectio.functions.text import inline_headings, split_basket_line, split_tab_items
 from sectio.operators import align as al
@@ -21,7 +22,7 @@ from sectio.operators import linking as ln
 from sectio.operators.mining import frequent_itemsets
 from sectio.settings import ALIGNMENT_SUPPORT, EDITIONS
 from sectio.sources.entities import decoded_entity_rows
-from sectio.sources.pages import ARTICLE_COLUMNS, import_articles
+from sectio.sources.pages import ARTICLE_COLUMNS, import_articles, latest_revisions
 from sectio.streaming import keyed
 from sectio.streaming.snapshots import next_version, read_latest, write_version, written
 
@@ -42,15 +43,40 @@ def _source(spark: SparkSession, source_dir: str, schema: str, files_per_batch:
     return reader.parquet(source_dir)
 
 
-def _run(writer) -> None:
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+def _run(*writers: DataStreamWriter) -> None:
+    """Run the streams side by side until the files present have been processed; a failure leaves none running."""
+    queries = []
+    try:
+        for writer in writers:
+            queries.append(writer.trigger(availableNow=True).start())
+        for query in queries:
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise RuntimeError(str(query.exception()))
+    finally:
+        for query in queries:
+            query.stop()
 
 
 # ---------------------------------------------------------------- entity links
 
+def _entity_lines_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                         editions: Sequence[str], files_per_batch: int | None) -> DataStreamWriter:
+    dec = decoded_entity_rows(_source(spark, source_dir, ENTITY_LINES_SCHEMA, files_per_batch), editions)
+    bad = F.col("reason").isNotNull()
+    rows = dec.where(bad | (F.col("n_listed") >= 2)).select(
+        F.when(bad, "invalid").otherwise("link").alias("kind"), "line_no", "reason", "entity_id", *editions
+    )
+    return (rows.writeStream.format("parquet").partitionBy("kind")
+            .option("checkpointLocation", checkpoint_dir).option("path", f"{out_dir}/decoded"))
+
+
+def _streamed_links(spark: SparkSession, out_dir: str, editions: Sequence[str]) -> DataFrame:
+    columns = ["entity_id", *editions]
+    schema = ", ".join(["line_no bigint", "reason string", *[f"{c} string" for c in columns], "kind string"])
+    return spark.read.schema(schema).parquet(f"{out_dir}/decoded").where("kind = 'link'").select(*columns).distinct()
+
+
 def stream_entity_links(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
     editions: Sequence[str] = EDITIONS, files_per_batch: int | None = 1,
@@ -58,20 +84,12 @@ def stream_entity_links(
     """Decode entity dump lines as they arrive into the wide link table.
 
     Every line is decoded once; links and undecodable lines, with their reason,
-    go to one exactly-once file sink under different ``kind``s.  Identical rows
-    are kept once across batches; the state of that holds a 128-bit hash a row.
+    go to one exactly-once file sink under different ``kind``s.  A link that
+    arrives again is appended again; the returned table has it once.  So batches
+    keep no state, and their cost doesn't grow with what arrived before.
     """
-    dec = decoded_entity_rows(_source(spark, source_dir, ENTITY_LINES_SCHEMA, files_per_batch), editions)
-    bad = F.col("reason").isNotNull()
-    columns = ["entity_id", *editions]
-    row = F.to_json(F.struct(F.when(bad, F.col("line_no")).alias("line_no"), "reason", *columns))
-    rows = dec.where(bad | (F.col("n_listed") >= 2)).select(
-        F.when(bad, "invalid").otherwise("link").alias("kind"), "line_no", "reason", *columns, F.unhex(F.md5(row)).alias("row")
-    )
-    _run(rows.dropDuplicates(["row"]).drop("row").writeStream.format("parquet").partitionBy("kind")
-         .option("checkpointLocation", checkpoint_dir).option("path", f"{out_dir}/decoded"))
-    schema = ", ".join(["line_no bigint", "reason string", *[f"{c} string" for c in columns], "kind string"])
-    return spark.read.schema(schema).parquet(f"{out_dir}/decoded").where("kind = 'link'").select(*columns)
+    _run(_entity_lines_stream(spark, source_dir, out_dir, checkpoint_dir, editions, files_per_batch))
+    return _streamed_links(spark, out_dir, editions)
 
 
 # ---------------------------------------------------------------- token counts
@@ -133,19 +151,18 @@ def stream_multilingual_itemsets(
 
 # ---------------------------------------------------------------- sections
 
-def _latest_sections(pages: DataFrame) -> DataFrame:
-    """Streaming latest revision per page, reduced to the heading list before it enters the state."""
-    arts = pages.where((F.col("ns") == 0) & F.col("redirect_title").isNull()).select(
-        "wiki", "id", "revision_timestamp", "revision_id", "title",
-        inline_headings(F.col("revision_text")).alias("sections"),
-    )
-    latest = arts.groupBy("wiki", "id").agg(
-        F.max_by(F.struct("title", "sections"), F.struct("revision_timestamp", "revision_id")).alias("r")
-    )
-    return latest.select(
-        F.col("id").alias("page_id"), F.col("wiki").alias("lang"), F.col("r.title").alias("title"),
-        F.col("r.sections").alias("sections"),
-    )
+def _page_revisions_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                           files_per_batch: int | None) -> DataStreamWriter:
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_revisions(batch, {"sections": inline_headings(F.col("revision_text"))})
+        keyed.merge(spark, f"{out_dir}/sections", latest, ["lang", "page_id"], batch_id, ["timestamp", "revision_id"])
+
+    pages = _source(spark, source_dir, PAGES_SCHEMA, files_per_batch)
+    return pages.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
+
+
+def _streamed_sections(spark: SparkSession, out_dir: str) -> DataFrame:
+    return keyed.read_rows(spark, f"{out_dir}/sections", SECTIONS_SCHEMA).where(F.size("sections") > 0)
 
 
 def stream_article_sections(
@@ -153,21 +170,14 @@ def stream_article_sections(
 ) -> DataFrame:
     """Section table kept current as page revisions arrive; each page shows its latest revision.
 
-    The state holds, per page, only the newest (timestamp, revision id) with
-    its title and headings, never the article text.  Pages whose newest
-    revision changed in a batch are merged into the stored table by
-    ``(lang, page_id)``.  A page whose newest revision has no heading is stored
-    without any, and left out when the table is read.
+    Each batch's latest revisions are merged into the stored table by
+    ``(lang, page_id)``.  The table holds, per page, the title and headings of its
+    newest revision with that revision's timestamp and id, never the article
+    text, so it is all the state there is.  A page whose newest revision has no
+    heading is stored without any, and left out when the table is read.
     """
-    pages = _source(spark, source_dir, PAGES_SCHEMA, files_per_batch)
-    root = f"{out_dir}/sections"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed.merge(spark, root, batch, ["lang", "page_id"], batch_id)
-
-    _run(_latest_sections(pages).writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-         .foreachBatch(merge))
-    return keyed.read_rows(spark, root, SECTIONS_SCHEMA).where(F.size("sections") > 0)
+    _run(_page_revisions_stream(spark, source_dir, out_dir, checkpoint_dir, files_per_batch))
+    return _streamed_sections(spark, out_dir)
 
 
 # ---------------------------------------------------------------- alignment
@@ -179,14 +189,16 @@ def stream_alignment(
     """Heading alignment kept current while page revisions and entity lines arrive.
 
     The section table and the link table are maintained by their own
-    streams; after they have taken in the files present, the alignment is
-    recomputed from the two stored tables and written as a new version.
+    streams, side by side; after they have taken in the files present, the
+    alignment is recomputed from the two stored tables and written as a new version.
     """
-    sections = stream_article_sections(spark, pages_dir, f"{out_dir}/pages", f"{checkpoint_dir}/pages", files_per_batch)
-    links = stream_entity_links(spark, entity_dir, f"{out_dir}/entities", f"{checkpoint_dir}/entities",
-                                files_per_batch=files_per_batch)
-    linked = ln.link_articles(sections, ln.unpivot_links(links.distinct()))
-    aligned = al.align_sections(en.entity_sections(linked, stop), min_support)
+    _run(
+        _page_revisions_stream(spark, pages_dir, f"{out_dir}/pages", f"{checkpoint_dir}/pages", files_per_batch),
+        _entity_lines_stream(spark, entity_dir, f"{out_dir}/entities", f"{checkpoint_dir}/entities", EDITIONS, files_per_batch),
+    )
+    titles = ln.unpivot_links(_streamed_links(spark, f"{out_dir}/entities", EDITIONS))
+    linked = ln.link_articles(_streamed_sections(spark, f"{out_dir}/pages"), titles)
+    aligned = al.align_sections(en.entity_sections(linked, stop), min_support, ordered=False)
     target = f"{out_dir}/alignment"
     write_version(aligned, target, next_version(spark, target))
     return read_latest(spark, target)

@@ -87,6 +87,6 @@ def merge(spark: SparkSession, root: str, changes: DataFrame, keys: Sequence[str
     # The buckets' shuffle also brings the rows of a key together.
     preferred = F.col("stored") if order else ~F.col("stored")
     payload = F.struct(*[c for c in changes.columns if c not in keys])
-    latest = rows.repartition("bucket").groupBy("bucket", *keys).agg(F.max_by(payload, F.struct(*order, preferred)).alias("r"))
+    latest = rows.repartition(buckets, "bucket").groupBy("bucket", *keys).agg(F.max_by(payload, F.struct(*order, preferred)).alias("r"))
     folder = f"{root}/buckets={buckets}/version={int(version)}/{uuid.uuid4().hex}"
     latest.select("bucket", *keys, "r.*").write.partitionBy("bucket").parquet(folder)
